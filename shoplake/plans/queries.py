@@ -6,20 +6,26 @@ its analytics, each computed straight from the raw files. Catalyst sees the whol
 scans up, so filters and column pruning reach the Parquet reads.
 
 For repeated reporting, ``shoplake.plans.warehouse.build_warehouse`` stores the star schema once
-and publishes the reports as views over it instead.
+and publishes the reports as views over it instead. Validation and data-quality checks over the
+same tables are here too; jobs that write live in ``shoplake.plans.runs``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import dates
-from shoplake.operators import analytics, reports, staging, star
+from shoplake.functions.flatten import flatten_structs
+from shoplake.operators import analytics, quality, reports, staging, star, validation
+from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, SHOP_TABLES, shop_contract
 from shoplake.session import configure
-from shoplake.sources.tables import read_parquet_source
+from shoplake.sources import tables as tables_source
+from shoplake.sources.downloads import conform_to_schema, extract_range
+from shoplake.sources.tables import read_parquet_source, table_counts
 
 
 @dataclass
@@ -231,3 +237,119 @@ def category_share(spark: SparkSession, root: str) -> DataFrame:
 
 def ship_time_band(spark: SparkSession, root: str) -> DataFrame:
     return analytics.ship_time_band(average_time_to_ship(spark, root))
+
+
+# Validation and data-quality checks over the raw tables.
+def _raw_tables(spark: SparkSession, root: str, names=SHOP_TABLES) -> dict[str, DataFrame]:
+    configure(spark)
+    return {name: read_parquet_source(spark, root, name) for name in names}
+
+
+def validate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Contract failures of all seven shop tables, one row per failing field."""
+    parts = [validation.validate_rows(df, name) for name, df in _raw_tables(spark, root).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def validate_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Contract failures of the download log, by dotted path."""
+    return validation.validate_nested(_raw_tables(spark, root, ("file_downloads",))["file_downloads"])
+
+
+def validation_gate(spark: SparkSession, root: str, sample_size: int = 10) -> DataFrame:
+    """Failure counts per table and whether its writes proceed.
+
+    Shop tables use the snapshot ingest's ``warn`` mode; the download log uses the range ingest's
+    ``fail`` mode, which raises on any failure.
+    """
+    tables = _raw_tables(spark, root, SHOP_TABLES + ("file_downloads",))
+    shop = validation.validation_gate(
+        {n: (tables[n], shop_contract(n)) for n in SHOP_TABLES}, mode="warn", sample_size=sample_size
+    )
+    logs = validation.validation_gate(
+        {"file_downloads": (tables["file_downloads"], FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
+        key_columns={"file_downloads": "url"},
+    )
+    rows = [(n, c, True) for n, c in {**shop.counts, **logs.counts}.items()]
+    return spark.createDataFrame(rows, "table_name string, failing_rows bigint, proceeded boolean")
+
+
+def clean_users(spark: SparkSession, root: str) -> DataFrame:
+    """The users table normalized for comparison: NaN to NULL, times as UTC text at whole seconds."""
+    return validation.clean_values(_raw_tables(spark, root, ("shop_users",))["shop_users"])
+
+
+def _star_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    s = star_schema(spark, root)
+    return {
+        "dim_users": s.dim_users, "dim_products": s.dim_products, "dim_orders": s.dim_orders,
+        "dim_date": s.dim_date, "fact_order_items": s.fact_order_items,
+    }
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_star_models(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_star_models(spark, root))
+
+
+def check_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Order buyers missing from the users dimension."""
+    return quality.check_relationship(_star_models(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report(_star_models(spark, root))
+
+
+def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_empty(_raw_tables(spark, root, SHOP_TABLES + ("file_downloads",)))
+
+
+# Sources.
+def extract_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the seven shop tables as extracted in full."""
+    configure(spark)
+    return table_counts(tables_source.extract_tables(spark, SHOP_TABLES, root=root))
+
+
+def read_shop_orders(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return read_parquet_source(spark, root, "shop_orders")
+
+
+def conform_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """The download log conformed to the declared schema by position, structs flattened."""
+    configure(spark)
+    return flatten_structs(conform_to_schema(read_parquet_source(spark, root, "file_downloads"), DOWNLOAD_SCHEMA))
+
+
+def busiest_project(downloads: DataFrame) -> str:
+    """The project with the most downloads (ties by name), used as the default project."""
+    row = (
+        downloads.where(F.col("project").isNotNull())
+        .groupBy("project")
+        .count()
+        .orderBy(F.col("count").desc(), F.col("project"))
+        .first()
+    )
+    if row is None:
+        raise ValueError("The download log has no project")
+    return row["project"]
+
+
+DEFAULT_WINDOW = ("2024-01-01T00:00:00Z", "2024-07-01T00:00:00Z")
+
+
+def extract_downloads_range(spark: SparkSession, root: str, project=None, start=None, end=None) -> DataFrame:
+    """One project's downloads in ``[start, end)``, structs flattened.
+
+    Defaults: the busiest project and the first half of 2024.
+    """
+    configure(spark)
+    downloads = read_parquet_source(spark, root, "file_downloads")
+    project = project if project is not None else busiest_project(downloads)
+    start, end = start or DEFAULT_WINDOW[0], end or DEFAULT_WINDOW[1]
+    return flatten_structs(extract_range(downloads, project, start, end))
