@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import iso_weekday, weekday_name
 from shoplake.operators.reports import (
     AVERAGE_TIME_TO_SHIP_SQL,
+    CUSTOMER_DEMOGRAPHICS_SQL,
     DAILY_REVENUE_SQL,
+    ORDER_STATUS_DISTRIBUTION_SQL,
     SALES_BY_CATEGORY_SQL,
 )
 
@@ -218,3 +220,17 @@ SELECT avg_ship_time,
   avg_ship_time >= 7 AS over_threshold
 FROM ({AVERAGE_TIME_TO_SHIP_SQL}) a
 """
+
+GENDER_SHARE_SQL = f"""
+SELECT gender, user_count,
+  CASE WHEN SUM(user_count) OVER () = 0 THEN NULL
+       ELSE user_count / SUM(user_count) OVER () END AS share
+FROM ({CUSTOMER_DEMOGRAPHICS_SQL}) s
+"""
+
+STATUS_SHARE_SQL = f"""
+SELECT status, order_count,
+  CASE WHEN SUM(order_count) OVER () = 0 THEN NULL
+       ELSE order_count / SUM(order_count) OVER () END AS share
+FROM ({ORDER_STATUS_DISTRIBUTION_SQL}) s
+"""

@@ -353,3 +353,13 @@ def extract_downloads_range(spark: SparkSession, root: str, project=None, start=
     project = project if project is not None else busiest_project(downloads)
     start, end = start or DEFAULT_WINDOW[0], end or DEFAULT_WINDOW[1]
     return flatten_structs(extract_range(downloads, project, start, end))
+
+
+def gender_share(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buyers per gender with each gender's share of all buyers counted."""
+    return analytics.share_of_total(customer_demographics(spark, root), "user_count")
+
+
+def status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines per status with each status's share of all lines."""
+    return analytics.share_of_total(order_status_distribution(spark, root), "order_count")

@@ -44,6 +44,8 @@ CASES = [
     (q.monthly_revenue, analytics.MONTHLY_REVENUE_SQL),
     (q.weekday_revenue, analytics.WEEKDAY_REVENUE_SQL),
     (q.category_share, analytics.CATEGORY_SHARE_SQL),
+    (q.gender_share, analytics.GENDER_SHARE_SQL),
+    (q.status_share, analytics.STATUS_SHARE_SQL),
     (q.ship_time_band, analytics.SHIP_TIME_BAND_SQL),
 ]
 
