@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.flatten import flatten_structs
 from shoplake.operators.validation import validation_gate
+from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, shop_contract
 from shoplake.session import configure
-from shoplake.sinks.catalog import append_table
+from shoplake.sinks.catalog import append_table, ensure_database
 from shoplake.sinks.files import read_partitioned, replace_range, write_csv, write_partitioned
 from shoplake.sources.downloads import conform_to_schema, extract_range, parse_instant
 from shoplake.sources.tables import clean_names, extract_tables
@@ -82,7 +83,8 @@ def ingest_snapshot(
 ) -> DataFrame:
     """Extract, validate and write shop tables: ``table_name, rows_read, rows_failing, rows_written``.
 
-    Unknown table or destination names are rejected before any work.
+    Unknown table or destination names are rejected before any work. Tables are written
+    concurrently; the rows written are counted during each write.
     """
     configure(spark)
     chosen = _check_destinations(destinations)
@@ -90,8 +92,10 @@ def ingest_snapshot(
     contracts = {name: shop_contract(name) for name in names}
     tables = extract_tables(spark, names, root=source_root, fmt=fmt, options=options)
     gate = validation_gate({n: (tables[n], contracts[n]) for n in names}, mode="warn", sample_size=sample_size)
-    results = []
-    for name in names:
+    if "md" in chosen:
+        ensure_database(spark, outputs.database, outputs.database_location)
+
+    def write_all(name: str) -> int:
         df = tables[name]
         written = []
         if "local" in chosen:
@@ -106,7 +110,10 @@ def ingest_snapshot(
                 )
             )
         log.info("Ingested %s: %s rows read, written %s", name, gate.rows[name], written)
-        results.append((name, gate.rows[name], gate.counts[name], min(written)))
+        return min(written)
+
+    written = run_all({name: (lambda name=name: write_all(name)) for name in names})
+    results = [(name, gate.rows[name], gate.counts[name], written[name]) for name in names]
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_failing bigint, rows_written bigint"
     )
@@ -156,7 +163,8 @@ def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
     return windows
 
 
-LEDGER_SCHEMA = "window_start timestamp, window_end timestamp, finished_at timestamp"
+# One row per finished window; bounds are ISO-8601 UTC text, so reading them needs no time zone.
+LEDGER_SCHEMA = "window_start string, window_end string, finished_at string"
 
 
 def finished_windows(spark: SparkSession, ledger_path: str) -> set[tuple[dt.datetime, dt.datetime]]:
@@ -194,8 +202,9 @@ def backfill_range(
             log.info("Window %s already loaded", window)
             continue
         ingest_range(spark, downloads, project, window[0], window[1], outputs, time_column, destinations)
+        finished = dt.datetime.now(dt.timezone.utc)
         spark.createDataFrame(
-            [(window[0], window[1], dt.datetime.now(dt.timezone.utc))], LEDGER_SCHEMA
+            [(window[0].isoformat(), window[1].isoformat(), finished.isoformat())], LEDGER_SCHEMA
         ).write.mode("append").parquet(ledger_path)
         if on_window_done is not None:
             on_window_done(window)

@@ -12,8 +12,7 @@ same tables are here too; jobs that write live in ``shoplake.plans.runs``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,49 +24,68 @@ from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, SHOP_TABLES, shop_
 from shoplake.session import configure
 from shoplake.sources import tables as tables_source
 from shoplake.sources.downloads import conform_to_schema, extract_range
-from shoplake.sources.tables import read_parquet_source, table_counts
+from shoplake.sources.tables import read_parquet_source, read_raw, table_counts
 
 
-@dataclass
 class StarSchema:
-    """Lazy staging models, dimensions and fact of one raw folder."""
+    """Lazy staging models, dimensions and fact of one raw folder.
 
-    stg_order_items: DataFrame
-    stg_orders: DataFrame
-    stg_products: DataFrame
-    stg_users: DataFrame
-    dim_users: DataFrame
-    dim_products: DataFrame
-    dim_orders: DataFrame
-    dim_date: DataFrame
-    fact_order_items: DataFrame
+    Each model is planned on first use only, so a report reads and analyzes just the tables it
+    needs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _raw(self, name: str) -> DataFrame:
+        return read_raw(self.spark, self.root, name)
+
+    @cached_property
+    def stg_order_items(self) -> DataFrame:
+        return staging.stg_order_items(self._raw("order_items"))
+
+    @cached_property
+    def stg_orders(self) -> DataFrame:
+        return staging.stg_orders(self._raw("shop_orders"))
+
+    @cached_property
+    def stg_products(self) -> DataFrame:
+        return staging.stg_products(self._raw("products"))
+
+    @cached_property
+    def stg_users(self) -> DataFrame:
+        return staging.stg_users(self._raw("shop_users"))
+
+    @cached_property
+    def dim_users(self) -> DataFrame:
+        return star.dim_users(self.stg_users)
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return star.dim_products(self.stg_products)
+
+    @cached_property
+    def dim_orders(self) -> DataFrame:
+        return star.dim_orders(self.stg_orders)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return star.dim_date(self.stg_orders)
+
+    @cached_property
+    def fact_order_items(self) -> DataFrame:
+        return star.fact_order_items(self.stg_order_items, self.dim_products, self.dim_orders)
 
 
 def star_schema(spark: SparkSession, root: str) -> StarSchema:
     """Plan the star schema over the raw tables in ``root``."""
     configure(spark)
-    items = staging.stg_order_items(read_parquet_source(spark, root, "order_items"))
-    orders = staging.stg_orders(read_parquet_source(spark, root, "shop_orders"))
-    products = staging.stg_products(read_parquet_source(spark, root, "products"))
-    users = staging.stg_users(read_parquet_source(spark, root, "shop_users"))
-    d_products = star.dim_products(products)
-    d_orders = star.dim_orders(orders)
-    return StarSchema(
-        stg_order_items=items,
-        stg_orders=orders,
-        stg_products=products,
-        stg_users=users,
-        dim_users=star.dim_users(users),
-        dim_products=d_products,
-        dim_orders=d_orders,
-        dim_date=star.dim_date(orders),
-        fact_order_items=star.fact_order_items(items, d_products, d_orders),
-    )
+    return StarSchema(spark, root)
 
 
 def _staged(spark: SparkSession, root: str, model: str, raw: str) -> DataFrame:
     configure(spark)
-    return staging.stage(read_parquet_source(spark, root, raw), model)
+    return staging.stage(read_raw(spark, root, raw), model)
 
 
 # Staging models.
@@ -102,7 +120,7 @@ def stg_users(spark: SparkSession, root: str) -> DataFrame:
 # Column functions applied to the orders table.
 def _orders(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    return read_parquet_source(spark, root, "shop_orders")
+    return read_raw(spark, root, "shop_orders")
 
 
 def order_date_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ undo the build; it shows status ``fail``.
 stored warehouse: the nine reports, the four headline figures, the monthly and weekday series, the
 shares behind the three pie charts and the ship-time gauge. Each output is stored as a small
 table in the gold database, so the dashboard reads precomputed rows; the fact is read from storage
-once per output instead of being rebuilt.
+once per output instead of being rebuilt, and the outputs are written concurrently.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import analytics, quality, reports
+from shoplake.plans.concurrent import run_all
 from shoplake.plans.ingest import Destinations, ingest_snapshot
 from shoplake.plans.warehouse import ALL_MODELS, STAR_MODELS, Target, build_warehouse
 from shoplake.schemas import SHOP_TABLES
 from shoplake.session import configure
-from shoplake.sinks.catalog import materialize_table
+from shoplake.sinks.catalog import materialize_table, materialize_table_counted
 
 
 def star_models(spark: SparkSession, target: Target) -> dict[str, DataFrame]:
@@ -78,9 +79,9 @@ def dashboard_refresh(
     configure(spark)
     if build:
         build_warehouse(spark, raw_root, target)
-    results = []
-    for name, df in dashboard_outputs(spark, target, start, end).items():
-        table = f"{target.gold}.dashboard_{name}"
-        materialize_table(df, table)
-        results.append((name, spark.table(table).count()))
-    return spark.createDataFrame(results, "output string, row_count bigint")
+    outputs = dashboard_outputs(spark, target, start, end)
+    counts = run_all({
+        name: (lambda name=name, df=df: materialize_table_counted(df, f"{target.gold}.dashboard_{name}"))
+        for name, df in outputs.items()
+    })
+    return spark.createDataFrame(list(counts.items()), "output string, row_count bigint")

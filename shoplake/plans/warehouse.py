@@ -21,9 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import staging, star
+from shoplake.plans.concurrent import run_all
 from shoplake.schemas import STAGING_SOURCES
 from shoplake.session import configure
-from shoplake.sinks.catalog import ensure_database, materialize_table, materialize_view
+from shoplake.sinks.catalog import ensure_database, materialize_table_counted, materialize_view
 from shoplake.sources.tables import read_parquet_source
 
 # Report views over the stored star schema ({gold} is the gold database). Facts are aggregated per
@@ -72,10 +73,14 @@ WHERE f.order_date_key <> '' AND f.shipped_date_key <> ''""",
 }
 
 STAGING_MODELS = tuple(STAGING_SOURCES)
-STAR_MODELS = ("dim_users", "dim_products", "dim_orders", "dim_date", "fact_order_items")
+DIMENSION_MODELS = ("dim_users", "dim_products", "dim_orders", "dim_date")
+STAR_MODELS = DIMENSION_MODELS + ("fact_order_items",)
 REPORT_MODELS = tuple(REPORT_VIEWS)
 ALL_MODELS = STAGING_MODELS + STAR_MODELS + REPORT_MODELS
 
+# Models of one layer read only models of earlier layers, so a layer's models can be built at once.
+LAYERS = (STAGING_MODELS, DIMENSION_MODELS, ("fact_order_items",), REPORT_MODELS)
+
 # Inputs of each model that is not read straight from a raw table.
 MODEL_INPUTS = {
     "dim_users": ("stg_users",),
@@ -130,6 +135,7 @@ def model_frame(spark: SparkSession, model: str, raw_root: str, target: Target)
     """The DataFrame defining a stored model, reading its inputs from raw files or stored tables."""
     if model in STAGING_MODELS:
         return staging.stage(read_parquet_source(spark, raw_root, STAGING_SOURCES[model]), model)
+
     def t(m: str) -> DataFrame:
         return spark.table(target.table(m))
 
@@ -161,24 +167,27 @@ def build_warehouse(
     """Build the named models (default all twenty) and report ``model, materialized, row_count``.
 
     Staging, dimensions and fact are stored as tables, replacing earlier versions; reports are
-    published as views. Row counts come from the stored tables (Parquet metadata) and, for views,
-    from evaluating them once.
+    published as views. Models of the same layer are written concurrently. Row counts of tables
+    are counted while writing them; views are evaluated once to count their rows.
     """
     configure(spark)
     requested = list(ALL_MODELS) if models is None else list(models)
     unknown = [m for m in requested if m not in ALL_MODELS]
     if unknown:
         raise ValueError(f"Unknown models: {unknown}")
-    order = _with_upstream(requested) if include_upstream else [m for m in ALL_MODELS if m in requested]
+    chosen = set(_with_upstream(requested) if include_upstream else requested)
     target.create(spark)
-    results = []
-    for model in order:
+
+    def build(model: str):
         name = target.table(model)
         if model in REPORT_VIEWS:
             materialize_view(spark, name, report_sql(model, target))
-            kind = "view"
-        else:
-            materialize_table(model_frame(spark, model, raw_root, target), name)
-            kind = "table"
-        results.append((model, kind, spark.table(name).count()))
+            return "view", spark.table(name).count()
+        return "table", materialize_table_counted(model_frame(spark, model, raw_root, target), name)
+
+    results = []
+    for layer in LAYERS:
+        models = [m for m in layer if m in chosen]
+        built = run_all({m: (lambda m=m: build(m)) for m in models})
+        results.extend((m, kind, rows) for m, (kind, rows) in built.items())
     return spark.createDataFrame(results, "model string, materialized string, row_count bigint")

@@ -11,7 +11,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(name: str) -> str:
@@ -42,6 +43,13 @@ def materialize_table(df: DataFrame, name: str) -> str:
     return name
 
 
+def materialize_table_counted(df: DataFrame, name: str) -> int:
+    """Replace the stored table ``name`` with ``df`` and return the rows written, counted on the way."""
+    written = Observation()
+    materialize_table(df.observe(written, F.count(F.lit(1)).alias("rows")), name)
+    return int(written.get["rows"])
+
+
 def materialize_view(spark: SparkSession, name: str, query: "str | DataFrame") -> str:
     """Publish or replace the view ``name``; its query runs every time the view is read."""
     if isinstance(query, DataFrame):

@@ -16,12 +16,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.schemas import DOWNLOAD_SCHEMA, shop_contract
+
 
 def read_parquet_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Every row stored at ``{root}/{name}.parquet``, with the stored column names and types."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A raw shop table or the download log at ``{root}/{name}.parquet``, read with its contract schema.
+
+    Giving the declared schema skips schema inference (a footer read per file) when a job plans
+    many reads; columns are matched by name and a stored type that cannot be read as the declared
+    type is an error.
+    """
+    schema = DOWNLOAD_SCHEMA if name == "file_downloads" else shop_contract(name).spark_schema()
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def clean_names(names) -> list[str]:
     """Drop blank or white-space-only names once, keeping the order of the rest."""
     return [n.strip() for n in names if n is not None and n.strip()]
