@@ -148,7 +148,7 @@ def ingest_range(
     if "s3" in chosen:
         write_partitioned(batch, outputs.partitioned_root, time_column)
     if "md" in chosen:
-        replace_range(spark, outputs.range_table_root, batch, start, end, time_column)
+        replace_range(spark, outputs.range_table_root, batch, start, end, time_column, batch_in_window=True)
     return flatten_structs(batch)
 
 

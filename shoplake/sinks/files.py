@@ -20,10 +20,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.plans.concurrent import run_all
 from shoplake.session import scratch_path
 from shoplake.sources.downloads import in_window, parse_instant
 
@@ -85,13 +86,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_parquet(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Replace ``{root}/{table}.parquet`` with each table; returns the paths written."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{root.rstrip('/')}/{name}.parquet"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
+    """Replace ``{root}/{table}.parquet`` with each table, concurrently; returns the paths written."""
+    paths = {name: f"{root.rstrip('/')}/{name}.parquet" for name in tables}
+
+    def write(name: str) -> str:
+        tables[name].write.mode("overwrite").parquet(paths[name])
+        return paths[name]
+
+    return run_all({name: (lambda name=name: write(name)) for name in tables})
 
 
 def with_partitions(df: DataFrame, time_column: str = "timestamp") -> DataFrame:
@@ -160,22 +162,27 @@ def replace_range(
     end,
     time_column: str = "timestamp",
     inclusive_end: bool = False,
+    batch_in_window: bool = False,
 ) -> None:
     """Replace the rows of ``[start, end)`` in the month-partitioned store at ``path`` with ``batch``.
 
     The store keeps every row whose time is NULL or outside the window, whatever its other values,
     and gains the batch. With ``inclusive_end`` stored rows at exactly ``end`` are deleted too. A
     batch row outside the window is an error and nothing changes; an empty batch empties the
-    window. The store is created when missing.
+    window. The store is created when missing. A caller whose batch was selected by this very
+    window passes ``batch_in_window`` to skip that check.
 
     Only the months the window touches are rewritten: their kept rows and the batch are staged in
     a scratch folder under the checkpoint folder, then those months are overwritten from the staged
     copy (never from the files being replaced), and months left without rows are replaced by an
-    empty file. The staged copy is removed once the replacement succeeded. One writer at a time.
+    empty file. The months present in the staged copy are collected while writing it; there are at
+    most as many as the window touches. The staged copy is removed once the replacement succeeded.
+    One writer at a time.
     """
     lo, hi = parse_instant(start), parse_instant(end)
     window = in_window(time_column, lo, hi, inclusive_end)
-    if batch.where(~F.coalesce(in_window(time_column, lo, hi, False), F.lit(False))).limit(1).count():
+    outside = ~F.coalesce(in_window(time_column, lo, hi, False), F.lit(False))
+    if not batch_in_window and batch.where(outside).limit(1).count():
         raise ValueError(f"Batch has rows outside [{lo}, {hi})")
     data_schema = batch.schema
     months = months_in_window(lo, hi, inclusive_end)
@@ -186,10 +193,13 @@ def replace_range(
     store = read_partitioned(spark, path, data_schema)
     kept = store.where(_month_filter(months)).where(~F.coalesce(window, F.lit(False)))
     staged_path = scratch_path(spark, "replace-range")
-    kept.unionByName(with_partitions(batch, time_column)).write.parquet(staged_path)
+    months_seen = Observation()
+    kept.unionByName(with_partitions(batch, time_column)).observe(
+        months_seen, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("months")
+    ).write.parquet(staged_path)
+    present = {(m["year"], m["month"]) for m in months_seen.get["months"]}
     staged = read_partitioned(spark, staged_path, data_schema).select(*store.columns)
     _partitioned_writer(staged).parquet(path)
-    present = {(r["year"], r["month"]) for r in staged.select(*PARTITION_COLUMNS).distinct().collect()}
     empty = spark.createDataFrame([], data_schema)
     for y, m in months:
         if (y, m) not in present and _store_exists(spark, f"{path}/year={y}/month={m}"):
