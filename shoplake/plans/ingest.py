@@ -33,7 +33,7 @@ from shoplake.functions.flatten import flatten_structs
 from shoplake.operators.validation import validation_gate
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, shop_contract
-from shoplake.session import configure
+from shoplake.session import checkpoint_root, configure
 from shoplake.sinks.catalog import append_table, ensure_database
 from shoplake.sinks.files import read_partitioned, replace_range, write_csv, write_partitioned
 from shoplake.sources.downloads import conform_to_schema, extract_range, parse_instant
@@ -133,14 +133,18 @@ def ingest_range(
 ) -> DataFrame:
     """Load one project's downloads in ``[start, end)``; returns the batch, structs flattened.
 
-    The batch is validated against the nested contract first; any failure raises before a write.
+    The batch is read from the source once and checkpointed to the shared checkpoint folder, so
+    validation and all three writes see the same rows and a lost executor recomputes nothing
+    upstream. It is validated against the nested contract first; any failure raises before a write.
     ``local`` replaces ``csv_root/{table}.csv``, ``s3`` replaces the batch's months under
     ``partitioned_root``, and ``md`` replaces the window's rows in the store at
     ``range_table_root``. Rerunning the same window leaves every output unchanged.
     """
     configure(spark)
     chosen = _check_destinations(destinations)
+    checkpoint_root(spark)
     batch = conform_to_schema(extract_range(downloads, project, start, end, time_column), DOWNLOAD_SCHEMA)
+    batch = batch.checkpoint(eager=True)
     validation_gate({table_name: (batch, FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
                     key_columns={table_name: "url"})
     if "local" in chosen:
