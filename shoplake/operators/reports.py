@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.star import STAR_SCHEMA_SQL
 
-APPROX_RELATIVE_ERROR = 0.01
-EXACT_BELOW = 1000
+# HyperLogLog sketch size (2^14 buckets, about 0.8% relative standard error) and the estimate below
+# which a group is recounted exactly.
+HLL_LG_CONFIG_K = 14
+EXACT_BELOW = 64
 
 
 def revenue(c: "Column | str" = "sale_price") -> Column:
@@ -122,14 +124,15 @@ def customer_demographics(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
 def approx_customer_demographics(fact: DataFrame, dim_users: DataFrame) -> DataFrame:
     """Estimated distinct buyers per gender: ``gender, user_count``.
 
-    Each group is counted with a HyperLogLog++ sketch (about 1% relative error), which merges
-    partial sketches instead of shuffling every (gender, user) pair. Groups whose estimate is below
-    ``EXACT_BELOW`` are then counted exactly, over their own few rows only, so small groups are
-    exact and large ones are within a few percent.
+    Each group is counted with a HyperLogLog sketch (2^14 buckets, about 0.8% relative standard
+    error); tasks merge partial sketches, so no (gender, user) pair is shuffled for the count. A
+    sketch holds exact coupons while a group is small, and its estimate can then only fall short
+    by a hash collision, so groups estimated below ``EXACT_BELOW`` are recounted exactly over their
+    own rows; they reuse the same shuffled buyers.
     """
     buyers = _buyers(fact, dim_users)
     estimates = buyers.groupBy("gender").agg(
-        F.approx_count_distinct("user_id", APPROX_RELATIVE_ERROR).alias("estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_CONFIG_K)).alias("estimate")
     )
     small = F.broadcast(estimates.where(F.col("estimate") < EXACT_BELOW).select(F.col("gender").alias("_g")))
     exact = (

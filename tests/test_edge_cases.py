@@ -168,3 +168,16 @@ def test_invariants(m):
     monthly = sum(r[1] for r in rows(analytics.monthly_revenue(analytics.revenue_in_range(series(m)))))
     assert total == kpi == monthly
     assert sum(r[1] for r in rows(reports.order_status_distribution(fact))) == fact.count()
+
+
+def test_approx_demographics_within_five_percent_and_exact_when_small(spark, sf001):
+    from shoplake.plans import queries as q
+
+    exact = dict(rows(q.customer_demographics(spark, sf001)))
+    approx = dict(rows(q.approx_customer_demographics(spark, sf001)))
+    assert approx.keys() == exact.keys()
+    for gender, n in exact.items():
+        if n < 20:
+            assert approx[gender] == n
+        else:
+            assert abs(approx[gender] - n) <= 0.05 * n
