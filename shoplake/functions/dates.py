@@ -58,7 +58,7 @@ def iso_weekday(c: "Column | str") -> Column:
     return F.weekday(_col(c))
 
 
-# Reference SQL (DuckDB dialect) applying each function to the raw orders' creation time.
+# Check SQL (DuckDB dialect) applying each function to the raw orders' creation time.
 ORDER_DATE_KEYS_SQL = """
 SELECT order_id, COALESCE(strftime(timezone('UTC', created_at), '%Y%m%d'), '') AS date_key
 FROM shop_orders

@@ -171,7 +171,7 @@ def ship_time_band(average: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the whole history; ``r`` is the daily revenue series.
+# Check SQL (DuckDB dialect) over the whole history; ``r`` is the daily revenue series.
 KPI_SUMMARY_SQL = DAILY_REVENUE_SQL + """
 SELECT COALESCE(SUM(total_revenue), 0.0) AS total_revenue,
   CAST(COUNT(DISTINCT date) AS BIGINT) AS total_orders,

@@ -199,7 +199,7 @@ def customers_by_country(stg_order_items: DataFrame, stg_users: DataFrame) -> Da
     return ranked(counts, "customers_count", "country")
 
 
-# Reference SQL (DuckDB dialect) of each report over the raw tables, with ties broken as above.
+# Check SQL (DuckDB dialect) of each report over the raw tables, with ties broken as above.
 # DAILY_REVENUE_SQL extends the star-schema prefix with the daily series as CTE ``r``.
 DAILY_REVENUE_SQL = STAR_SCHEMA_SQL.rstrip() + """,
 r AS (

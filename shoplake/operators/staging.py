@@ -101,7 +101,7 @@ def stg_users(df: DataFrame) -> DataFrame:
     return stage(df, "stg_users")
 
 
-# Reference SQL (DuckDB dialect) of each staging model over the raw tables, registered under their
+# Check SQL (DuckDB dialect) of each staging model over the raw tables, registered under their
 # stored names. Times become UTC wall-clock TIMESTAMPs, money 32-bit FLOATs.
 STG_DISTRIBUTION_CENTERS_SQL = """
 SELECT CAST(id AS BIGINT) AS id, name, CAST(latitude AS FLOAT) AS latitude,

@@ -88,7 +88,7 @@ def fact_order_items(stg_order_items: DataFrame, dim_products: DataFrame, dim_or
     return lines.join(orders, "order_id").join(products, "product_id").select(*FACT_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect): the staging models, dimensions and fact as CTEs over the raw
+# Check SQL (DuckDB dialect): the staging models, dimensions and fact as CTEs over the raw
 # tables. Report SQL appends its own SELECT to this prefix.
 STAR_SCHEMA_SQL = f"""
 WITH stg_order_items AS ({STG_ORDER_ITEMS_SQL}),

@@ -33,7 +33,7 @@ from shoplake.functions.flatten import flatten_structs
 from shoplake.operators.validation import validation_gate
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, shop_contract
-from shoplake.session import checkpoint_root, configure
+from shoplake.session import checkpoint_root, configure, path_exists
 from shoplake.sinks.catalog import append_table, ensure_database
 from shoplake.sinks.files import read_partitioned, replace_range, write_csv, write_partitioned
 from shoplake.sources.downloads import conform_to_schema, extract_range, parse_instant
@@ -173,8 +173,7 @@ LEDGER_SCHEMA = "window_start string, window_end string, finished_at string"
 
 def finished_windows(spark: SparkSession, ledger_path: str) -> set[tuple[dt.datetime, dt.datetime]]:
     """Windows recorded as finished in the ledger (empty when there is no ledger yet)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(ledger_path)
-    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+    if not path_exists(spark, ledger_path):
         return set()
     rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("window_start", "window_end").collect()
     return {(parse_instant(r[0]), parse_instant(r[1])) for r in rows}

@@ -59,3 +59,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe identifier that no earlier run used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system the cluster's Hadoop configuration can reach."""
+    jpath, fs = _file_system(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller created under ``scratch_path`` in the same run."""
+    if "/shoplake/" not in path:
+        raise ValueError(f"Not a scratch folder: {path}")
+    jpath, fs = _file_system(spark, path)
+    fs.delete(jpath, True)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.plans.concurrent import run_all
-from shoplake.session import scratch_path
+from shoplake.session import path_exists, remove_scratch, scratch_path
 from shoplake.sources.downloads import in_window, parse_instant
 
 log = logging.getLogger(__name__)
@@ -143,17 +143,6 @@ def _month_filter(months: list[tuple[int, int]]) -> Column:
     return cond
 
 
-def _store_exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this module created earlier in the same call."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 def replace_range(
     spark: SparkSession,
     path: str,
@@ -186,7 +175,7 @@ def replace_range(
         raise ValueError(f"Batch has rows outside [{lo}, {hi})")
     data_schema = batch.schema
     months = months_in_window(lo, hi, inclusive_end)
-    if not _store_exists(spark, path):
+    if not path_exists(spark, path):
         spark.createDataFrame([], with_partitions(batch, time_column).schema).write.partitionBy(
             *PARTITION_COLUMNS
         ).parquet(path)
@@ -202,7 +191,7 @@ def replace_range(
     _partitioned_writer(staged).parquet(path)
     empty = spark.createDataFrame([], data_schema)
     for y, m in months:
-        if (y, m) not in present and _store_exists(spark, f"{path}/year={y}/month={m}"):
+        if (y, m) not in present and path_exists(spark, f"{path}/year={y}/month={m}"):
             empty.write.mode("overwrite").parquet(f"{path}/year={y}/month={m}")
-    _delete_own_folder(spark, staged_path)
+    remove_scratch(spark, staged_path)
     log.info("Replaced %s months of %s", len(months), path)

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each query with check SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+def test_matches_check_sql(spark, data_dir, folder, query, sql):
     root = f"{data_dir}/{folder}"
     con = duck_connection(root)
     problem = compare(query(spark, root), con, sql, ordered=query in ORDERED)
