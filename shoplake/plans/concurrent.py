@@ -9,7 +9,7 @@ raised after all submitted work has finished.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -18,7 +18,7 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 8
 
 
-def run_all(tasks: dict[str, Callable[[], T]], max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, T]:
+def run_all(tasks: dict[Hashable, Callable[[], T]], max_workers: int = MAX_CONCURRENT_JOBS) -> dict[Hashable, T]:
     """Run each task in a driver thread; returns the results by key, in the tasks' order."""
     if not tasks:
         return {}

@@ -83,37 +83,42 @@ def ingest_snapshot(
 ) -> DataFrame:
     """Extract, validate and write shop tables: ``table_name, rows_read, rows_failing, rows_written``.
 
-    Unknown table or destination names are rejected before any work. Tables are written
-    concurrently; the rows written are counted during each write.
+    Unknown table or destination names are rejected before any work. Validation only warns, so
+    it runs alongside the writes: the gate and every (table, destination) write are submitted at
+    once, and the rows written are counted during each write.
     """
     configure(spark)
     chosen = _check_destinations(destinations)
     names = clean_names(table_names)
     contracts = {name: shop_contract(name) for name in names}
     tables = extract_tables(spark, names, root=source_root, fmt=fmt, options=options)
-    gate = validation_gate({n: (tables[n], contracts[n]) for n in names}, mode="warn", sample_size=sample_size)
     if "md" in chosen:
         ensure_database(spark, outputs.database, outputs.database_location)
 
-    def write_all(name: str) -> int:
+    def writer(name: str, destination: str):
         df = tables[name]
-        written = []
-        if "local" in chosen:
-            written.append(_observed_write(df, lambda d: write_csv(d, f"{outputs.csv_root}/{name}.csv")))
-        if "s3" in chosen:
+        if destination == "local":
+            return lambda: _observed_write(df, lambda d: write_csv(d, f"{outputs.csv_root}/{name}.csv"))
+        if destination == "s3":
             path = f"{outputs.parquet_root.rstrip('/')}/{name}.parquet"
-            written.append(_observed_write(df, lambda d: d.write.mode("overwrite").parquet(path)))
-        if "md" in chosen:
-            written.append(
-                _observed_write(
-                    df, lambda d: append_table(spark, d, outputs.database, name, outputs.database_location)
-                )
-            )
+            return lambda: _observed_write(df, lambda d: d.write.mode("overwrite").parquet(path))
+        return lambda: _observed_write(
+            df, lambda d: append_table(spark, d, outputs.database, name, outputs.database_location)
+        )
+
+    tasks = {
+        "gate": lambda: validation_gate(
+            {n: (tables[n], contracts[n]) for n in names}, mode="warn", sample_size=sample_size
+        )
+    }
+    tasks.update({(n, d): writer(n, d) for n in names for d in chosen})
+    done = run_all(tasks)
+    gate = done.pop("gate")
+    results = []
+    for name in names:
+        written = [done[(name, d)] for d in chosen]
         log.info("Ingested %s: %s rows read, written %s", name, gate.rows[name], written)
-        return min(written)
-
-    written = run_all({name: (lambda name=name: write_all(name)) for name in names})
-    results = [(name, gate.rows[name], gate.counts[name], written[name]) for name in names]
+        results.append((name, gate.rows[name], gate.counts[name], min(written)))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_failing bigint, rows_written bigint"
     )
