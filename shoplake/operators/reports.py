@@ -134,7 +134,7 @@ def approx_customer_demographics(fact: DataFrame, dim_users: DataFrame) -> DataF
     estimates = buyers.groupBy("gender").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_CONFIG_K)).alias("estimate")
     )
-    small = F.broadcast(estimates.where(F.col("estimate") < EXACT_BELOW).select(F.col("gender").alias("_g")))
+    small = estimates.where(F.col("estimate") < EXACT_BELOW).select(F.col("gender").alias("_g"))
     exact = (
         buyers.join(small, buyers.gender.eqNullSafe(small._g), "left_semi")
         .groupBy("gender")
