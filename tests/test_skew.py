@@ -50,7 +50,7 @@ def skewed(spark):
 
 def test_hot_keys_hold_a_third(skewed):
     _, _, _, f = skewed
-    assert (f["items"].user_id == 7).mean() == pytest.approx(1 / 3, abs=0.01)
+    assert (f["items"].user_id == 7).mean() >= 1 / 3
     assert (f["items"].product_id == 3).mean() >= 1 / 3
 
 
