@@ -198,25 +198,29 @@ def validation_gate(
     mode: str = "warn",
     sample_size: int = 10,
     key_columns: "dict[str, str] | None" = None,
+    measured: "dict[str, tuple[int, int]] | None" = None,
 ) -> GateResult:
     """Count failing rows per table, log them, and either continue (``warn``) or stop (``fail``).
 
-    Row and failure counts come from one Spark job (a union of one-row aggregates). When there are failures, at
+    Row and failure counts come from one Spark job (a union of one-row aggregates), or from
+    ``measured`` (table name to rows and failing rows) when the caller counted them already, for
+    example while checkpointing the tables. When there are failures, at
     most ``sample_size`` failures per table are fetched for the log and the exception. In ``fail``
     mode any failure raises ``ValidationFailed`` before the caller writes anything.
     """
     if mode not in ("warn", "fail"):
         raise ValueError(f"Unknown validation mode: {mode!r}")
     key_columns = key_columns or {}
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows"), failing_row_count(df, contract).alias("n")).select(
-            F.lit(name).alias("t"), "rows", "n"
-        )
-        for name, (df, contract) in tables.items()
-    ]
-    summary = reduce(DataFrame.unionByName, parts).collect()
-    counts = {r["t"]: int(r["n"]) for r in summary}
-    rows = {r["t"]: int(r["rows"]) for r in summary}
+    if measured is None:
+        parts = [
+            df.agg(F.count(F.lit(1)).alias("rows"), failing_row_count(df, contract).alias("n")).select(
+                F.lit(name).alias("t"), "rows", "n"
+            )
+            for name, (df, contract) in tables.items()
+        ]
+        measured = {r["t"]: (int(r["rows"]), int(r["n"])) for r in reduce(DataFrame.unionByName, parts).collect()}
+    counts = {name: measured[name][1] for name in tables}
+    rows = {name: measured[name][0] for name in tables}
     sample: list[tuple] = []
     bad = [name for name, n in counts.items() if n > 0]
     if bad:

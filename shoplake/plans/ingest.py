@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.flatten import flatten_structs
-from shoplake.operators.validation import validation_gate
+from shoplake.operators.validation import failing_row_count, validation_gate
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, shop_contract
 from shoplake.session import checkpoint_root, configure, path_exists
@@ -140,7 +140,9 @@ def ingest_range(
 
     The batch is read from the source once and checkpointed to the shared checkpoint folder, so
     validation and all three writes see the same rows and a lost executor recomputes nothing
-    upstream. It is validated against the nested contract first; any failure raises before a write.
+    upstream. Contract failures are counted on the rows as extracted, while the batch conformed to
+    the declared schema is checkpointed; any failure (or a value that cannot be conformed) raises
+    before a write. The three writes are independent and run concurrently.
     ``local`` replaces ``csv_root/{table}.csv``, ``s3`` replaces the batch's months under
     ``partitioned_root``, and ``md`` replaces the window's rows in the store at
     ``range_table_root``. Rerunning the same window leaves every output unchanged.
@@ -148,16 +150,23 @@ def ingest_range(
     configure(spark)
     chosen = _check_destinations(destinations)
     checkpoint_root(spark)
-    batch = conform_to_schema(extract_range(downloads, project, start, end, time_column), DOWNLOAD_SCHEMA)
-    batch = batch.checkpoint(eager=True)
-    validation_gate({table_name: (batch, FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
-                    key_columns={table_name: "url"})
-    if "local" in chosen:
-        write_csv(batch, f"{outputs.csv_root}/{table_name}.csv")
-    if "s3" in chosen:
-        write_partitioned(batch, outputs.partitioned_root, time_column)
-    if "md" in chosen:
-        replace_range(spark, outputs.range_table_root, batch, start, end, time_column, batch_in_window=True)
+    selected = extract_range(downloads, project, start, end, time_column)
+    counted = Observation()
+    observed = selected.observe(
+        counted, F.count(F.lit(1)).alias("rows"), failing_row_count(selected, FILE_DOWNLOADS).alias("failing")
+    )
+    batch = conform_to_schema(observed, DOWNLOAD_SCHEMA).checkpoint(eager=True)
+    measured = {table_name: (int(counted.get["rows"]), int(counted.get["failing"]))}
+    validation_gate({table_name: (selected, FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
+                    key_columns={table_name: "url"}, measured=measured)
+    writes = {
+        "local": lambda: write_csv(batch, f"{outputs.csv_root}/{table_name}.csv"),
+        "s3": lambda: write_partitioned(batch, outputs.partitioned_root, time_column),
+        "md": lambda: replace_range(
+            spark, outputs.range_table_root, batch, start, end, time_column, batch_in_window=True
+        ),
+    }
+    run_all({d: writes[d] for d in chosen})
     return flatten_structs(batch)
 
 

@@ -132,3 +132,19 @@ def test_dashboard_refresh_outputs(spark, sf001):
     assert got["revenue_in_range"] == got["revenue_over_time"]
     shares = spark.table(f"{target.gold}.dashboard_category_share").agg(F.sum("share")).first()[0]
     assert shares == pytest.approx(1.0)
+
+
+def test_range_ingest_stops_before_any_write_on_failures(spark, sf001):
+    from shoplake.operators.validation import ValidationFailed
+    from shoplake.session import path_exists
+
+    logs = downloads(spark, sf001)
+    project = busiest_project(logs)
+    bad = logs.withColumn("country_code", F.lit(1).cast("bigint"))
+    base = scratch_path(spark, "test-range-bad")
+    outputs = ingest.Destinations(csv_root=f"{base}/csv", partitioned_root=f"{base}/parts", range_table_root=f"{base}/t")
+    with pytest.raises(ValidationFailed) as err:
+        ingest.ingest_range(spark, bad, project, utc(2024, 3, 1), utc(2024, 5, 1), outputs)
+    assert err.value.counts["file_downloads"] > 0
+    assert 0 < len(err.value.sample) <= 10
+    assert not any(path_exists(spark, p) for p in (f"{base}/csv", f"{base}/parts", f"{base}/t"))
