@@ -37,8 +37,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged data.
 
-    Reads ``spark.checkpoint.dir``; when it is unset, creates a local folder and registers it as
-    the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    Reads ``spark.checkpoint.dir`` (or a folder set with ``setCheckpointDir``). When neither is
+    set, a local session gets a new temporary folder, registered as its checkpoint folder; on a
+    cluster that is an error, because executors on other machines could not read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -46,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="shoplake-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
