@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import dates
 from shoplake.functions.flatten import flatten_structs
 from shoplake.operators import analytics, quality, reports, staging, star, validation
+from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, SHOP_TABLES, shop_contract
 from shoplake.session import configure
 from shoplake.sources import tables as tables_source
@@ -259,8 +260,9 @@ def ship_time_band(spark: SparkSession, root: str) -> DataFrame:
 
 # Validation and data-quality checks over the raw tables.
 def _raw_tables(spark: SparkSession, root: str, names=SHOP_TABLES) -> dict[str, DataFrame]:
+    """The raw tables with their stored types; their footers are read concurrently."""
     configure(spark)
-    return {name: read_parquet_source(spark, root, name) for name in names}
+    return run_all({name: (lambda name=name: read_parquet_source(spark, root, name)) for name in names})
 
 
 def validate_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,8 @@ under a folder of the shared checkpoint location, so a stopped job restarts wher
   with the current totals, so a re-run batch after a restart rewrites the same rows.
 
 ``run_until_caught_up`` drives a query with the ``availableNow`` trigger: it processes everything
-present, then stops.
+present, then stops (for scheduled runs). ``run_continuously`` starts the same writer as a
+long-running query with a fixed micro-batch interval.
 """
 
 from __future__ import annotations
@@ -51,6 +52,11 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run_continuously(writer: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
+    """Start ``writer`` as a long-running query with a micro-batch every ``interval``."""
+    return writer.trigger(processingTime=interval).start()
+
+
 def events_writer(events: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
     """Stage streamed web events and append them to the Parquet table at ``table_path``."""
     return (

@@ -75,3 +75,16 @@ def test_revenue_stream_equals_batch_across_a_restart(spark, sf001):
             assert got[d] is None
         else:
             assert abs(got[d] - v) <= 1e-6 * max(1.0, abs(v))
+
+
+def test_continuous_run_processes_arrivals(spark, sf001):
+    folder, df, parts = split_files(spark, sf001, "web_events", 2)
+    out_root = scratch_path(spark, "test-events-continuous")
+    deliver(folder, "web_events", parts)
+    events = jobs.read_stream(spark, folder, "web_events*.parquet", jobs.EVENTS.spark_schema())
+    query = jobs.run_continuously(jobs.events_writer(events, f"{out_root}/table", f"{out_root}/checkpoint"), "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert multiset(spark.read.parquet(f"{out_root}/table")) == multiset(stg_events(df))
