@@ -144,3 +144,23 @@ def test_clean_values(spark):
     assert got[0].latitude is None and got[1].latitude == 1.5
     assert got[0].created_at == "2024-01-07 23:00:00" and got[1].created_at is None
     assert got[0].updated == "2024-01-07 10:00:00" and got[1].updated is None
+
+
+def test_inferred_csv_copy_fails_text_fields_unless_forced(spark):
+    from shoplake.session import scratch_path
+    from shoplake.sinks.files import write_csv
+    from shoplake.sources.text_files import read_csv_inferred
+
+    # Made-up users whose postal codes look like numbers once a CSV reader infers types.
+    rows = [(1, "Ann", "0123", "F"), (2, "Bo", "4567", "M"), (3, "Cy", None, None)]
+    users = spark.createDataFrame(rows, "id bigint, first_name string, postal_code string, gender string")
+    path = f"{scratch_path(spark, 'test-inferred')}/users.csv"
+    write_csv(users, path)
+    contract = Contract("users", (Field("id", "int"), Field("first_name", "str"), Field("postal_code", "str"),
+                                  Field("gender", "str")))
+    guessed = read_csv_inferred(spark, path, overrides={})
+    assert dict(guessed.dtypes)["postal_code"] in ("int", "bigint")
+    assert sorted(r.row_key for r in validation.contract_failures(guessed, contract).collect()) == ["1", "2"]
+    forced = read_csv_inferred(spark, path)
+    assert validation.contract_failures(forced, contract).count() == 0
+    assert sorted(r.postal_code for r in forced.collect() if r.postal_code) == ["0123", "4567"]
