@@ -33,11 +33,11 @@ def test_no_python_evaluation(spark, sf001, query):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
-def test_scan_reads_only_needed_columns(spark, sf001):
+def test_scans_read_only_needed_columns(spark, sf001):
     text = plan(q.top_customers(spark, sf001))
-    assert "ReadSchema: struct<id:bigint,order_id:bigint,product_id:bigint,sale_price:double>" in text or (
-        "inventory_item_id" not in text and "delivered_at" not in text.split("shop_orders")[0]
-    )
+    assert "ReadSchema: struct<order_id:bigint,product_id:bigint,sale_price:double>" in text
+    assert "ReadSchema: struct<order_id:bigint,user_id:bigint>" in text
+    assert "ReadSchema: struct<id:bigint>" in text
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
