@@ -181,3 +181,20 @@ def test_approx_demographics_within_five_percent_and_exact_when_small(spark, sf0
             assert approx[gender] == n
         else:
             assert abs(approx[gender] - n) <= 0.05 * n
+
+
+def test_monthly_revenue_crosses_years_and_ignores_null_totals(spark):
+    days = [(dt.date(2023, 11, 30), 10.0), (dt.date(2023, 11, 1), None), (dt.date(2024, 2, 1), 5.0)]
+    series = spark.createDataFrame(days, "date date, total_revenue double")
+    got = rows(analytics.monthly_revenue(analytics.revenue_in_range(series)))
+    assert got == [(dt.date(2023, 11, 30), 10.0), (dt.date(2023, 12, 31), 0.0), (dt.date(2024, 1, 31), 0.0),
+                   (dt.date(2024, 2, 29), 5.0)]
+
+
+def test_weekday_revenue_orders_all_seven_days(spark):
+    start = dt.date(2024, 1, 1)
+    days = [(start + dt.timedelta(days=i), float(i)) for i in range(14)]
+    series = spark.createDataFrame(days, "date date, total_revenue double")
+    got = rows(analytics.weekday_revenue(series))
+    assert [r[0] for r in got] == ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    assert got[0][1] == pytest.approx(3.5)
