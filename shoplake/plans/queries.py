@@ -280,17 +280,19 @@ def validation_gate(spark: SparkSession, root: str, sample_size: int = 10) -> Da
     """Failure counts per table and whether its writes proceed.
 
     Shop tables use the snapshot ingest's ``warn`` mode; the download log uses the range ingest's
-    ``fail`` mode, which raises on any failure.
+    ``fail`` mode, which raises on any failure. The two gates run concurrently.
     """
     tables = _raw_tables(spark, root, SHOP_TABLES + ("file_downloads",))
-    shop = validation.validation_gate(
-        {n: (tables[n], shop_contract(n)) for n in SHOP_TABLES}, mode="warn", sample_size=sample_size
-    )
-    logs = validation.validation_gate(
-        {"file_downloads": (tables["file_downloads"], FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
-        key_columns={"file_downloads": "url"},
-    )
-    rows = [(n, c, True) for n, c in {**shop.counts, **logs.counts}.items()]
+    gates = run_all({
+        "shop": lambda: validation.validation_gate(
+            {n: (tables[n], shop_contract(n)) for n in SHOP_TABLES}, mode="warn", sample_size=sample_size
+        ),
+        "logs": lambda: validation.validation_gate(
+            {"file_downloads": (tables["file_downloads"], FILE_DOWNLOADS)}, mode="fail",
+            sample_size=sample_size, key_columns={"file_downloads": "url"},
+        ),
+    })
+    rows = [(n, c, True) for n, c in {**gates["shop"].counts, **gates["logs"].counts}.items()]
     return spark.createDataFrame(rows, "table_name string, failing_rows bigint, proceeded boolean")
 
 
