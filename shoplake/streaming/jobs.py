@@ -43,13 +43,18 @@ def read_stream(
     )
 
 
-def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Start ``writer`` with the ``availableNow`` trigger and wait until all input is processed."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
+def run_until_caught_up(*writers: DataStreamWriter) -> "StreamingQuery | list[StreamingQuery]":
+    """Start each writer with the ``availableNow`` trigger, then wait until all input is processed.
+
+    Several writers run at the same time; the first failure is raised once all have stopped.
+    """
+    queries = [w.trigger(availableNow=True).start() for w in writers]
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+    return queries[0] if len(queries) == 1 else queries
 
 
 def run_continuously(writer: DataStreamWriter, interval: str = "1 minute") -> StreamingQuery:
@@ -115,7 +120,7 @@ def stream_ingest_downloads(
     """Validate streamed downloads; append passing rows by month and quarantine the rest."""
     downloads = read_stream(spark, folder, file_glob, DOWNLOAD_SCHEMA)
     store, quarantine = download_writers(downloads, store_path, quarantine_path, checkpoint_root)
-    return [run_until_caught_up(store), run_until_caught_up(quarantine)]
+    return run_until_caught_up(store, quarantine)
 
 
 def daily_revenue_stream(lines: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
