@@ -148,3 +148,20 @@ def test_range_ingest_stops_before_any_write_on_failures(spark, sf001):
     assert err.value.counts["file_downloads"] > 0
     assert 0 < len(err.value.sample) <= 10
     assert not any(path_exists(spark, p) for p in (f"{base}/csv", f"{base}/parts", f"{base}/t"))
+
+
+def test_report_views_follow_rebuilt_tables(spark, data_dir):
+    from shoplake.plans.queries import revenue_over_time
+
+    small, larger = f"{data_dir}/sf0.001", f"{data_dir}/sf0.01"
+    target = warehouse.Target(unique_name("views"), scratch_path(spark, "test-views"))
+    warehouse.build_warehouse(spark, small, target, ["revenue_over_time"], include_upstream=True)
+    view = target.table("revenue_over_time")
+    assert multiset(spark.table(view)) == multiset(revenue_over_time(spark, small))
+    models = ["stg_order_items", "stg_orders", "stg_products", "dim_products", "dim_orders", "dim_date",
+              "fact_order_items"]
+    warehouse.build_warehouse(spark, larger, target, models)
+    got = {r.date: r.total_revenue for r in spark.table(view).collect()}
+    want = {r.date: r.total_revenue for r in revenue_over_time(spark, larger).collect()}
+    assert got.keys() == want.keys()
+    assert all((got[d] is None and v is None) or abs(got[d] - v) <= 1e-6 * max(1.0, abs(v)) for d, v in want.items())
