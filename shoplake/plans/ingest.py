@@ -84,8 +84,10 @@ def ingest_snapshot(
     """Extract, validate and write shop tables: ``table_name, rows_read, rows_failing, rows_written``.
 
     Unknown table or destination names are rejected before any work. Validation only warns, so
-    it runs alongside the writes: the gate and every (table, destination) write are submitted at
-    once, and the rows written are counted during each write.
+    it needs no pass of its own: rows and contract failures are counted while each table is
+    written to its first destination, every (table, destination) write is submitted at once, and
+    the rows written are counted during each write. Failures are logged with a bounded sample
+    afterwards.
     """
     configure(spark)
     chosen = _check_destinations(destinations)
@@ -95,8 +97,18 @@ def ingest_snapshot(
     if "md" in chosen:
         ensure_database(spark, outputs.database, outputs.database_location)
 
-    def writer(name: str, destination: str):
+    validated = {name: Observation() for name in names}
+
+    def source(name: str, destination: str) -> DataFrame:
+        """The table to write; its first destination also counts rows and contract failures."""
         df = tables[name]
+        if destination != chosen[0]:
+            return df
+        failing = failing_row_count(df, contracts[name]).alias("failing")
+        return df.observe(validated[name], F.count(F.lit(1)).alias("rows"), failing)
+
+    def writer(name: str, destination: str):
+        df = source(name, destination)
         if destination == "local":
             return lambda: _observed_write(df, lambda d: write_csv(d, f"{outputs.csv_root}/{name}.csv"))
         if destination == "s3":
@@ -106,14 +118,11 @@ def ingest_snapshot(
             df, lambda d: append_table(spark, d, outputs.database, name, outputs.database_location)
         )
 
-    tasks = {
-        "gate": lambda: validation_gate(
-            {n: (tables[n], contracts[n]) for n in names}, mode="warn", sample_size=sample_size
-        )
-    }
-    tasks.update({(n, d): writer(n, d) for n in names for d in chosen})
-    done = run_all(tasks)
-    gate = done.pop("gate")
+    done = run_all({(n, d): writer(n, d) for n in names for d in chosen})
+    measured = {n: (int(validated[n].get["rows"]), int(validated[n].get["failing"])) for n in names}
+    gate = validation_gate(
+        {n: (tables[n], contracts[n]) for n in names}, mode="warn", sample_size=sample_size, measured=measured
+    )
     results = []
     for name in names:
         written = [done[(name, d)] for d in chosen]

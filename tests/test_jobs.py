@@ -165,3 +165,20 @@ def test_report_views_follow_rebuilt_tables(spark, data_dir):
     want = {r.date: r.total_revenue for r in revenue_over_time(spark, larger).collect()}
     assert got.keys() == want.keys()
     assert all((got[d] is None and v is None) or abs(got[d] - v) <= 1e-6 * max(1.0, abs(v)) for d, v in want.items())
+
+
+def test_snapshot_counts_failures_and_still_writes_everything(spark, sf001):
+    # A made-up dirty extract: one warehouse's latitude arrives as text that is not a number.
+    base = scratch_path(spark, "test-dirty")
+    centers = read_parquet_source(spark, sf001, "distribution_centers")
+    dirty = centers.withColumn(
+        "latitude", F.when(F.col("id") == 1, F.lit("north")).otherwise(F.col("latitude").cast("string"))
+    )
+    dirty.write.parquet(f"{base}/extract/distribution_centers.parquet")
+    bad = dirty.where(F.col("id") == 1).count()
+    outputs = ingest.Destinations(csv_root=f"{base}/csv", parquet_root=f"{base}/parquet")
+    row = ingest.ingest_snapshot(spark, ["distribution_centers"], f"{base}/extract", outputs,
+                                 destinations=("s3", "local")).first()
+    assert bad > 0
+    assert (row.rows_read, row.rows_failing, row.rows_written) == (centers.count(), bad, centers.count())
+    assert read_parquet_source(spark, f"{base}/parquet", "distribution_centers").count() == centers.count()
