@@ -6,16 +6,17 @@ undo the build; it shows status ``fail``.
 
 ``dashboard_refresh`` computes everything the sales dashboard shows for a date range from the
 stored warehouse: the nine reports, the four headline figures, the monthly and weekday series, the
-shares behind the three pie charts and the ship-time gauge. Each output is stored as a small
-table in the gold database, so the dashboard reads precomputed rows; the fact is read from storage
-once per output instead of being rebuilt, and the outputs are written concurrently.
+shares behind the three pie charts and the ship-time gauge. The reports are derived from one
+grouping-sets rollup of the stored fact (one scan of the fact per refresh), and each output is
+stored as a small table in the gold database, written concurrently, so the dashboard reads
+precomputed rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import analytics, quality, reports
+from shoplake.operators import analytics, quality, rollup
 from shoplake.plans.concurrent import run_all
 from shoplake.plans.ingest import Destinations, ingest_snapshot
 from shoplake.plans.warehouse import ALL_MODELS, REPORT_MODELS, STAR_MODELS, Target, build_warehouse
@@ -46,16 +47,27 @@ def end_to_end_refresh(
 
 
 def dashboard_outputs(spark: SparkSession, target: Target, start=None, end=None) -> dict[str, DataFrame]:
-    """Every dashboard output as a lazy DataFrame over the stored warehouse."""
+    """Every dashboard output as a lazy DataFrame over the stored warehouse.
+
+    The nine reports come from one stored rollup of the fact (``{gold}.dashboard_fact_rollup``,
+    written here), so the fact is scanned once per refresh rather than once per report.
+    """
     models = star_models(spark, target)
+    rollup_table = f"{target.gold}.dashboard_fact_rollup"
+    materialize_table(rollup.fact_rollup(models["fact_order_items"]), rollup_table)
+    r = spark.table(rollup_table)
+    users, products, calendar = models["dim_users"], models["dim_products"], models["dim_date"]
     out = {
-        m: spark.table(target.table(m))
-        for m in (
-            "revenue_over_time", "top_selling_products", "sales_by_category", "customer_demographics",
-            "top_customers", "order_status_distribution", "average_time_to_ship", "sales_by_country",
-        )
+        "revenue_over_time": rollup.revenue_over_time_from_rollup(r, calendar),
+        "top_selling_products": rollup.top_selling_products_from_rollup(r, products),
+        "sales_by_category": rollup.sales_by_category_from_rollup(r, products),
+        "customer_demographics": rollup.customer_demographics_from_rollup(r, users),
+        "top_customers": rollup.top_customers_from_rollup(r),
+        "order_status_distribution": rollup.order_status_distribution_from_rollup(r),
+        "average_time_to_ship": rollup.average_time_to_ship_from_rollup(r, calendar),
+        "sales_by_country": rollup.sales_by_country_from_rollup(r, users),
+        "sales_by_state": rollup.sales_by_state_from_rollup(r, users),
     }
-    out["sales_by_state"] = reports.sales_by_state(models["fact_order_items"], models["dim_users"])
     selected = analytics.revenue_in_range(out["revenue_over_time"], start, end)
     out["revenue_in_range"] = selected
     out["kpi_summary"] = analytics.kpi_summary(selected)

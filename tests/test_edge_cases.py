@@ -198,3 +198,34 @@ def test_weekday_revenue_orders_all_seven_days(spark):
     got = rows(analytics.weekday_revenue(series))
     assert [r[0] for r in got] == ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
     assert got[0][1] == pytest.approx(3.5)
+
+
+def test_rollup_reports_equal_direct_reports(spark, m, sf001):
+    from shoplake.operators import rollup
+    from shoplake.plans.queries import star_schema
+
+    s = star_schema(spark, sf001)
+    cases = [
+        (m["fact_order_items"], m["dim_users"], m["dim_products"], m["dim_date"]),
+        (s.fact_order_items, s.dim_users, s.dim_products, s.dim_date),
+    ]
+    for fact, users, products, calendar in cases:
+        r = rollup.fact_rollup(fact).cache()
+        pairs = [
+            (rollup.revenue_over_time_from_rollup(r, calendar), reports.revenue_over_time(fact, calendar)),
+            (rollup.sales_by_category_from_rollup(r, products), reports.sales_by_category(fact, products)),
+            (rollup.top_selling_products_from_rollup(r, products), reports.top_selling_products(fact, products)),
+            (rollup.sales_by_country_from_rollup(r, users), reports.sales_by_country(fact, users)),
+            (rollup.sales_by_state_from_rollup(r, users), reports.sales_by_state(fact, users)),
+            (rollup.top_customers_from_rollup(r), reports.top_customers(fact)),
+            (rollup.customer_demographics_from_rollup(r, users), reports.customer_demographics(fact, users)),
+            (rollup.order_status_distribution_from_rollup(r), reports.order_status_distribution(fact)),
+            (rollup.average_time_to_ship_from_rollup(r, calendar), reports.average_time_to_ship(fact, calendar)),
+        ]
+        for got, want in pairs:
+            got_rows, want_rows = rows(got), rows(want)
+            assert len(got_rows) == len(want_rows)
+            for g, w in zip(got_rows, want_rows):
+                assert g[:-1] == w[:-1]
+                assert g[-1] == w[-1] or g[-1] == pytest.approx(w[-1], rel=1e-9)
+        r.unpersist()
