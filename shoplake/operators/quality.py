@@ -10,6 +10,8 @@ Each check is a distributed aggregation; only counts come back:
 - not-null counts for all of a model's columns come from one pass (one ``count_if`` per column),
   then ``unpivot`` turns the single row into one row per column;
 - unique checks group by the key; partial aggregation collapses a hot key before the shuffle;
+- the full report reads each model once: a grouping-sets aggregation gives the per-key counts of
+  the unique check and the NULL counts together;
 - the relationship is an anti join against the parent's distinct keys, so a heavy parent key is
   one row before the shuffle.
 """
@@ -121,35 +123,67 @@ def check_relationship(
     return missing_parents(models[child], child_column, models[parent], parent_column)
 
 
-def _row(model: str, column: str, check: str, failures: "Column | None") -> list[Column]:
+def _row(model: str, column: "str | None", check: "str | None", failures: "Column | None") -> list[Column]:
+    """Report columns; a ``None`` column or check keeps the input's own ``column_name`` or ``check``."""
     failures = F.lit(None).cast("bigint") if failures is None else failures.cast("bigint")
     status = F.when(failures.isNull(), "error").when(failures == 0, "pass").otherwise("fail")
     return [
         F.lit(model).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check"),
+        (F.col("column_name") if column is None else F.lit(column)).alias("column_name"),
+        (F.col("check") if check is None else F.lit(check)).alias("check"),
         failures.alias("failures"),
         status.alias("status"),
     ]
 
 
+def key_and_null_counts(df: DataFrame, key: str, columns) -> DataFrame:
+    """One pass over ``df`` for a unique check on ``key`` and NULL counts of ``columns``.
+
+    A grouping-sets aggregation yields rows per ``key`` value (their row counts) and one total row
+    (the NULL counts). Returns one row: ``repeated`` (distinct non-NULL keys occurring more than
+    once) and one NULL count per column.
+    """
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+    counted = df.groupingSets([[F.col(key)], []], F.col(key)).agg(
+        F.grouping(key).alias("_total"), F.count(F.lit(1)).alias("_rows"), *nulls
+    )
+    per_key = (F.col("_total") == 0) & F.col(key).isNotNull() & (F.col("_rows") > 1)
+    return counted.agg(
+        F.count_if(per_key).alias("repeated"),
+        *[F.max(F.when(F.col("_total") == 1, F.col(c))).alias(c) for c in columns],
+    )
+
+
 def quality_report(models: dict[str, DataFrame]) -> DataFrame:
     """All 37 declared checks: ``model, column_name, check, failures, status``.
 
     ``failures`` counts distinct repeated values (unique), NULL rows (not_null), or child rows whose
     value has no parent (relationships). ``status`` is ``pass`` at 0, ``fail`` above, and ``error``
-    with NULL failures when the column does not exist.
+    with NULL failures when the column does not exist. Each model's unique and not-null checks
+    share one pass over it.
     """
     spark = next(iter(models.values())).sparkSession
-    parts: list[DataFrame] = []
     one_row = spark.range(1)
-    for model, column in UNIQUE_CHECKS:
+    unique = dict(UNIQUE_CHECKS)
+    parts: list[DataFrame] = []
+    for model, columns in NOT_NULL_CHECKS:
         df = models[model]
-        if _has(df, column):
-            counted = duplicate_values(df, column).agg(F.count(F.lit(1)).alias("f"))
-            parts.append(counted.select(*_row(model, column, "unique", F.col("f"))))
+        key = unique[model]
+        present = [c for c in columns if _has(df, c)]
+        checks = [(c, "not_null", F.col(c)) for c in present]
+        if _has(df, key):
+            counts = key_and_null_counts(df, key, present)
+            checks.insert(0, (key, "unique", F.col("repeated")))
         else:
-            parts.append(one_row.select(*_row(model, column, "unique", None)))
+            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present]) if present else None
+            parts.append(one_row.select(*_row(model, key, "unique", None)))
+        if checks:
+            found = F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("check"), v.cast("bigint").alias("failures"))
+                for c, kind, v in checks
+            ])
+            parts.append(counts.select(F.inline(found)).select(*_row(model, None, None, F.col("failures"))))
+        parts.extend(one_row.select(*_row(model, c, "not_null", None)) for c in columns if c not in present)
     for child, child_column, parent, parent_column in RELATIONSHIP_CHECKS:
         c, p = models[child], models[parent]
         if _has(c, child_column) and _has(p, parent_column):
@@ -157,21 +191,6 @@ def quality_report(models: dict[str, DataFrame]) -> DataFrame:
             parts.append(orphans.select(*_row(child, child_column, "relationships", F.coalesce("f", F.lit(0)))))
         else:
             parts.append(one_row.select(*_row(child, child_column, "relationships", None)))
-    for model, columns in NOT_NULL_CHECKS:
-        df = models[model]
-        present = [c for c in columns if _has(df, c)]
-        if present:
-            counts = null_counts(df, model, present)
-            parts.append(
-                counts.select(
-                    F.col("model"), F.col("column_name"), F.lit("not_null").alias("check"),
-                    F.col("null_rows").alias("failures"),
-                    F.when(F.col("null_rows") == 0, "pass").otherwise("fail").alias("status"),
-                )
-            )
-        for c in columns:
-            if c not in present:
-                parts.append(one_row.select(*_row(model, c, "not_null", None)))
     return reduce(DataFrame.unionByName, parts)
 
 
