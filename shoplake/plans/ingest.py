@@ -154,7 +154,8 @@ def ingest_range(
     before a write. The three writes are independent and run concurrently.
     ``local`` replaces ``csv_root/{table}.csv``, ``s3`` replaces the batch's months under
     ``partitioned_root``, and ``md`` replaces the window's rows in the store at
-    ``range_table_root``. Rerunning the same window leaves every output unchanged.
+    ``range_table_root``. Rerunning the same window leaves every output unchanged. Conforming
+    renames columns by position, so the writes use the declared name of the time column.
     """
     configure(spark)
     chosen = _check_destinations(destinations)
@@ -165,6 +166,7 @@ def ingest_range(
         counted, F.count(F.lit(1)).alias("rows"), failing_row_count(selected, FILE_DOWNLOADS).alias("failing")
     )
     batch = conform_to_schema(observed, DOWNLOAD_SCHEMA).checkpoint(eager=True)
+    time_column = DOWNLOAD_SCHEMA.names[downloads.columns.index(time_column)]
     measured = {table_name: (int(counted.get["rows"]), int(counted.get["failing"]))}
     validation_gate({table_name: (selected, FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
                     key_columns={table_name: "url"}, measured=measured)
@@ -190,15 +192,17 @@ def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
     return windows
 
 
-# One row per finished window; bounds are ISO-8601 UTC text, so reading them needs no time zone.
-LEDGER_SCHEMA = "window_start string, window_end string, finished_at string"
+# One row per finished window of a project; bounds are ISO-8601 UTC text, so reading them needs
+# no time zone.
+LEDGER_SCHEMA = "project string, window_start string, window_end string, finished_at string"
 
 
-def finished_windows(spark: SparkSession, ledger_path: str) -> set[tuple[dt.datetime, dt.datetime]]:
-    """Windows recorded as finished in the ledger (empty when there is no ledger yet)."""
+def finished_windows(spark: SparkSession, ledger_path: str, project: str) -> set[tuple[dt.datetime, dt.datetime]]:
+    """Windows of ``project`` recorded as finished in the ledger (none when there is no ledger yet)."""
     if not path_exists(spark, ledger_path):
         return set()
-    rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("window_start", "window_end").collect()
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    rows = ledger.where(F.col("project") == F.lit(project)).select("window_start", "window_end").collect()
     return {(parse_instant(r[0]), parse_instant(r[1])) for r in rows}
 
 
@@ -216,13 +220,13 @@ def backfill_range(
 ) -> DataFrame:
     """Backfill ``[start, end)`` month by month, resuming after a stop; returns the stored table.
 
-    Each window runs ``ingest_range``; when it has finished, a row is appended to the ledger at
-    ``ledger_path``. A restart skips the windows in the ledger and redoes any other, whose load
-    replaces its own rows. ``on_window_done(window)`` is called after each finished window.
+    Each window runs ``ingest_range``; when it has finished, a row naming the project and window is
+    appended to the ledger at ``ledger_path``. A restart skips the project's windows in the ledger
+    and redoes any other, whose load replaces its own rows. ``on_window_done(window)`` is called after each finished window.
     The result is the range-replaced store read back, structs flattened.
     """
     configure(spark)
-    done = finished_windows(spark, ledger_path)
+    done = finished_windows(spark, ledger_path, project)
     for window in month_windows(start, end):
         if window in done:
             log.info("Window %s already loaded", window)
@@ -230,7 +234,7 @@ def backfill_range(
         ingest_range(spark, downloads, project, window[0], window[1], outputs, time_column, destinations)
         finished = dt.datetime.now(dt.timezone.utc)
         spark.createDataFrame(
-            [(window[0].isoformat(), window[1].isoformat(), finished.isoformat())], LEDGER_SCHEMA
+            [(project, window[0].isoformat(), window[1].isoformat(), finished.isoformat())], LEDGER_SCHEMA
         ).write.mode("append").parquet(ledger_path)
         if on_window_done is not None:
             on_window_done(window)

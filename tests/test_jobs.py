@@ -182,3 +182,15 @@ def test_snapshot_counts_failures_and_still_writes_everything(spark, sf001):
     assert bad > 0
     assert (row.rows_read, row.rows_failing, row.rows_written) == (centers.count(), bad, centers.count())
     assert read_parquet_source(spark, f"{base}/parquet", "distribution_centers").count() == centers.count()
+
+
+def test_range_ingest_with_a_differently_named_time_column(spark, sf001):
+    logs = downloads(spark, sf001)
+    project = busiest_project(logs)
+    renamed = logs.withColumnRenamed("timestamp", "ts")
+    base = scratch_path(spark, "test-range-ts")
+    outputs = ingest.Destinations(csv_root=f"{base}/csv", partitioned_root=f"{base}/parts", range_table_root=f"{base}/t")
+    start, end = utc(2024, 3, 1), utc(2024, 4, 1)
+    got = multiset(ingest.ingest_range(spark, renamed, project, start, end, outputs, time_column="ts"))
+    assert got == multiset(flatten_structs(extract_range(logs, project, start, end)))
+    assert multiset(ingest.read_range_table(spark, f"{base}/t")) == got
