@@ -50,3 +50,14 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert [r[0] for r in before] == [r[0] for r in after]
     assert all(abs(a[1] - b[1]) < 1e-6 for a, b in zip(before, after))
+
+
+def test_rollup_scans_each_table_once(spark, sf001):
+    from shoplake.operators.rollup import fact_rollup
+
+    df = fact_rollup(q.star_schema(spark, sf001).fact_order_items)
+    df.write.format("noop").mode("overwrite").save()
+    text = plan(df)
+    for table in ("order_items.parquet", "shop_orders.parquet", "products.parquet"):
+        assert text.count(f"{table}]") == 1, table
+    assert "Expand" in text
