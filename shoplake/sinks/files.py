@@ -1,7 +1,9 @@
 """File sinks: CSV, Parquet, month-partitioned Parquet and time-window replacement.
 
 - ``write_csv``: a header line, embedded quotes doubled, blanks kept, NULL written as ``\\N`` so
-  that it differs from the empty string (written ``""``). Struct columns travel as JSON text.
+  that it differs from the empty string (written ``""``). Backslashes in text are doubled, so a
+  text value ``\\N`` is written ``\\\\N`` and never reads back as NULL. Struct columns travel as
+  JSON text.
   Timestamps are written to the microsecond with their UTC offset, and doubles in full precision,
   so ``read_csv`` with the same schema returns the same rows.
 - ``write_parquet``: each table replaces ``{root}/{table}.parquet``.
@@ -59,9 +61,28 @@ def structs_as_json(df: DataFrame) -> DataFrame:
     )
 
 
+def escape_text(c: Column) -> Column:
+    """Double every backslash, so no text value can equal the NULL marker."""
+    return F.regexp_replace(c, r"\\", r"\\\\")
+
+
+def unescape_text(c: Column) -> Column:
+    """Undo ``escape_text``: each doubled backslash becomes one."""
+    return F.regexp_replace(c, r"\\\\", r"\\")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace ``path`` with ``df`` as CSV text with a header; structs are written as JSON."""
-    structs_as_json(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    text = structs_as_json(df)
+    escaped = text.select(
+        *[
+            (escape_text(F.col(f"`{f.name}`")) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")).alias(
+                f.name
+            )
+            for f in text.schema.fields
+        ]
+    )
+    escaped.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -79,6 +100,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.StringType, T.StructType)):
+            c = unescape_text(c)
         if isinstance(f.dataType, T.StructType):
             c = F.from_json(c, f.dataType, {"mode": "FAILFAST"})
         cols.append(c.alias(f.name))

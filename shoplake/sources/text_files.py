@@ -13,10 +13,11 @@ Both read files written by ``shoplake.sinks.files.write_csv`` (NULL written as `
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.schemas import DOWNLOAD_SCHEMA
-from shoplake.sinks.files import CSV_OPTIONS, read_csv
+from shoplake.sinks.files import CSV_OPTIONS, read_csv, unescape_text
 
 DEFAULT_TEXT_COLUMNS = {"gender": T.StringType(), "postal_code": T.StringType()}
 
@@ -28,7 +29,15 @@ def read_csv_inferred(spark: SparkSession, path: str, overrides: "dict[str, T.Da
     patched = T.StructType(
         [T.StructField(f.name, overrides.get(f.name, f.dataType), True) for f in inferred.fields]
     )
-    return spark.read.schema(patched).options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(patched).options(**CSV_OPTIONS).csv(path)
+    return raw.select(
+        *[
+            (unescape_text(F.col(f"`{f.name}`")) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")).alias(
+                f.name
+            )
+            for f in patched.fields
+        ]
+    )
 
 
 def read_csv_nested(spark: SparkSession, path: str, schema: T.StructType = DOWNLOAD_SCHEMA) -> DataFrame:

@@ -18,7 +18,7 @@ def utc(*args) -> dt.datetime:
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
-    values = [None, "", "a,b", 'say "hi"', "two\nlines", "São Paulo", "  padded  "]
+    values = [None, "", "a,b", 'say "hi"', "two\nlines", "São Paulo", "  padded  ", "\\N", "\\\\N", "back\\slash\\"]
     rows = [(i, v, float(i) / 3, utc(2024, 1, 7, 23, 0, 0, 123456)) for i, v in enumerate(values)]
     rows.append((99, "x", math.nan, None))
     df = spark.createDataFrame(rows, "id bigint, text string, value double, at timestamp")
