@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.star import STAR_SCHEMA_SQL
+
 UNIQUE_CHECKS = (
     ("dim_users", "user_id"),
     ("dim_products", "product_id"),
@@ -206,3 +208,62 @@ def check_not_empty(tables: dict[str, DataFrame]) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# Check SQL (DuckDB dialect) of each check over the raw tables, using the star-schema CTEs.
+def _star_sql(body: str) -> str:
+    return STAR_SCHEMA_SQL + body
+
+
+CHECK_NOT_NULL_SQL = _star_sql("\nUNION ALL\n".join(
+    f"SELECT '{model}' AS model, '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows FROM {model}"
+    for model, columns in NOT_NULL_CHECKS for c in columns
+))
+
+CHECK_UNIQUE_SQL = _star_sql("\nUNION ALL\n".join(
+    f"SELECT '{model}' AS model, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, "
+    f"CAST(count(*) AS BIGINT) AS occurrences FROM {model} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
+    for model, c in UNIQUE_CHECKS
+))
+
+CHECK_RELATIONSHIP_SQL = _star_sql("""
+SELECT user_id AS value, CAST(count(*) AS BIGINT) AS child_rows FROM dim_orders
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM dim_users WHERE user_id IS NOT NULL)
+GROUP BY user_id
+""")
+
+_FAILURES_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{model}' AS model, '{c}' AS column_name, 'unique' AS \"check\", "
+        f"(SELECT count(*) FROM (SELECT {c} FROM {model} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1) d) "
+        "AS failures"
+        for model, c in UNIQUE_CHECKS
+    ]
+    + [
+        "SELECT 'dim_users' AS model, 'user_id' AS column_name, 'relationships' AS \"check\", "
+        "(SELECT count(*) FROM dim_users WHERE user_id IS NOT NULL AND user_id NOT IN "
+        "(SELECT user_id FROM dim_orders WHERE user_id IS NOT NULL)) AS failures"
+    ]
+    + [
+        f"SELECT '{model}' AS model, '{c}' AS column_name, 'not_null' AS \"check\", "
+        f"(SELECT count(*) FROM {model} WHERE {c} IS NULL) AS failures"
+        for model, columns in NOT_NULL_CHECKS for c in columns
+    ]
+)
+
+QUALITY_REPORT_SQL = _star_sql(f"""
+SELECT model, column_name, "check", CAST(failures AS BIGINT) AS failures,
+  CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ({_FAILURES_SQL}) f
+""")
+
+# The shop tables and the download log, as stored.
+_STORED_TABLES = (
+    "distribution_centers", "web_events", "inventory_items", "order_items", "shop_orders", "products",
+    "shop_users", "file_downloads",
+)
+
+CHECK_NOT_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) > 0 AS has_rows" for t in _STORED_TABLES
+)

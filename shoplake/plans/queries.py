@@ -385,3 +385,26 @@ def gender_share(spark: SparkSession, root: str) -> DataFrame:
 def status_share(spark: SparkSession, root: str) -> DataFrame:
     """Order lines per status with each status's share of all lines."""
     return analytics.share_of_total(order_status_distribution(spark, root), "order_count")
+
+
+# Check SQL (DuckDB dialect) of the source and cleaning queries over the raw tables. Stored
+# timestamps are instants; they are compared as UTC wall-clock times. NaN is recognised through its
+# text form, because a statistics-based rewrite can make isnan() miss NaN read from Parquet.
+EXTRACT_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}" for t in SHOP_TABLES
+)
+
+SHOP_ORDERS_SQL = """
+SELECT order_id, user_id, status, gender, timezone('UTC', created_at) AS created_at,
+  timezone('UTC', returned_at) AS returned_at, timezone('UTC', shipped_at) AS shipped_at,
+  timezone('UTC', delivered_at) AS delivered_at, num_of_item
+FROM shop_orders
+"""
+
+CLEAN_USERS_SQL = """
+SELECT id, first_name, last_name, email, age, gender, state, street_address, postal_code, city, country,
+  CASE WHEN CAST(latitude AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE latitude END AS latitude,
+  CASE WHEN CAST(longitude AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE longitude END AS longitude,
+  traffic_source, strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M:%S') AS created_at
+FROM shop_users
+"""

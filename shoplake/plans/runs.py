@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from shoplake.functions.flatten import flatten_structs
 from shoplake.operators.staging import stg_orders, stg_products
 from shoplake.plans import ingest, refresh, warehouse
-from shoplake.plans.queries import DEFAULT_WINDOW, busiest_project
+from shoplake.operators.reports import REVENUE_OVER_TIME_SQL
+from shoplake.operators.staging import STG_EVENTS_SQL, STG_ORDERS_SQL
+from shoplake.plans.queries import DEFAULT_WINDOW, EXTRACT_TABLES_SQL, SHOP_ORDERS_SQL, busiest_project
 from shoplake.schemas import DOWNLOAD_SCHEMA, SHOP_TABLES
 from shoplake.session import configure, scratch_path, unique_name
 from shoplake.sinks import files
@@ -176,3 +178,12 @@ def stream_revenue(spark: SparkSession, root: str) -> DataFrame:
         f"{base}/table", f"{base}/checkpoint",
     )
     return spark.read.parquet(f"{base}/table").orderBy("date")
+
+
+# Check SQL (DuckDB dialect): what each run returns, stated over the raw tables.
+WRITTEN_ORDERS_SQL = SHOP_ORDERS_SQL
+REGISTERED_TABLES_SQL = EXTRACT_TABLES_SQL
+MATERIALIZED_ORDERS_SQL = STG_ORDERS_SQL
+PUBLISHED_REVENUE_SQL = REVENUE_OVER_TIME_SQL
+STREAMED_EVENTS_SQL = STG_EVENTS_SQL
+STREAMED_REVENUE_SQL = REVENUE_OVER_TIME_SQL

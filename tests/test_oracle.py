@@ -6,8 +6,9 @@ import pytest
 
 from oracle import compare, duck_connection
 from shoplake.functions import dates
-from shoplake.operators import analytics, reports, staging, star
+from shoplake.operators import analytics, quality, reports, staging, star
 from shoplake.plans import queries as q
+from shoplake.plans import runs
 
 CASES = [
     (q.stg_distribution_centers, staging.STG_DISTRIBUTION_CENTERS_SQL),
@@ -47,9 +48,26 @@ CASES = [
     (q.gender_share, analytics.GENDER_SHARE_SQL),
     (q.status_share, analytics.STATUS_SHARE_SQL),
     (q.ship_time_band, analytics.SHIP_TIME_BAND_SQL),
+    (q.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    (q.check_unique, quality.CHECK_UNIQUE_SQL),
+    (q.check_relationship, quality.CHECK_RELATIONSHIP_SQL),
+    (q.quality_report, quality.QUALITY_REPORT_SQL),
+    (q.check_not_empty, quality.CHECK_NOT_EMPTY_SQL),
+    (q.extract_tables, q.EXTRACT_TABLES_SQL),
+    (q.read_shop_orders, q.SHOP_ORDERS_SQL),
+    (q.clean_users, q.CLEAN_USERS_SQL),
+    (runs.write_shop_parquet, runs.WRITTEN_ORDERS_SQL),
+    (runs.register_shop_tables, runs.REGISTERED_TABLES_SQL),
+    (runs.materialize_orders, runs.MATERIALIZED_ORDERS_SQL),
+    (runs.materialize_revenue_view, runs.PUBLISHED_REVENUE_SQL),
+    (runs.read_revenue_model, runs.PUBLISHED_REVENUE_SQL),
+    (runs.stream_events, runs.STREAMED_EVENTS_SQL),
+    (runs.stream_revenue, runs.STREAMED_REVENUE_SQL),
+    (runs.nightly_refresh, quality.QUALITY_REPORT_SQL),
 ]
 
 ORDERED = {
+    runs.stream_revenue, runs.materialize_revenue_view, runs.read_revenue_model,
     q.revenue_over_time, q.sales_by_category, q.sales_by_country, q.top_customers,
     q.top_selling_products, q.sales_by_state, q.revenue_in_range, q.monthly_revenue, q.weekday_revenue,
 }
