@@ -68,3 +68,43 @@ def conform_to_schema(df: DataFrame, schema: T.StructType = DOWNLOAD_SCHEMA) ->
             c = c.cast(target.dataType)
         cols.append(c.alias(target.name))
     return df.select(*cols)
+
+
+# Check SQL (DuckDB dialect) for the download-log queries. The flattened select list follows the
+# flattening rule (``a_present`` for each struct, ``a_b_c`` for each leaf) over the declared schema.
+def _flat_sql(path: list[str], dtype: T.DataType) -> list[str]:
+    ref = ".".join(f'"{p}"' for p in path)
+    name = "_".join(path)
+    if isinstance(dtype, T.StructType):
+        out = [f"({ref}) IS NOT NULL AS {name}_present"]
+        for f in dtype.fields:
+            out.extend(_flat_sql(path + [f.name], f.dataType))
+        return out
+    if isinstance(dtype, T.TimestampType):
+        return [f"timezone('UTC', {ref}) AS {name}"]
+    return [f"{ref} AS {name}"]
+
+
+FLAT_DOWNLOADS_COLUMNS_SQL = ",\n  ".join(c for f in DOWNLOAD_SCHEMA.fields for c in _flat_sql([f.name], f.dataType))
+
+FLAT_DOWNLOADS_SQL = f"SELECT {FLAT_DOWNLOADS_COLUMNS_SQL}\nFROM file_downloads"
+
+BUSIEST_PROJECT_SQL = """
+(SELECT project FROM file_downloads WHERE project IS NOT NULL
+ GROUP BY project ORDER BY count(*) DESC, project LIMIT 1)
+"""
+
+FIRST_HALF_2024_SQL = (
+    "timestamp >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2024-07-01 00:00:00+00'"
+)
+
+BUSIEST_PROJECT_WINDOW_SQL = f"{FLAT_DOWNLOADS_SQL}\nWHERE project = {BUSIEST_PROJECT_SQL} AND {FIRST_HALF_2024_SQL}"
+
+BUSIEST_PROJECT_TIMED_SQL = f"{FLAT_DOWNLOADS_SQL}\nWHERE project = {BUSIEST_PROJECT_SQL} AND timestamp IS NOT NULL"
+
+FLAT_DOWNLOADS_BY_MONTH_SQL = f"""
+SELECT {FLAT_DOWNLOADS_COLUMNS_SQL},
+  CAST(year(timezone('UTC', timestamp)) AS INTEGER) AS year,
+  CAST(month(timezone('UTC', timestamp)) AS INTEGER) AS month
+FROM file_downloads
+"""

@@ -9,6 +9,7 @@ from shoplake.functions import dates
 from shoplake.operators import analytics, quality, reports, staging, star
 from shoplake.plans import queries as q
 from shoplake.plans import runs
+from shoplake.sources import downloads
 
 CASES = [
     (q.stg_distribution_centers, staging.STG_DISTRIBUTION_CENTERS_SQL),
@@ -64,6 +65,11 @@ CASES = [
     (runs.stream_events, runs.STREAMED_EVENTS_SQL),
     (runs.stream_revenue, runs.STREAMED_REVENUE_SQL),
     (runs.nightly_refresh, quality.QUALITY_REPORT_SQL),
+    (q.conform_downloads, downloads.FLAT_DOWNLOADS_SQL),
+    (q.extract_downloads_range, downloads.BUSIEST_PROJECT_WINDOW_SQL),
+    (runs.range_ingest, downloads.BUSIEST_PROJECT_WINDOW_SQL),
+    (runs.range_backfill, downloads.BUSIEST_PROJECT_TIMED_SQL),
+    (runs.stream_downloads, downloads.FLAT_DOWNLOADS_BY_MONTH_SQL),
 ]
 
 ORDERED = {
