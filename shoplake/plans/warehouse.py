@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import staging, star
+from shoplake.operators import reports, staging, star
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import STAGING_SOURCES
 from shoplake.session import configure
@@ -191,3 +191,27 @@ def build_warehouse(
         built = run_all({m: (lambda m=m: build(m)) for m in models})
         results.extend((m, kind, rows) for m, (kind, rows) in built.items())
     return spark.createDataFrame(results, "model string, materialized string, row_count bigint")
+
+
+# Check SQL (DuckDB dialect): the rows each model of a full build holds, from the raw tables.
+def _model_sql() -> dict[str, str]:
+    r, s, w = reports, staging, star
+    return {
+        "stg_distribution_centers": s.STG_DISTRIBUTION_CENTERS_SQL, "stg_events": s.STG_EVENTS_SQL,
+        "stg_inventory_items": s.STG_INVENTORY_ITEMS_SQL, "stg_order_items": s.STG_ORDER_ITEMS_SQL,
+        "stg_orders": s.STG_ORDERS_SQL, "stg_products": s.STG_PRODUCTS_SQL, "stg_users": s.STG_USERS_SQL,
+        "dim_users": w.DIM_USERS_SQL, "dim_products": w.DIM_PRODUCTS_SQL, "dim_orders": w.DIM_ORDERS_SQL,
+        "dim_date": w.DIM_DATE_SQL, "fact_order_items": w.FACT_ORDER_ITEMS_SQL,
+        "revenue_over_time": r.REVENUE_OVER_TIME_SQL, "sales_by_category": r.SALES_BY_CATEGORY_SQL,
+        "sales_by_country": r.SALES_BY_COUNTRY_SQL, "top_customers": r.TOP_CUSTOMERS_SQL,
+        "top_selling_products": r.TOP_SELLING_PRODUCTS_SQL, "customer_demographics": r.CUSTOMER_DEMOGRAPHICS_SQL,
+        "order_status_distribution": r.ORDER_STATUS_DISTRIBUTION_SQL,
+        "average_time_to_ship": r.AVERAGE_TIME_TO_SHIP_SQL,
+    }
+
+
+BUILT_MODELS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS model, '{'view' if m in REPORT_VIEWS else 'table'}' AS materialized, "
+    f"(SELECT count(*) FROM ({sql}) x) AS row_count"
+    for m, sql in _model_sql().items()
+)

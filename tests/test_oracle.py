@@ -8,7 +8,7 @@ from oracle import compare, duck_connection
 from shoplake.functions import dates
 from shoplake.operators import analytics, quality, reports, staging, star
 from shoplake.plans import queries as q
-from shoplake.plans import runs
+from shoplake.plans import runs, warehouse
 from shoplake.sources import downloads
 
 CASES = [
@@ -70,6 +70,7 @@ CASES = [
     (runs.range_ingest, downloads.BUSIEST_PROJECT_WINDOW_SQL),
     (runs.range_backfill, downloads.BUSIEST_PROJECT_TIMED_SQL),
     (runs.stream_downloads, downloads.FLAT_DOWNLOADS_BY_MONTH_SQL),
+    (runs.build_all_models, warehouse.BUILT_MODELS_SQL),
 ]
 
 ORDERED = {
