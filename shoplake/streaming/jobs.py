@@ -9,9 +9,10 @@ under a folder of the shared checkpoint location, so a stopped job restarts wher
 - ``stream_ingest_downloads`` validates each download row against the nested contract; passing
   rows are appended under year/month partitions, failing rows go to a quarantine table with their
   failing paths. There is no watermark: a late row lands in its own month however late it is.
-- ``stream_revenue_over_time`` joins arriving order lines with the static orders and products and
-  keeps per-day revenue totals in the state store; each micro-batch replaces the published table
-  with the current totals, so a re-run batch after a restart rewrites the same rows.
+- ``stream_revenue_over_time`` joins arriving order lines with the static orders and products
+  (their narrow projections persisted once, partitioned by the join key) and keeps per-day
+  revenue totals in the state store; each micro-batch replaces the published table with the
+  current totals, so a re-run batch after a restart rewrites the same rows.
 
 ``run_until_caught_up`` drives a query with the ``availableNow`` trigger: it processes everything
 present, then stops (for scheduled runs). ``run_continuously`` starts the same writer as a
@@ -20,6 +21,7 @@ long-running query with a fixed micro-batch interval.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,15 +125,37 @@ def stream_ingest_downloads(
     return run_until_caught_up(store, quarantine)
 
 
-def daily_revenue_stream(lines: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
+def static_sides(stg_orders: DataFrame, stg_products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The narrow static join inputs: each order's calendar date, and the product ids.
+
+    Both are persisted hash-partitioned by their join key, so a micro-batch shuffles only its own
+    lines and no batch re-reads the static tables; lost blocks are recomputed from the files.
+    Call ``unpersist`` on them when the stream stops.
+    """
+    partitions = int(stg_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    orders = (
+        stg_orders.select("order_id", F.to_date("created_at").alias("date"))
+        .where(F.col("order_id").isNotNull() & F.col("date").isNotNull())
+        .repartition(partitions, "order_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    products = (
+        stg_products.select("product_id")
+        .where(F.col("product_id").isNotNull())
+        .repartition(partitions, "product_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return orders, products
+
+
+def daily_revenue_stream(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Running revenue per order date of streamed order lines joined with static orders and products.
 
-    Equal to the batch ``revenue_over_time``: each line counts once per matching order row and
-    product row, and lines whose order has no creation time (no calendar day) drop out.
+    ``orders`` holds ``order_id, date`` and ``products`` holds ``product_id`` (see
+    ``static_sides``). Equal to the batch ``revenue_over_time``: each line counts once per matching
+    order row and product row, and lines whose order has no creation time drop out.
     """
     staged = stg_order_items(lines).select("order_id", "product_id", "sale_price")
-    orders = stg_orders.select("order_id", F.to_date("created_at").alias("date")).where(F.col("date").isNotNull())
-    products = stg_products.select("product_id")
     joined = staged.join(orders, "order_id").join(products, "product_id")
     return joined.groupBy("date").agg(F.sum(F.col("sale_price").cast("double")).alias("total_revenue"))
 
@@ -160,4 +184,9 @@ def stream_revenue_over_time(
 ) -> StreamingQuery:
     """Maintain per-day revenue of order lines arriving in ``folder``; resumes from ``checkpoint``."""
     lines = read_stream(spark, folder, file_glob, ORDER_ITEMS.spark_schema())
-    return run_until_caught_up(revenue_writer(daily_revenue_stream(lines, stg_orders, stg_products), table_path, checkpoint))
+    orders, products = static_sides(stg_orders, stg_products)
+    try:
+        return run_until_caught_up(revenue_writer(daily_revenue_stream(lines, orders, products), table_path, checkpoint))
+    finally:
+        orders.unpersist()
+        products.unpersist()
