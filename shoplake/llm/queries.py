@@ -7,10 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, exact_dedup, jaccard, mixing, quality
+from shoplake.llm import bpe, exact_dedup, html_text, jaccard, language_model, licences, mixing, quality, token_store
+from shoplake.llm import secret_scan as secrets
 from shoplake.llm.common import read_table
+from shoplake.session import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -55,3 +59,39 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to byte-pair tokens and decode it again."""
     return encode_and_decode(read_table(spark, root, "documents"))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the licence families that its notices name."""
+    return licences.find_licences(read_table(spark, root, "documents"))
+
+
+def token_store_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Store every document's tokens in directly addressable blocks and read them back as checksums."""
+    path = scratch_path(spark, "token-store")
+    token_store.write(read_table(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER), END_ID, path)
+    return token_store.checksums(token_store.read(spark, path))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, the places of credentials and random-looking strings."""
+    found = secrets.find_secrets(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        count(0).alias("n_assign"),
+        count(1).alias("n_access"),
+        count(2).alias("n_hex"),
+        F.sha2(secrets.span_text(F.col("base")), 256).alias("base_sha256"),
+        secrets.span_text(F.col("spans")).alias("spans"),
+    )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its log probability under a model learned from the training documents."""
+    return language_model.score_texts(read_table(spark, root, "documents"))
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """For every page, the text of its article."""
+    return html_text.extract_texts(read_table(spark, root, "pages"))
