@@ -32,7 +32,7 @@ from shoplake.llm.common import hash_arrays, hashed_words, mixed, stored
 FOLDS, HELD_OUT = 7, 2
 CLASSES, BUCKETS = 64, 32
 FEATURES = 1024
-UPDATES, STEP, PRIOR = 12, 0.6, 5.0
+UPDATES, STEP, PRIOR = 12, 0.6, 30.0
 #: Words whose counts every task holds, at most (16 bytes each).
 FREQUENT_WORDS = 500_000
 END = 0x51ED270B9F2A6D37
@@ -122,9 +122,9 @@ def fit_classes(counts: DataFrame, sizes: np.ndarray) -> np.ndarray:
     for _ in range(UPDATES):
         parts = observed.mapInArrow(gradients(weights), "feature bigint, seen double, gradient array<double>")
         added = parts.groupBy("feature").agg(F.sum("seen").alias("seen"), *[F.sum(F.get("gradient", F.lit(c))).alias(f"g{c}") for c in range(CLASSES)])
+        share = np.exp(bias)
         for row in added.collect():
-            share = np.exp(bias)
-            weights[row.feature] += STEP * np.clip(np.array(row[2:]) / (share * (row.seen + PRIOR / share)), -2, 2)
+            weights[row.feature] += STEP * np.clip((np.array(row[2:]) - PRIOR * weights[row.feature]) / (share * row.seen + PRIOR), -2, 2)
     return class_log_probabilities(weights, bias, active) / np.log(10)
 
 
