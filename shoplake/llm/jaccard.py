@@ -10,10 +10,10 @@ How links are found without comparing all pairs:
 1. Documents with equal sets become one node.
 2. Each set is cut into parts by hash. The number of parts exceeds the most shingles in which two
    linked sets can differ, so linked sets have a part in common. The parts key short inverted lists.
-3. The smallest node of each list is searched against the list's other nodes by T-occurrence search
+3. The best-connected node of each list is searched against the list's other nodes by T-occurrence search
    (DivideSkip): the query's inverted lists over a block of candidates are split into short ones,
    merged with a heap, and long ones, probed by binary search. Blocks are bounded.
-4. Links join nodes into components. Nodes outside the component of their list's smallest node are
+4. Links join nodes into components. Nodes outside the component of their list's first node are
    searched against the list's other components, so no link between components is missed.
 """
 
@@ -173,6 +173,19 @@ def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame
     return rows.groupBy("query", "block").applyInArrow(_search, "u bigint, v bigint")
 
 
+def _inverted_lists(listed: DataFrame) -> DataFrame:
+    """(part, node, first): the lists of two or more nodes, each with its best-connected node as ``first``.
+
+    The original of many altered copies keeps all its parts, so it meets more nodes in its lists than any
+    copy does. It links with copies that do not link with each other.
+    """
+    lists = listed.groupBy("part").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("rows"))
+    shared = stored(listed.join(lists.where("low != high").select("part", "rows"), "part").distinct(), "shared-parts")
+    ranked = shared.join(shared.groupBy("node").agg(F.sum("rows").alias("met")), "node")
+    first = ranked.groupBy("part").agg(F.max(F.struct("met", "node")).alias("best")).select("part", F.col("best.node").alias("first"))
+    return shared.select("part", "node").join(first, "part")
+
+
 def link_groups(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, text_hash, n_shingles, group (equal for linked documents).
 
@@ -184,9 +197,7 @@ def link_groups(docs: DataFrame) -> DataFrame:
         words.mapInArrow(_described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, n_shingles bigint, node bigint, parts array<bigint>"),
         "shingle-parts",
     )
-    listed = described.select(F.explode("parts").alias("part"), "node")
-    lists = listed.groupBy("part").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    members = stored(listed.join(lists.select("part", "first"), "part").distinct(), "inverted-lists")
+    members = stored(_inverted_lists(described.select(F.explode("parts").alias("part"), "node")), "inverted-lists")
     edges = stored(_links(docs, described, members.select(F.col("first").alias("query"), "node")), "links")
     roots = connected_components(edges)
 
