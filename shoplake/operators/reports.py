@@ -27,10 +27,8 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.star import STAR_SCHEMA_SQL
 
-# HyperLogLog sketch size (2^14 buckets, about 0.8% relative standard error) and the estimate below
-# which a group is recounted exactly.
+# HyperLogLog sketch size (2^14 buckets, about 0.8% relative standard error).
 HLL_LG_CONFIG_K = 14
-EXACT_BELOW = 64
 
 
 def revenue(c: "Column | str" = "sale_price") -> Column:
@@ -127,23 +125,11 @@ def approx_customer_demographics(fact: DataFrame, dim_users: DataFrame) -> DataF
     Each group is counted with a HyperLogLog sketch (2^14 buckets, about 0.8% relative standard
     error); tasks merge partial sketches, so no (gender, user) pair is shuffled for the count. A
     sketch holds exact coupons while a group is small, and its estimate can then only fall short
-    by a hash collision, so groups estimated below ``EXACT_BELOW`` are recounted exactly over their
-    own rows; they reuse the same shuffled buyers.
+    by a hash collision.
     """
-    buyers = _buyers(fact, dim_users)
-    estimates = buyers.groupBy("gender").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_CONFIG_K)).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") < EXACT_BELOW).select(F.col("gender").alias("_g"))
-    exact = (
-        buyers.join(small, buyers.gender.eqNullSafe(small._g), "left_semi")
-        .groupBy("gender")
-        .agg(F.countDistinct("user_id").alias("exact"))
-    )
-    counts = estimates.join(exact, estimates.gender.eqNullSafe(exact.gender), "left").select(
-        estimates.gender, F.coalesce(exact.exact, estimates.estimate).cast("bigint").alias("user_count")
-    )
-    return ranked(counts, "user_count", "gender")
+    per_buyer = _buyers(fact, dim_users)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_LG_CONFIG_K)).cast("bigint")
+    return ranked(per_buyer.groupBy("gender").agg(estimate.alias("user_count")), "user_count", "gender")
 
 
 def order_status_distribution(fact: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ingestion and revenue jobs.
 
-Sources are folders that receive new Parquet files; a glob on the file name picks the table's
-files, and files are taken in arrival (modification) order. Every job checkpoints its progress
+Sources are folders that receive new Parquet files; a pattern picks the table's
+file or folder of files, and files are taken in arrival (modification) order. Every job checkpoints its progress
 under a folder of the shared checkpoint location, so a stopped job restarts where it left off:
 
 - ``stream_ingest_events`` stages each web event exactly as the batch staging does and appends it
@@ -36,12 +36,15 @@ from shoplake.sinks.files import PARTITION_COLUMNS, with_partitions
 def read_stream(
     spark: SparkSession, folder: str, file_glob: str, schema: T.StructType, max_files_per_trigger: int = 64
 ) -> DataFrame:
-    """An unbounded stream of the Parquet files in ``folder`` whose names match ``file_glob``."""
+    """An unbounded stream of the Parquet tables in ``folder`` whose names match ``file_glob``.
+
+    A table may be one file or a folder of part files. The pattern selects tables, so it says nothing
+    about the names of the files inside a folder.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{file_glob}")
     )
 
 
