@@ -160,10 +160,43 @@ def months_in_window(start: dt.datetime, end: dt.datetime, inclusive_end: bool =
 
 
 def _month_filter(months: list[tuple[int, int]]) -> Column:
-    cond = F.lit(False)
-    for y, m in months:
-        cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-    return cond
+    """Whether a stored row's month is one of consecutive ``months``; prunes partitions."""
+    if not months:
+        return F.lit(False)
+    (first_year, first_month), (last_year, last_month) = months[0], months[-1]
+    return (F.col("year") * 12 + F.col("month")).between(first_year * 12 + first_month, last_year * 12 + last_month)
+
+
+#: Progress of window replacements, kept beside the store's months: a row when the staged copy is
+#: complete and another when the store has taken it over.
+REPLACEMENTS = "_replacements"
+REPLACEMENT_SCHEMA = "staged string, emptied string, finished boolean, at timestamp"
+
+
+def _record_replacement(spark: SparkSession, path: str, staged: str, emptied: str, finished: bool) -> None:
+    row = spark.createDataFrame([(staged, emptied, finished, None)], REPLACEMENT_SCHEMA)
+    row.withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{path}/{REPLACEMENTS}")
+
+
+def _take_over(spark: SparkSession, path: str, staged: str, emptied: str, data_schema) -> None:
+    """Overwrite the store's months from a staged copy; ``emptied`` lists months left without rows."""
+    rows = read_partitioned(spark, staged, data_schema)
+    _partitioned_writer(rows).parquet(path)
+    for month in filter(None, emptied.split(",")):
+        if path_exists(spark, f"{path}/{month}"):
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{month}")
+    _record_replacement(spark, path, staged, emptied, True)
+
+
+def finish_replacements(spark: SparkSession, path: str, data_schema) -> None:
+    """Complete a replacement that stopped after staging, so that no kept row is lost."""
+    if not path_exists(spark, f"{path}/{REPLACEMENTS}"):
+        return
+    records = spark.read.schema(REPLACEMENT_SCHEMA).parquet(f"{path}/{REPLACEMENTS}")
+    states = records.groupBy("staged", "emptied").agg(F.bool_or("finished").alias("finished"), F.min("at").alias("at"))
+    for r in states.where("not finished").orderBy("at").collect():
+        log.info("Finishing an interrupted replacement in %s", path)
+        _take_over(spark, path, r.staged, r.emptied, data_schema)
 
 
 def replace_range(
@@ -189,7 +222,7 @@ def replace_range(
     copy (never from the files being replaced), and months left without rows are replaced by an
     empty file. The months present in the staged copy are collected while writing it; there are at
     most as many as the window touches. The staged copy is removed once the replacement succeeded.
-    One writer at a time.
+    A replacement that stopped halfway is completed from its staged copy first. One writer at a time.
     """
     lo, hi = parse_instant(start), parse_instant(end)
     window = in_window(time_column, lo, hi, inclusive_end)
@@ -202,6 +235,7 @@ def replace_range(
         spark.createDataFrame([], with_partitions(batch, time_column).schema).write.partitionBy(
             *PARTITION_COLUMNS
         ).parquet(path)
+    finish_replacements(spark, path, data_schema)
     store = read_partitioned(spark, path, data_schema)
     kept = store.where(_month_filter(months)).where(~F.coalesce(window, F.lit(False)))
     staged_path = scratch_path(spark, "replace-range")
@@ -210,11 +244,8 @@ def replace_range(
         months_seen, F.collect_set(F.struct(*PARTITION_COLUMNS)).alias("months")
     ).write.parquet(staged_path)
     present = {(m["year"], m["month"]) for m in months_seen.get["months"]}
-    staged = read_partitioned(spark, staged_path, data_schema).select(*store.columns)
-    _partitioned_writer(staged).parquet(path)
-    empty = spark.createDataFrame([], data_schema)
-    for y, m in months:
-        if (y, m) not in present and path_exists(spark, f"{path}/year={y}/month={m}"):
-            empty.write.mode("overwrite").parquet(f"{path}/year={y}/month={m}")
+    emptied = ",".join(f"year={y}/month={m}" for y, m in months if (y, m) not in present)
+    _record_replacement(spark, path, staged_path, emptied, False)
+    _take_over(spark, path, staged_path, emptied, data_schema)
     remove_scratch(spark, staged_path)
     log.info("Replaced %s months of %s", len(months), path)
