@@ -33,10 +33,16 @@ from shoplake.functions.flatten import flatten_structs
 from shoplake.operators.validation import failing_row_count, validation_gate
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, shop_contract
-from shoplake.session import checkpoint_root, configure, path_exists
+from shoplake.session import configure, path_exists, remove_scratch, scratch_path
 from shoplake.sinks.catalog import append_table, ensure_database
 from shoplake.sinks.files import read_partitioned, replace_range, write_csv, write_partitioned
-from shoplake.sources.downloads import conform_to_schema, extract_range, parse_instant
+from shoplake.sources.downloads import (
+    conform_to_schema,
+    extract_range,
+    in_window,
+    parse_instant,
+    with_declared_columns,
+)
 from shoplake.sources.tables import clean_names, extract_tables
 
 log = logging.getLogger(__name__)
@@ -147,29 +153,33 @@ def ingest_range(
 ) -> DataFrame:
     """Load one project's downloads in ``[start, end)``; returns the batch, structs flattened.
 
-    The batch is read from the source once and checkpointed to the shared checkpoint folder, so
+    The batch is read from the source once and staged as Parquet in the shared checkpoint folder, so
     validation and all three writes see the same rows and a lost executor recomputes nothing
-    upstream. Contract failures are counted on the rows as extracted, while the batch conformed to
-    the declared schema is checkpointed; any failure (or a value that cannot be conformed) raises
-    before a write. The three writes are independent and run concurrently.
+    upstream. Contract failures are counted on the rows as extracted; any failure raises before the
+    batch takes the declared schema and before a write. Absent columns are loaded as NULL. The three
+    writes are independent and run concurrently.
     ``local`` replaces ``csv_root/{table}.csv``, ``s3`` replaces the batch's months under
     ``partitioned_root``, and ``md`` replaces the window's rows in the store at
     ``range_table_root``. Rerunning the same window leaves every output unchanged. Conforming
-    renames columns by position, so the writes use the declared name of the time column.
+    renames columns by position, so the writes use the declared name of the time column. With ``md``
+    the returned batch is read from that store and the staged copy is removed.
     """
     configure(spark)
     chosen = _check_destinations(destinations)
-    checkpoint_root(spark)
     selected = extract_range(downloads, project, start, end, time_column)
     counted = Observation()
     observed = selected.observe(
         counted, F.count(F.lit(1)).alias("rows"), failing_row_count(selected, FILE_DOWNLOADS).alias("failing")
     )
-    batch = conform_to_schema(observed, DOWNLOAD_SCHEMA).checkpoint(eager=True)
-    time_column = DOWNLOAD_SCHEMA.names[downloads.columns.index(time_column)]
+    staged_path = scratch_path(spark, "range-batch")
+    observed.write.parquet(staged_path)
+    staged = spark.read.schema(selected.schema).parquet(staged_path)
     measured = {table_name: (int(counted.get["rows"]), int(counted.get["failing"]))}
-    validation_gate({table_name: (selected, FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
+    validation_gate({table_name: (staged, FILE_DOWNLOADS)}, mode="fail", sample_size=sample_size,
                     key_columns={table_name: "url"}, measured=measured)
+    declared = with_declared_columns(staged)
+    batch = conform_to_schema(declared, DOWNLOAD_SCHEMA)
+    time_column = DOWNLOAD_SCHEMA.names[declared.columns.index(time_column)]
     writes = {
         "local": lambda: write_csv(batch, f"{outputs.csv_root}/{table_name}.csv"),
         "s3": lambda: write_partitioned(batch, outputs.partitioned_root, time_column),
@@ -178,7 +188,11 @@ def ingest_range(
         ),
     }
     run_all({d: writes[d] for d in chosen})
-    return flatten_structs(batch)
+    if "md" not in chosen:
+        return flatten_structs(batch)
+    remove_scratch(spark, staged_path)
+    store = read_range_table(spark, outputs.range_table_root)
+    return store.where(in_window(time_column, start, end))
 
 
 def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:

@@ -52,6 +52,39 @@ def extract_range(df: DataFrame, project: str, start, end, time_column: str = "t
     return df.where((F.col("project") == F.lit(project)) & in_window(time_column, start, end))
 
 
+def _declared_value(c: Column, source: T.DataType, target: T.DataType) -> Column:
+    if source == target:
+        return c
+    if isinstance(source, T.StructType) and isinstance(target, T.StructType):
+        own = {f.name: f.dataType for f in source.fields}
+        fields = [
+            (_declared_value(c.getField(f.name), own[f.name], f.dataType) if f.name in own
+             else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in target.fields
+        ]
+        return F.when(c.isNotNull(), F.struct(*fields))
+    if isinstance(source, T.StringType) and isinstance(target, T.BooleanType):
+        word = F.lower(F.trim(c))
+        return F.when(word == "on", True).when(word == "off", False).otherwise(word.cast(target))
+    return c.cast(target)
+
+
+def with_declared_columns(df: DataFrame, schema: T.StructType = DOWNLOAD_SCHEMA) -> DataFrame:
+    """``df`` with the declared columns, matched by name; absent columns and struct fields are NULL.
+
+    Every value that validation accepts is converted, such as ``on`` for true. A table with other
+    column names is returned as it is, for conforming by position.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if not types.keys() <= set(schema.names):
+        return df
+    return df.select(*[
+        (_declared_value(F.col(f"`{f.name}`"), types[f.name], f.dataType) if f.name in types
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
 def conform_to_schema(df: DataFrame, schema: T.StructType = DOWNLOAD_SCHEMA) -> DataFrame:
     """Input column i takes the name and type of declared column i.
 

@@ -27,11 +27,15 @@ def read_parquet_source(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A raw shop table or the download log at ``{root}/{name}.parquet``, read with its contract schema.
 
-    Giving the declared schema skips schema inference (a footer read per file) when a job plans
-    many reads; columns are matched by name and a stored type that cannot be read as the declared
-    type is an error.
+    Columns are matched by name. A shop table that lacks a declared column is an error, and so is a
+    stored type that cannot be read as the declared type; columns of the download log may be absent.
     """
-    schema = DOWNLOAD_SCHEMA if name == "file_downloads" else shop_contract(name).spark_schema()
+    if name == "file_downloads":
+        return spark.read.schema(DOWNLOAD_SCHEMA).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    schema = shop_contract(name).spark_schema()
+    missing = set(schema.names) - set(read_parquet_source(spark, root, name).columns)
+    if missing:
+        raise ValueError(f"{name} lacks columns {sorted(missing)}")
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
