@@ -152,7 +152,8 @@ def key_and_null_counts(df: DataFrame, key: str, columns) -> DataFrame:
     per_key = (F.col("_total") == 0) & F.col(key).isNotNull() & (F.col("_rows") > 1)
     return counted.agg(
         F.count_if(per_key).alias("repeated"),
-        *[F.max(F.when(F.col("_total") == 1, F.col(c))).alias(c) for c in columns],
+        # An empty table has no total row.
+        *[F.coalesce(F.max(F.when(F.col("_total") == 1, F.col(c))), F.lit(0)).alias(c) for c in columns],
     )
 
 

@@ -63,7 +63,7 @@ def accepts(kind: str, dtype: T.DataType, c: Column) -> Column:
         if isinstance(dtype, _INTEGRAL + (T.BooleanType,)):
             return F.lit(True)
         if isinstance(dtype, _FRACTIONAL):
-            return _finite(c) & (c == F.floor(c))
+            return _finite(c) & (c == F.rint(c))
         if isinstance(dtype, T.DecimalType):
             return c == F.floor(c)
         if text is not None:

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot product's lines even where the join's result is then grouped by the product.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
