@@ -27,10 +27,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Characters of text that are split at once, words that the tokenizer takes at once (its results are
-#: large objects), and words that a process remembers.
+#: large objects), and words that a process remembers (about 200 bytes each).
 SLICE = 500_000
 WORDS_AT_ONCE = 5_000
-REMEMBERED = 150_000
+REMEMBERED = 1_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -67,7 +67,7 @@ def encode_texts(definition: str, texts: list[str]) -> pa.ListArray:
     fresh = {}
     for start in range(0, len(missing), WORDS_AT_ONCE):
         some = missing[start:start + WORDS_AT_ONCE]
-        encoded = tokenizer.encode_batch(some, add_special_tokens=False)
+        encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         fresh |= {w: np.array(e.ids, np.int32).tobytes() for w, e in zip(some, encoded, strict=True)}
     entries = [known[w] if w in known else fresh[w] for w in distinct]
     if len(known) + len(fresh) <= REMEMBERED:

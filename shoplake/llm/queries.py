@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm import bpe, exact_dedup, html_text, jaccard, language_model, licences, mixing, quality, token_store
 from shoplake.llm import secret_scan as secrets
-from shoplake.llm.common import read_table
+from shoplake.llm.common import read_table, stored
 from shoplake.session import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -45,7 +45,10 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """For every document, digests of its token ids and of the text decoded from them."""
+    """For every document, digests of its token ids and of the text decoded from them.
+
+    The ids are stored in between, so that one Python process per task holds either the encoder or the decoder at work.
+    """
     path = tokenizer_file(BYTE_TOKENIZER)
     encoded = bpe.encode(docs, path).select(
         "doc_id",
@@ -53,7 +56,7 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         "ids",
     )
-    return bpe.decode(encoded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.decode(stored(encoded, "token-ids"), path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
