@@ -26,11 +26,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: Code points with the Unicode property White_Space.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Characters of text that are split at once, words that the tokenizer takes at once (its results are
+#: Characters of text that are split (or ids that are decoded) at once, words that the tokenizer takes at once (its results are
 #: large objects), and words that a process remembers (about 200 bytes each).
 SLICE = 500_000
-WORDS_AT_ONCE = 5_000
-REMEMBERED = 1_000_000
+WORDS_AT_ONCE = 1_000
+REMEMBERED = 500_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -44,16 +44,24 @@ def _encoder(definition: str):
     return tokenizer, {}
 
 
-def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about SLICE characters; a longer text stands alone."""
+def slices(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with SLICE characters or ids at most; a longer row stands alone."""
     start, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > SLICE:
+    for i, length in enumerate(lengths.tolist()):
+        if i > start and size + length > SLICE:
             yield start, i
             start, size = i, 0
-        size += len(text)
-    if texts:
-        yield start, len(texts)
+        size += length
+    if len(lengths):
+        yield start, len(lengths)
+
+
+def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
+    """The doc_ids and texts of a batch, a slice at a time."""
+    lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    for start, end in slices(lengths):
+        part = batch.slice(start, end - start)
+        yield part.column("doc_id"), [t or "" for t in part.column("text").to_pylist()]
 
 
 def encode_texts(definition: str, texts: list[str]) -> pa.ListArray:
@@ -91,10 +99,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for start, end in slices(texts):
-                ids = encode_texts(definition, texts[start:end])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(start, end - start), ids], ["doc_id", "ids"])
+            for keys, texts in text_slices(batch):
+                yield pa.RecordBatch.from_arrays([keys, encode_texts(definition, texts)], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -123,14 +129,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # the process may have encoded before and still remember its words
         pieces = id_pieces(definition)
         for batch in batches:
-            ids = batch.column("ids")
-            values = ids.flatten()
-            values = pc.if_else(pc.and_(pc.greater_equal(values, 0), pc.less(values, len(pieces))), values, None)
-            offsets = pc.subtract(ids.offsets, ids.offsets[0])
-            lists = pa.ListArray.from_arrays(offsets, pc.fill_null(pieces.take(values), b""))
-            text = [b.decode("utf-8", "replace") for b in pc.binary_join(lists, b"").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(text, pa.string())], [*batch.schema.names, "decoded"])
+            for start, end in slices(np.diff(batch.column("ids").offsets.to_numpy())):
+                part = batch.slice(start, end - start)
+                ids = part.column("ids")
+                values = ids.flatten()
+                values = pc.if_else(pc.and_(pc.greater_equal(values, 0), pc.less(values, len(pieces))), values, None)
+                offsets = pc.subtract(ids.offsets, ids.offsets[0])
+                lists = pa.ListArray.from_arrays(offsets, pc.fill_null(pieces.take(values), b""))
+                text = [b.decode("utf-8", "replace") for b in pc.binary_join(lists, b"").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(text, pa.string())], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import encode_texts, read_definition, slices
+from shoplake.llm.bpe import encode_texts, read_definition, text_slices
 
 RANK_BITS = 512
 MAGIC = b"DAC1"
@@ -97,13 +97,11 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for start, end in slices(texts):
-                ids = encode_texts(definition, texts[start:end])
+            for keys, texts in text_slices(batch):
+                ids = encode_texts(definition, texts)
                 ends = ids.offsets.to_numpy()[1:]
                 tokens = np.insert(ids.flatten().to_numpy(), ends, end_id)
                 starts = np.concatenate([[0], ends[:-1] + np.arange(1, len(ends))])
-                keys = batch.column("doc_id").slice(start, end - start)
                 payload = pack(tokens, keys.fill_null(0).to_numpy(zero_copy_only=False), keys.is_null().to_numpy(zero_copy_only=False), starts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([part], pa.int32()), pa.array([block], pa.int32()), pa.array([len(tokens)], pa.int64()), pa.array([payload], pa.binary())],
