@@ -35,7 +35,15 @@ from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, shop_contract
 from shoplake.session import configure, path_exists, remove_scratch, scratch_path
 from shoplake.sinks.catalog import append_table, ensure_database
-from shoplake.sinks.files import read_partitioned, replace_range, write_csv, write_partitioned
+from shoplake.sinks.files import (
+    PARTITION_COLUMNS,
+    month_filter,
+    months_in_window,
+    read_partitioned,
+    replace_range,
+    write_csv,
+    write_partitioned,
+)
 from shoplake.sources.downloads import (
     conform_to_schema,
     extract_range,
@@ -89,11 +97,11 @@ def ingest_snapshot(
 ) -> DataFrame:
     """Extract, validate and write shop tables: ``table_name, rows_read, rows_failing, rows_written``.
 
-    Unknown table or destination names are rejected before any work. Validation only warns, so
-    it needs no pass of its own: rows and contract failures are counted while each table is
-    written to its first destination, every (table, destination) write is submitted at once, and
-    the rows written are counted during each write. Failures are logged with a bounded sample
-    afterwards.
+    Unknown table or destination names are rejected before any work. Each source table is read once:
+    it is written as Parquet, and other destinations are written from that copy, so all outputs hold
+    the same rows even if the source changes meanwhile. Validation only warns, so it needs no pass of
+    its own: rows and contract failures are counted during the first write. Failures are logged with
+    a bounded sample afterwards.
     """
     configure(spark)
     chosen = _check_destinations(destinations)
@@ -105,35 +113,36 @@ def ingest_snapshot(
 
     validated = {name: Observation() for name in names}
 
-    def source(name: str, destination: str) -> DataFrame:
-        """The table to write; its first destination also counts rows and contract failures."""
-        df = tables[name]
-        if destination != chosen[0]:
-            return df
-        failing = failing_row_count(df, contracts[name]).alias("failing")
-        return df.observe(validated[name], F.count(F.lit(1)).alias("rows"), failing)
-
-    def writer(name: str, destination: str):
-        df = source(name, destination)
+    def write(name: str, destination: str, df: DataFrame) -> int:
         if destination == "local":
-            return lambda: _observed_write(df, lambda d: write_csv(d, f"{outputs.csv_root}/{name}.csv"))
-        if destination == "s3":
-            path = f"{outputs.parquet_root.rstrip('/')}/{name}.parquet"
-            return lambda: _observed_write(df, lambda d: d.write.mode("overwrite").parquet(path))
-        return lambda: _observed_write(
-            df, lambda d: append_table(spark, d, outputs.database, name, outputs.database_location)
-        )
-
-    done = run_all({(n, d): writer(n, d) for n in names for d in chosen})
+            return _observed_write(df, lambda d: write_csv(d, f"{outputs.csv_root}/{name}.csv"))
+        return _observed_write(df, lambda d: append_table(spark, d, outputs.database, name, outputs.database_location))
+
+    def ingest(name: str) -> list[int]:
+        """Write one table to every destination; returns the rows written to each."""
+        failing = failing_row_count(tables[name], contracts[name]).alias("failing")
+        source = tables[name].observe(validated[name], F.count(F.lit(1)).alias("rows"), failing)
+        others = [d for d in chosen if d != "s3"]
+        if len(chosen) == len(others) == 1:
+            return [write(name, others[0], source)]
+        keeps_copy = "s3" in chosen
+        copy = f"{outputs.parquet_root.rstrip('/')}/{name}.parquet" if keeps_copy else scratch_path(spark, "snapshot-copy")
+        written = [_observed_write(source, lambda d: d.write.mode("overwrite").parquet(copy))]
+        stored = spark.read.schema(tables[name].schema).parquet(copy)
+        written += run_all({d: (lambda d=d: write(name, d, stored)) for d in others}).values()
+        if not keeps_copy:
+            remove_scratch(spark, copy)
+        return written
+
+    done = run_all({n: (lambda n=n: ingest(n)) for n in names})
     measured = {n: (int(validated[n].get["rows"]), int(validated[n].get["failing"])) for n in names}
     gate = validation_gate(
         {n: (tables[n], contracts[n]) for n in names}, mode="warn", sample_size=sample_size, measured=measured
     )
     results = []
     for name in names:
-        written = [done[(name, d)] for d in chosen]
-        log.info("Ingested %s: %s rows read, written %s", name, gate.rows[name], written)
-        results.append((name, gate.rows[name], gate.counts[name], min(written)))
+        log.info("Ingested %s: %s rows read, written %s", name, gate.rows[name], done[name])
+        results.append((name, gate.rows[name], gate.counts[name], min(done[name])))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, rows_failing bigint, rows_written bigint"
     )
@@ -150,6 +159,7 @@ def ingest_range(
     destinations=("local", "s3", "md"),
     table_name: str = "file_downloads",
     sample_size: int = 10,
+    keep_rest_of_month: bool = False,
 ) -> DataFrame:
     """Load one project's downloads in ``[start, end)``; returns the batch, structs flattened.
 
@@ -159,7 +169,7 @@ def ingest_range(
     batch takes the declared schema and before a write. Absent columns are loaded as NULL. The three
     writes are independent and run concurrently.
     ``local`` replaces ``csv_root/{table}.csv``, ``s3`` replaces the batch's months under
-    ``partitioned_root``, and ``md`` replaces the window's rows in the store at
+    ``partitioned_root`` (with ``keep_rest_of_month`` only the window's rows in them), and ``md`` replaces the window's rows in the store at
     ``range_table_root``. Rerunning the same window leaves every output unchanged. Conforming
     renames columns by position, so the writes use the declared name of the time column. With ``md``
     the returned batch is read from that store and the staged copy is removed.
@@ -180,12 +190,20 @@ def ingest_range(
     declared = with_declared_columns(staged)
     batch = conform_to_schema(declared, DOWNLOAD_SCHEMA)
     time_column = DOWNLOAD_SCHEMA.names[declared.columns.index(time_column)]
+
+    def replace_window(path: str) -> None:
+        replace_range(spark, path, batch, start, end, time_column, batch_in_window=True)
+
+    def write_months() -> None:
+        if keep_rest_of_month:
+            replace_window(outputs.partitioned_root)
+        else:
+            write_partitioned(batch, outputs.partitioned_root, time_column)
+
     writes = {
         "local": lambda: write_csv(batch, f"{outputs.csv_root}/{table_name}.csv"),
-        "s3": lambda: write_partitioned(batch, outputs.partitioned_root, time_column),
-        "md": lambda: replace_range(
-            spark, outputs.range_table_root, batch, start, end, time_column, batch_in_window=True
-        ),
+        "s3": write_months,
+        "md": lambda: replace_window(outputs.range_table_root),
     }
     run_all({d: writes[d] for d in chosen})
     if "md" not in chosen:
@@ -206,6 +224,18 @@ def month_windows(start, end) -> list[tuple[dt.datetime, dt.datetime]]:
     return windows
 
 
+def fixed_windows(start, end, length: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Consecutive windows ``[a, b)`` of ``length`` from ``start``; the last one ends at ``end``."""
+    if length <= dt.timedelta(0):
+        raise ValueError(f"Window length {length} is not positive")
+    lo, hi = parse_instant(start), parse_instant(end)
+    windows = []
+    while lo < hi:
+        windows.append((lo, min(lo + length, hi)))
+        lo += length
+    return windows
+
+
 # One row per finished window of a project; bounds are ISO-8601 UTC text, so reading them needs
 # no time zone.
 LEDGER_SCHEMA = "project string, window_start string, window_end string, finished_at string"
@@ -231,9 +261,12 @@ def backfill_range(
     time_column: str = "timestamp",
     destinations=("s3", "md"),
     on_window_done=None,
+    window_length: "dt.timedelta | None" = None,
 ) -> DataFrame:
-    """Backfill ``[start, end)`` month by month, resuming after a stop; returns the stored table.
+    """Backfill ``[start, end)`` window by window, resuming after a stop; returns the stored table.
 
+    Windows are calendar months (UTC), or ``window_length`` long. The rows of all unfinished windows are
+    read from the source once, into a scratch copy with a partition per month that is removed at the end.
     Each window runs ``ingest_range``; when it has finished, a row naming the project and window is
     appended to the ledger at ``ledger_path``. A restart skips the project's windows in the ledger
     and redoes any other, whose load replaces its own rows. ``on_window_done(window)`` is called after each finished window.
@@ -241,17 +274,26 @@ def backfill_range(
     """
     configure(spark)
     done = finished_windows(spark, ledger_path, project)
-    for window in month_windows(start, end):
-        if window in done:
-            log.info("Window %s already loaded", window)
-            continue
-        ingest_range(spark, downloads, project, window[0], window[1], outputs, time_column, destinations)
+    windows = fixed_windows(start, end, window_length) if window_length else month_windows(start, end)
+    open_windows = [w for w in windows if w not in done]
+    log.info("%s of %s windows already loaded", len(windows) - len(open_windows), len(windows))
+    if not open_windows:
+        return read_range_table(spark, outputs.range_table_root)
+    span = extract_range(downloads, project, open_windows[0][0], open_windows[-1][1], time_column)
+    copy = scratch_path(spark, "backfill-span")
+    write_partitioned(span, copy, time_column)
+    months = read_partitioned(spark, copy, span.schema)
+    for window in open_windows:
+        rows = months.where(month_filter(months_in_window(*window))).drop(*PARTITION_COLUMNS)
+        ingest_range(spark, rows, project, window[0], window[1], outputs, time_column, destinations,
+                     keep_rest_of_month=window_length is not None)
         finished = dt.datetime.now(dt.timezone.utc)
         spark.createDataFrame(
             [(project, window[0].isoformat(), window[1].isoformat(), finished.isoformat())], LEDGER_SCHEMA
         ).write.mode("append").parquet(ledger_path)
         if on_window_done is not None:
             on_window_done(window)
+    remove_scratch(spark, copy)
     return read_range_table(spark, outputs.range_table_root)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators import analytics, quality, rollup
 from shoplake.plans.concurrent import run_all
 from shoplake.plans.ingest import Destinations, ingest_snapshot
-from shoplake.plans.warehouse import ALL_MODELS, REPORT_MODELS, STAR_MODELS, Target, build_warehouse
+from shoplake.plans.warehouse import ALL_MODELS, STAR_MODELS, Target, build_warehouse
 from shoplake.schemas import SHOP_TABLES
 from shoplake.session import configure
 from shoplake.sinks.catalog import materialize_table, materialize_table_counted
@@ -85,13 +85,13 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Refresh the dashboard for ``[start, end]``; returns ``output, row_count`` per stored output.
 
-    With ``build`` the models the dashboard reads (the eight reports and everything upstream of
+    With ``build`` the models the dashboard reads (the dimensions, the fact and everything upstream of
     them) are rebuilt from ``raw_root`` first; otherwise the stored models of ``target`` are used
     as they are.
     """
     configure(spark)
     if build:
-        build_warehouse(spark, raw_root, target, REPORT_MODELS, include_upstream=True)
+        build_warehouse(spark, raw_root, target, STAR_MODELS, include_upstream=True)
     outputs = dashboard_outputs(spark, target, start, end)
     counts = run_all({
         name: (lambda name=name, df=df: materialize_table_counted(df, f"{target.gold}.dashboard_{name}"))

@@ -177,7 +177,7 @@ def stream_revenue(spark: SparkSession, root: str) -> DataFrame:
         stg_products(read_parquet_source(spark, root, "products")),
         f"{base}/table", f"{base}/checkpoint",
     )
-    return spark.read.parquet(f"{base}/table").orderBy("date")
+    return streaming.streamed_revenue(spark, f"{base}/table").orderBy("date")
 
 
 # Check SQL (DuckDB dialect): what each run returns, stated over the raw tables.

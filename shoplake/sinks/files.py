@@ -47,6 +47,8 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Text with line breaks cannot be split by readers, so one task reads a whole file.
+CSV_FILE_ROWS = 1_000_000
 PARTITION_COLUMNS = ("year", "month")
 ROW_GROUP_ROWS = 1_000_000
 
@@ -82,7 +84,7 @@ def write_csv(df: DataFrame, path: str) -> None:
             for f in text.schema.fields
         ]
     )
-    escaped.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    escaped.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -159,7 +161,7 @@ def months_in_window(start: dt.datetime, end: dt.datetime, inclusive_end: bool =
     return months
 
 
-def _month_filter(months: list[tuple[int, int]]) -> Column:
+def month_filter(months: list[tuple[int, int]]) -> Column:
     """Whether a stored row's month is one of consecutive ``months``; prunes partitions."""
     if not months:
         return F.lit(False)
@@ -237,7 +239,7 @@ def replace_range(
         ).parquet(path)
     finish_replacements(spark, path, data_schema)
     store = read_partitioned(spark, path, data_schema)
-    kept = store.where(_month_filter(months)).where(~F.coalesce(window, F.lit(False)))
+    kept = store.where(month_filter(months)).where(~F.coalesce(window, F.lit(False)))
     staged_path = scratch_path(spark, "replace-range")
     months_seen = Observation()
     kept.unionByName(with_partitions(batch, time_column)).observe(

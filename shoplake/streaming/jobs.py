@@ -9,10 +9,9 @@ under a folder of the shared checkpoint location, so a stopped job restarts wher
 - ``stream_ingest_downloads`` validates each download row against the nested contract; passing
   rows are appended under year/month partitions, failing rows go to a quarantine table with their
   failing paths. There is no watermark: a late row lands in its own month however late it is.
-- ``stream_revenue_over_time`` joins arriving order lines with the static orders and products
-  (their narrow projections persisted once, partitioned by the join key) and keeps per-day
-  revenue totals in the state store; each micro-batch replaces the published table with the
-  current totals, so a re-run batch after a restart rewrites the same rows.
+- ``stream_revenue_over_time`` joins each micro-batch of order lines with the orders and products
+  and stores the batch's revenue per day under its number, so a batch redone after a restart
+  replaces its own sums. ``streamed_revenue`` adds the batches up.
 
 ``run_until_caught_up`` drives a query with the ``availableNow`` trigger: it processes everything
 present, then stops (for scheduled runs). ``run_continuously`` starts the same writer as a
@@ -21,7 +20,6 @@ long-running query with a fixed micro-batch interval.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,52 +126,40 @@ def stream_ingest_downloads(
     return run_until_caught_up(store, quarantine)
 
 
-def static_sides(stg_orders: DataFrame, stg_products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The narrow static join inputs: each order's calendar date, and the product ids.
+def daily_sums(lines: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """Revenue per order date of some order lines.
 
-    Both are persisted hash-partitioned by their join key, so a micro-batch shuffles only its own
-    lines and no batch re-reads the static tables; lost blocks are recomputed from the files.
-    Call ``unpersist`` on them when the stream stops.
+    Each line counts once per matching order row and product row, and lines whose order has no
+    creation time drop out. Lines are added up per day and product before they meet the products, so
+    a best seller is never gathered in one task.
     """
-    partitions = int(stg_orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    orders = (
-        stg_orders.select("order_id", F.to_date("created_at").alias("date"))
-        .where(F.col("order_id").isNotNull() & F.col("date").isNotNull())
-        .repartition(partitions, "order_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    products = (
-        stg_products.select("product_id")
-        .where(F.col("product_id").isNotNull())
-        .repartition(partitions, "product_id")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    return orders, products
+    orders = stg_orders.select("order_id", F.to_date("created_at").alias("date")).where("date is not null")
+    priced = stg_order_items(lines).select("order_id", "product_id", F.col("sale_price").cast("double").alias("revenue"))
+    by_product = priced.join(orders, "order_id").groupBy("date", "product_id").agg(F.sum("revenue").alias("revenue"))
+    sold = by_product.join(stg_products.select("product_id"), "product_id")
+    return sold.groupBy("date").agg(F.sum("revenue").alias("total_revenue"))
 
 
-def daily_revenue_stream(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Running revenue per order date of streamed order lines joined with static orders and products.
+def revenue_writer(
+    lines: DataFrame, stg_orders: DataFrame, stg_products: DataFrame, table_path: str, checkpoint: str
+) -> DataStreamWriter:
+    """Store each micro-batch's sums per day in a folder of its own under ``table_path``.
 
-    ``orders`` holds ``order_id, date`` and ``products`` holds ``product_id`` (see
-    ``static_sides``). Equal to the batch ``revenue_over_time``: each line counts once per matching
-    order row and product row, and lines whose order has no creation time drop out.
+    A batch that is redone replaces its folder. The sums, at most one row per day and task before the
+    last step, go to one file, so readers see all of a batch or nothing.
     """
-    staged = stg_order_items(lines).select("order_id", "product_id", "sale_price")
-    joined = staged.join(orders, "order_id").join(products, "product_id")
-    return joined.groupBy("date").agg(F.sum(F.col("sale_price").cast("double")).alias("total_revenue"))
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        sums = daily_sums(batch, stg_orders, stg_products)
+        sums.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
-def revenue_writer(totals: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
-    """Publish the complete per-day totals to ``table_path`` after every micro-batch."""
+    return lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
 
-    return (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
+def streamed_revenue(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current revenue per day: the sum over all stored batches."""
+    sums = spark.read.schema("date date, total_revenue double, batch bigint").parquet(table_path)
+    return sums.groupBy("date").agg(F.sum("total_revenue").alias("total_revenue"))
 
 
 def stream_revenue_over_time(
@@ -185,11 +171,9 @@ def stream_revenue_over_time(
     checkpoint: str,
     file_glob: str = "order_items*.parquet",
 ) -> StreamingQuery:
-    """Maintain per-day revenue of order lines arriving in ``folder``; resumes from ``checkpoint``."""
+    """Maintain per-day revenue of order lines arriving in ``folder``; resumes from ``checkpoint``.
+
+    ``streamed_revenue`` reads the current totals.
+    """
     lines = read_stream(spark, folder, file_glob, ORDER_ITEMS.spark_schema())
-    orders, products = static_sides(stg_orders, stg_products)
-    try:
-        return run_until_caught_up(revenue_writer(daily_revenue_stream(lines, orders, products), table_path, checkpoint))
-    finally:
-        orders.unpersist()
-        products.unpersist()
+    return run_until_caught_up(revenue_writer(lines, stg_orders, stg_products, table_path, checkpoint))

@@ -12,8 +12,9 @@ from shoplake.functions.flatten import flatten_structs
 from shoplake.operators import reports
 from shoplake.plans import ingest, refresh, warehouse
 from shoplake.plans.queries import busiest_project
-from shoplake.schemas import SHOP_TABLES
+from shoplake.schemas import DOWNLOAD_SCHEMA, SHOP_TABLES
 from shoplake.session import scratch_path, unique_name
+from shoplake.sinks import files
 from shoplake.sources.downloads import extract_range
 from shoplake.sources.tables import read_parquet_source
 
@@ -194,3 +195,27 @@ def test_range_ingest_with_a_differently_named_time_column(spark, sf001):
     got = multiset(ingest.ingest_range(spark, renamed, project, start, end, outputs, time_column="ts"))
     assert got == multiset(flatten_structs(extract_range(logs, project, start, end)))
     assert multiset(ingest.read_range_table(spark, f"{base}/t")) == got
+
+
+def test_weekly_and_monthly_backfills_store_the_same_rows(spark, sf001):
+    logs = read_parquet_source(spark, sf001, "file_downloads")
+    project = busiest_project(logs)
+    stores = []
+    for length in (None, dt.timedelta(days=7)):
+        base = scratch_path(spark, "test-windows")
+        out = ingest.Destinations(partitioned_root=f"{base}/months", range_table_root=f"{base}/table")
+        run = lambda **more: ingest.backfill_range(
+            spark, logs, project, "2024-01-10", "2024-02-12", out, f"{base}/ledger", window_length=length, **more
+        )
+
+        def stop(window):
+            raise InterruptedError
+
+        with pytest.raises(InterruptedError):
+            run(on_window_done=stop)
+        table = run()
+        months = files.read_partitioned(spark, out.partitioned_root, DOWNLOAD_SCHEMA)
+        stores.append(sorted(map(repr, table.collect())))
+        if length:
+            assert months.count() == table.count() > 0
+    assert stores[0] == stores[1]

@@ -67,7 +67,7 @@ def test_revenue_stream_equals_batch_across_a_restart(spark, sf001):
     jobs.stream_revenue_over_time(spark, folder, orders, products, out, ckpt)
     deliver(folder, "order_items", parts[3:])
     jobs.stream_revenue_over_time(spark, folder, orders, products, out, ckpt)
-    got = {r.date: r.total_revenue for r in spark.read.parquet(out).collect()}
+    got = {r.date: r.total_revenue for r in jobs.streamed_revenue(spark, out).collect()}
     want = {r.date: r.total_revenue for r in revenue_over_time(spark, sf001).collect()}
     assert got.keys() == want.keys()
     for d, v in want.items():
