@@ -13,8 +13,11 @@ How links are found without comparing all pairs:
 3. The best-connected node of each list is searched against the list's other nodes by T-occurrence search
    (DivideSkip): the query's inverted lists over a block of candidates are split into short ones,
    merged with a heap, and long ones, probed by binary search. Blocks are bounded.
-4. Links join nodes into components. Nodes outside the component of their list's first node are
-   searched against the list's other components, so no link between components is missed.
+4. Links join nodes into components. Lists with the same best-connected node are then taken together. Where
+   their nodes lie in several components, each node outside that of the best-connected one is a query
+   against all others. This happens inside the tasks, on blocks of bounded size, and a task returns only
+   links that join two components. So many similar texts that just miss the limit never become a
+   table of pairs, and a long text is sent once, not with each of its parts.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ from shoplake.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 SIMILARITY = 90
-#: Candidates that one T-occurrence search takes at once.
+#: Candidates of one query that a task takes at once.
 BLOCK = 256
+#: Shingles (8 bytes each) in a block of lists that are searched whole; a task takes two blocks at once.
+BLOCK_SHINGLES = 1_000_000
 #: Weight of the long lists' cost in DivideSkip's choice of their number.
 PROBE_COST = 0.0085
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
@@ -114,34 +119,54 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def occurrence_search(query: np.ndarray, candidates: list[np.ndarray]) -> list[int]:
-    """Indexes of the candidate sets that link with the query set, by DivideSkip.
+class InvertedLists:
+    """For each shingle, which of the candidate sets contain it."""
+
+    def __init__(self, candidates: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(c) for c in candidates])
+        shingles, owner = np.concatenate(candidates), np.repeat(np.arange(len(candidates)), self.sizes)
+        order = np.argsort(shingles, kind="stable")
+        self.owners, shingles = owner[order], shingles[order]
+        edges = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1], [True]]))
+        self.shingles, self.starts, self.ends = shingles[edges[:-1]], edges[:-1], edges[1:]
+        # List number and owner in one sorted column, so that many probes are one binary search.
+        self.postings = np.repeat(np.arange(len(self.shingles)), np.diff(edges)) * len(candidates) + self.owners
+
+    def search(self, query: np.ndarray, itself: bool = False) -> list[int]:
+        """Indexes of the candidate sets that link with the query set, by DivideSkip.
+
+        If the query is one of the candidates (``itself``), lists that hold nothing else are left out. Where
+        the others are too few for a link, the search ends there; the query's own index may be missing.
+        """
+        needed = -(-SIMILARITY * (len(query) + self.sizes) // (100 + SIMILARITY))
+        near = needed[100 * self.sizes >= SIMILARITY * len(query)]  # smaller sets cannot link
+        if not len(near):
+            return []
+        least = int(near.min())
+        place = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
+        place = place[self.shingles[place] == query]
+        length = self.ends[place] - self.starts[place]
+        if itself:
+            place, length = place[length > 1], length[length > 1]
+        if len(place) < least:
+            return []
+        long_lists = min(least - 1, int(least / (PROBE_COST * math.log2(max(2, length.max())) + 1)))
+        order = np.argsort(length, kind="stable")
+        short, probed = place[order[:len(place) - long_lists]], place[order[len(place) - long_lists:]]
+        counts = np.zeros(len(self.sizes), np.int64)
+        for one in heapq.merge(*(self.owners[self.starts[i]:self.ends[i]].tolist() for i in short)):
+            counts[one] += 1
+        kept = np.flatnonzero(counts >= least - long_lists)
+        if len(kept) and len(probed):
+            wanted = (np.sort(probed)[:, None] * len(self.sizes) + kept[None, :]).ravel()
+            found = np.minimum(np.searchsorted(self.postings, wanted), len(self.postings) - 1)
+            counts[kept] += (self.postings[found] == wanted).reshape(len(probed), len(kept)).sum(0)
+        return [int(i) for i in kept if counts[i] >= needed[i]]
 
-    Each shingle of the query has an inverted list of the candidates that contain it.
-    """
-    sizes = np.array([len(c) for c in candidates])
-    needed = -(-SIMILARITY * (len(query) + sizes) // (100 + SIMILARITY))
-    least, width = int(needed.min()), len(candidates)
-    shingles, owner = np.concatenate(candidates), np.repeat(np.arange(width), sizes)
-    place = np.minimum(np.searchsorted(query, shingles), len(query) - 1)
-    hit = query[place] == shingles
-    postings = np.sort(place[hit] * width + owner[hit])
-    length = np.bincount(postings // width, minlength=len(query))
-    starts = np.concatenate([[0], np.cumsum(length)])
-    long_lists = min(least - 1, int(least / (PROBE_COST * math.log2(max(2, length.max())) + 1)))
-    order = np.argsort(length, kind="stable")
-    short, probed = order[:len(query) - long_lists], order[len(query) - long_lists:]
-    counts = np.zeros(width, np.int64)
-    owners = (postings % width).tolist()
-    for one in heapq.merge(*(owners[starts[i]:starts[i + 1]] for i in short if length[i])):
-        counts[one] += 1
-    kept = np.flatnonzero(counts >= least - long_lists)
-    if len(kept) and len(probed):
-        wanted = (np.sort(probed)[:, None] * width + kept[None, :]).ravel()
-        found = np.minimum(np.searchsorted(postings, wanted), len(postings) - 1)
-        present = (postings[found] == wanted) if len(postings) else np.zeros(len(wanted), bool)
-        counts[kept] += present.reshape(len(probed), len(kept)).sum(0)
-    return [int(i) for i in kept if counts[i] >= needed[i]]
+
+def occurrence_search(query: np.ndarray, candidates: list[np.ndarray]) -> list[int]:
+    """Indexes of the candidate sets that link with the query set."""
+    return InvertedLists(candidates).search(query)
 
 
 def _search(key: tuple, rows: pa.Table) -> pa.Table:
@@ -153,28 +178,72 @@ def _search(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({"u": pa.array([query] * len(linked), pa.int64()), "v": pa.array([nodes[others[i]] for i in linked], pa.int64())})
 
 
-def _links(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (query, node) that link, as edges (u, v)."""
-    pairs = stored(pairs.where("query != node").distinct(), "candidate-pairs")
-    nodes = pairs.select("node").unionByName(pairs.select(F.col("query").alias("node"))).distinct()
-    # One text for each node is enough to rebuild its set.
+def _search_list(key: tuple, rows: pa.Table) -> pa.Table:
+    """Links between components of some lists (or of two blocks of them), one for each two that they join."""
+    nodes, roots = rows.column("node").to_pylist(), rows.column("root").to_pylist()
+    lists = InvertedLists([np.frombuffer(b, np.uint64) for b in rows.column("shingles").to_pylist()])
+    above = {root: root for root in roots}
+
+    def top(root: int) -> int:
+        while above[root] != root:
+            above[root] = root = above[above[root]]
+        return root
+
+    links = []
+    for own, outside in enumerate(rows.column("outside").to_pylist()):
+        if not outside:
+            continue
+        for other in lists.search(np.frombuffer(rows.column("shingles")[own].as_py(), np.uint64), itself=True):
+            a, b = top(roots[own]), top(roots[other])
+            if a != b:
+                above[a] = b
+                links.append((nodes[own], nodes[other]))
+    return pa.table({name: pa.array([link[i] for link in links], pa.int64()) for i, name in enumerate("uv")})
+
+
+def _shingle_sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, shingles): the set of each node, rebuilt from one of its texts."""
     texts = stored(
-        described.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash")), "node-texts"
+        described.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash")), "node-texts"
     )
     chosen = docs.select("text", F.xxhash64(whole_text()).alias("text_hash")).join(
         sized_broadcast(texts.select("text_hash")), "text_hash", "left_semi"
     )
-    sets = hashed_words(chosen).mapInArrow(_with_sets, "node bigint, shingles binary")
-    sets = stored(sets.groupBy("node").agg(F.min("shingles").alias("shingles")), "shingle-sets")
+    sets = hashed_words(chosen.dropDuplicates(["text_hash"])).mapInArrow(_with_sets, "node bigint, shingles binary")
+    return stored(sets, "shingle-sets")
+
+
+def _star_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (u, v) of each best-connected node with the other nodes of its lists."""
+    pairs = members.where("first != node").select(F.col("first").alias("query"), "node")
     blocks = pairs.groupBy("query").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = pairs.join(blocks, "query").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    placed = pairs.join(blocks, "query").select("query", "node", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     queries = blocks.select("query", F.col("query").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    rows = members.select("query", "node", "block").unionByName(queries).join(sets, "node")
+    rows = placed.unionByName(queries).join(sets, "node")
     return rows.groupBy("query", "block").applyInArrow(_search, "u bigint, v bigint")
 
 
+def _remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links (u, v) that join components which share a list."""
+    rooted = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-lists")
+    open_lists = (
+        rooted.groupBy("first")
+        .agg(
+            F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+            F.max(F.when(F.col("node") == F.col("first"), F.col("root"))).alias("home"),
+        )
+        .where("low != high")
+    )
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    placed = rooted.join(open_lists, "first").select(
+        "first", "node", "root", (F.col("root") != F.col("home")).alias("outside"), own.alias("own"), other.alias("other")
+    )
+    rows = placed.select("first", "node", "root", "outside", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
+    return rows.join(sets, "node").groupBy("first", "a", "b").applyInArrow(_search_list, "u bigint, v bigint")
+
+
 def _inverted_lists(listed: DataFrame) -> DataFrame:
-    """(part, node, first): the lists of two or more nodes, each with its best-connected node as ``first``.
+    """(first, node, n_shingles): the nodes of all lists of two or more whose best-connected node is ``first``, itself included.
 
     The original of many altered copies keeps all its parts, so it meets more nodes in its lists than any
     copy does. It links with copies that do not link with each other.
@@ -183,7 +252,7 @@ def _inverted_lists(listed: DataFrame) -> DataFrame:
     shared = stored(listed.join(lists.where("low != high").select("part", "rows"), "part").distinct(), "shared-parts")
     ranked = shared.join(shared.groupBy("node").agg(F.sum("rows").alias("met")), "node")
     first = ranked.groupBy("part").agg(F.max(F.struct("met", "node")).alias("best")).select("part", F.col("best.node").alias("first"))
-    return shared.select("part", "node").join(first, "part")
+    return shared.join(first, "part").select("first", "node", "n_shingles").distinct()
 
 
 def link_groups(docs: DataFrame) -> DataFrame:
@@ -197,20 +266,11 @@ def link_groups(docs: DataFrame) -> DataFrame:
         words.mapInArrow(_described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, n_shingles bigint, node bigint, parts array<bigint>"),
         "shingle-parts",
     )
-    members = stored(_inverted_lists(described.select(F.explode("parts").alias("part"), "node")), "inverted-lists")
-    edges = stored(_links(docs, described, members.select(F.col("first").alias("query"), "node")), "links")
+    members = stored(_inverted_lists(described.select(F.explode("parts").alias("part"), "node", "n_shingles")), "inverted-lists")
+    sets = _shingle_sets(docs, described, members.select("node"))
+    edges = stored(_star_links(members, sets), "links")
     roots = connected_components(edges)
-
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = rooted.groupBy("part").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a != b")
-    open_lists = stored(rooted.join(split.select("part"), "part"), "open-lists")
-    home = open_lists.where("node = first").select("part", F.col("root").alias("home"))
-    outside = open_lists.join(home, "part").where("root != home").select(
-        "part", F.col("node").alias("query"), F.col("root").alias("own"), "first"
-    )
-    rest = outside.join(open_lists.select("part", "node", "root"), "part").where("own != root and node != first")
-    untested = rest.select(F.greatest("query", "node").alias("query"), F.least("query", "node").alias("node"))
-    more = stored(_links(docs, described, untested), "links")
+    more = stored(_remaining_links(members, sets, roots), "links")
     if not more.isEmpty():
         roots = connected_components(edges.unionByName(more))
 
