@@ -63,9 +63,12 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def size_classes(most: int) -> list[int]:
-    """Starts of size classes, such that linked sets lie in the same or in neighbouring classes."""
+    """Starts of size classes, such that linked sets lie in the same or in neighbouring classes.
+
+    Two classes start beyond the size ``most``: the next one, and the one that ends it.
+    """
     starts = [1]
-    while starts[-1] <= most:
+    while len(starts) < 3 or starts[-2] <= most:
         starts.append(-(-starts[-1] * 100 // SIMILARITY) + 1)
     return starts
 
@@ -97,7 +100,7 @@ def part_keys(shingles: np.ndarray, starts: list[int]) -> np.ndarray:
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [shingle_set(w) for w in hash_arrays(batch.column("words"))]
-        starts = size_classes(2 * max(map(len, sets), default=1))
+        starts = size_classes(max(map(len, sets), default=1))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),

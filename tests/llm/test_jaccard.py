@@ -49,6 +49,12 @@ def test_groups_equal_all_pairs(spark, odd_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows)
 
 
+def test_table_of_very_short_texts(spark):
+    rows = list(enumerate(["one", "two words", "Two  words", "now three words", "", "one"]))
+    got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows)
+
+
 def test_occurrence_search_equals_set_comparison():
     pick = np.random.default_rng(3)
     for size in (1, 5, 40, 300):
