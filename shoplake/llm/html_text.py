@@ -2,9 +2,9 @@
 
 Every node of the page's tree gets the number of characters per tag, adjusted for characters in links.
 The node whose children have the largest sum of densities holds the article. The lowest density on its
-path to the body is the threshold: the article grows to a parent as long as what the parent adds is as
-dense. Parts that are no article text by their element or by words in their class, id or role (menus,
-adverts, notices, comments, ...) are left out before.
+path to the body is the threshold: parts beside the path belong to the article if they are as dense and
+not mostly links; a heading goes with what follows it. Parts that are no article text by their element or
+by words in their class, id or role (menus, adverts, notices, comments, ...) are left out before.
 
 White space inside a block becomes one space; blocks are joined by one space in page order. A missing or
 empty page, or one without text, gives an empty text. Broken markup never fails: open elements end with
@@ -35,6 +35,9 @@ OUTSIDE = re.compile(
     r"disqus|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|replies|"
     r"search|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[^a-z])"
 )
+#: Elements that hold one paragraph, and not an article.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = INLINE | HEADINGS | frozenset("p li dt dd pre figcaption".split())
 #: Elements that a new element of the same set closes.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table body article section div main blockquote".split())
@@ -111,9 +114,8 @@ def densities(page: _Page) -> tuple[list[int], list[int], list[float]]:
     return chars, linked, density
 
 
-def article_node(page: _Page) -> int:
+def article_node(page: _Page, density: list[float]) -> int:
     """The node that holds the article."""
-    chars, linked, density = densities(page)
     sums = [0.0] * len(density)
     for node in range(1, len(density)):
         if not page.outside[node]:
@@ -121,16 +123,39 @@ def article_node(page: _Page) -> int:
     best = max(range(len(sums)), key=lambda n: (sums[n], -n))
     if not sums[best]:
         return 0
-    path = [best]
+    while best and page.tags[best] in PARAGRAPHS:
+        best = page.parents[best]
+    return best
+
+
+def article_parts(page: _Page) -> tuple[set[int], set[int]]:
+    """The nodes that belong to the article with all they hold, and those of which only the loose text does.
+
+    Loose text is a node's own text with its inline elements.
+    """
+    chars, linked, density = densities(page)
+    path = [article_node(page, density)]
     while path[-1]:
         path.append(page.parents[path[-1]])
     least = min(density[n] for n in path)
-    for node, parent in zip(path, path[1:], strict=False):
-        added, in_links = chars[parent] - chars[node], linked[parent] - linked[node]
-        if parent and added and (2 * in_links > added or density[parent] < least):
-            break
-        best = parent if parent or 2 * in_links <= added else best
-    return best
+    whole, loose, on_path = {path[0]}, set(), set(path)
+    blocks = {n: [] for n in path[1:]}
+    for node in range(1, len(page.tags)):
+        if page.parents[node] in blocks and page.tags[node] not in INLINE and not page.outside[node]:
+            blocks[page.parents[node]].append(node)
+    for parent, children in blocks.items():
+        if 2 * (linked[parent] - sum(linked[n] for n in children)) <= chars[parent] - sum(chars[n] for n in children):
+            loose.add(parent)
+        follows = False
+        for node in reversed(children):
+            if node not in on_path and chars[node]:
+                dense = density[node] >= least and 2 * linked[node] <= chars[node]
+                follows = follows if page.tags[node] in HEADINGS else dense
+                if follows:
+                    whole.add(node)
+            elif node in on_path:
+                follows = True
+    return whole, loose
 
 
 def main_text(html: str | None) -> str:
@@ -138,11 +163,12 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
-    article = article_node(page)
+    whole, loose = article_parts(page)
     inside = [False] * len(page.tags)
     for node, parent in enumerate(page.parents):
-        inside[node] = node == article or parent >= 0 and inside[parent]
-    return " ".join("".join(text for node, text in page.pieces if inside[node]).split())
+        within = parent >= 0 and (inside[parent] or parent in loose and page.tags[node] in INLINE)
+        inside[node] = not page.outside[node] and (node in whole or within)
+    return " ".join("".join(text for node, text in page.pieces if inside[node] or node in loose or text == " ").split())
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,13 @@ def test_article_without_the_rest():
     assert main_text(PAGE) == f"A Quiet Harbour {BODY} Salt & tar — boldly said. one two"
 
 
+def test_unlabelled_parts_less_dense_than_the_page_are_left_out():
+    page = f"""<body><div><p>We use cookies.</p><p>Read <i>more</i>.</p></div><h1>Harbour</h1>
+    <div><div><p>{BODY}</p><p>{BODY}</p><p>{BODY}</p></div><section><p>{BODY}</p><p>{BODY}</p></section></div>
+    <div><h2>Elsewhere</h2><p>Tide tables</p><p>Lost dogs</p></div></body>"""
+    assert main_text(page) == " ".join(["Harbour", *[BODY] * 5])
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>open <b>tags", "</div></p>", "<" * 1000, "<div>" * 3000 + "deep", f"<p>{'word ' * 40_000}</p>"]
     rows = [(i, None, h) for i, h in enumerate(pages)]
