@@ -4,7 +4,8 @@ Every node of the page's tree gets the number of characters per tag, adjusted fo
 The node whose children have the largest sum of densities holds the article. The lowest density on its
 path to the body is the threshold: parts beside the path belong to the article if they are as dense and
 not mostly links; a heading goes with what follows it. Parts that are no article text by their element or
-by words in their class, id or role (menus, adverts, notices, comments, ...) are left out before.
+by words in their class, id or role (menus, adverts, notices, comments, ...) are left out before, unless
+they hold most of the page's text, as a layout wrapper named "has-sidebar" does.
 
 White space inside a block becomes one space; blocks are joined by one space in page order. A missing or
 empty page, or one without text, gives an empty text. Broken markup never fails: open elements end with
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SKIPPED = frozenset(
-    "head title script style noscript template iframe object svg canvas audio video nav menu header footer aside form "
+    "head title script style noscript template iframe object svg canvas audio video nav menu header footer aside "
     "button select textarea dialog".split()
 )
 INLINE = frozenset(
@@ -49,7 +50,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.outside = ["body"], [-1], [False]
+        self.tags, self.parents, self.outside, self.marked = ["body"], [-1], [False], [False]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
 
@@ -68,7 +69,8 @@ class _Page(HTMLParser):
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         self.tags.append(tag)
         self.parents.append(parent)
-        self.outside.append(self.outside[parent] or tag in SKIPPED or hidden or bool(marks and OUTSIDE.search(marks)))
+        self.outside.append(self.outside[parent] or tag in SKIPPED or hidden)
+        self.marked.append(tag == "form" or bool(marks and OUTSIDE.search(marks)))
         if tag not in INLINE:
             self.pieces.append((parent, " "))
         if tag not in VOID:
@@ -90,12 +92,33 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], data))
 
 
+def leave_out_marked(page: _Page) -> None:
+    """Put marked nodes outside, except those whose elements hold most of the page's text.
+
+    Text in links does not count, nor does a marked node's own text, as wrappers have none. The second pass no longer counts what the first one left out, so an
+    article's wrapper stays even where long comments outweigh the article.
+    """
+    own, in_link = [0] * len(page.tags), [False] * len(page.tags)
+    for node, parent in enumerate(page.parents):
+        in_link[node] = page.tags[node] == "a" or parent >= 0 and in_link[parent]
+    for node, text in page.pieces:
+        if not in_link[node]:
+            own[node] += len("".join(text.split()))
+    for _ in range(2):
+        held = [0 if out else n for n, out in zip(own, page.outside, strict=True)]
+        for node in range(len(held) - 1, 0, -1):
+            held[page.parents[node]] += held[node]
+        for node in range(1, len(held)):
+            page.outside[node] = page.outside[node] or page.outside[page.parents[node]] or page.marked[node] and 2 * (held[node] - own[node]) <= held[0]
+
+
 def densities(page: _Page) -> tuple[list[int], list[int], list[float]]:
     """Characters, link characters and composite text density of every node."""
     count = len(page.tags)
     chars, linked, tags, links = [0] * count, [0] * count, [0] * count, [0] * count
     for node, text in page.pieces:
-        chars[node] += len("".join(text.split()))
+        if not page.outside[node]:
+            chars[node] += len("".join(text.split()))
     for node in range(count - 1, -1, -1):
         if page.tags[node] == "a":
             linked[node], links[node] = chars[node], links[node] + 1
@@ -163,6 +186,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    leave_out_marked(page)
     whole, loose = article_parts(page)
     inside = [False] * len(page.tags)
     for node, parent in enumerate(page.parents):

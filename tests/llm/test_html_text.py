@@ -24,6 +24,14 @@ def test_unlabelled_parts_less_dense_than_the_page_are_left_out():
     assert main_text(page) == " ".join(["Harbour", *[BODY] * 5])
 
 
+def test_marked_wrapper_of_the_article_stays():
+    article = f"<div><h1>Harbour</h1><p>{BODY}</p><p>{BODY}</p></div>"
+    comments = "<section class=comments>" + f"<div class=comment><p>Reader: {BODY}</p></div>" * 5 + "</section>"
+    for start, end in (("<div class='site has-sidebar'>", "</div>"), ("<main class=with-comments>", "</main>"), ("<form>", "</form>")):
+        page = f"<body>{start}<div class=sidebar><p>Tide tables</p></div>{article}{comments}{end}<footer>About us</footer></body>"
+        assert main_text(page) == f"Harbour {BODY} {BODY}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>open <b>tags", "</div></p>", "<" * 1000, "<div>" * 3000 + "deep", f"<p>{'word ' * 40_000}</p>"]
     rows = [(i, None, h) for i, h in enumerate(pages)]
