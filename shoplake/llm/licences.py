@@ -6,6 +6,8 @@ and on a bounded sample of the corpus's own paragraphs as the unknown class. The
 family needs is calibrated on further such paragraphs, so that almost none of them is accepted. A
 prediction counts only if the paragraph also shares most of its n-grams with a notice of the family.
 
+Copies of a text are scored each for itself, so their number does not change the verdict.
+
 Scoring is column expressions and one broadcast join with the model's non-zero weights, which number
 FEATURES at most. A missing or empty text has no paragraphs and no licence.
 """
@@ -51,9 +53,11 @@ def _grams(words: Column) -> Column:
 
 
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """text_hash, place (from 0) and paragraph of every line with a character in it."""
-    text = docs.select(whole_text().alias("whole")).select(F.xxhash64("whole").alias("text_hash"), F.split("whole", "\n").alias("lines"))
-    return text.select("text_hash", F.posexplode_outer("lines").alias("place", "paragraph"))
+    """row_no (one for each row), text_hash, place (from 0) and paragraph of every line with a character in it."""
+    text = docs.select(whole_text().alias("whole")).select(
+        F.monotonically_increasing_id().alias("row_no"), F.xxhash64("whole").alias("text_hash"), F.split("whole", "\n").alias("lines")
+    )
+    return text.select("row_no", "text_hash", F.posexplode_outer("lines").alias("place", "paragraph"))
 
 
 def _examples(docs: DataFrame) -> DataFrame:
@@ -65,7 +69,9 @@ def _examples(docs: DataFrame) -> DataFrame:
             parts = [words[i:i + EXCERPT] for i in range(0, max(1, len(words) - EXCERPT // 2), STRIDE)] if len(words) > EXCERPT else []
             rows += [(float(index), notice)] * 5 + [(float(index), " ".join(p)) for p in parts]
     known = docs.sparkSession.createDataFrame(rows, "label double, paragraph string")
-    first = docs.select("text").where("length(text) > 0").orderBy(F.xxhash64("text")).limit(UNKNOWN_PARAGRAPHS // 4)
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where("length(text) > 0")
+    lowest = stored(texts.select("text_hash").distinct().orderBy("text_hash").limit(UNKNOWN_PARAGRAPHS // 4), "ordinary-texts")
+    first = texts.join(F.broadcast(lowest), "text_hash", "left_semi").dropDuplicates(["text_hash"])
     ordinary = stored(_paragraphs(first), "ordinary-paragraphs")
     names = F.lit("(?i)licen[cs]|copyright|rights reserved|public domain")
     ordinary = ordinary.where(~F.regexp_like("paragraph", names)).orderBy(F.xxhash64("text_hash", "place")).limit(UNKNOWN_PARAGRAPHS)
@@ -99,11 +105,11 @@ def _classified(paragraphs: DataFrame, model: tuple[DataFrame, list[float], floa
     A paragraph without any of the model's features has the intercepts' class, unknown.
     """
     weights, bias, least = model
-    grams = paragraphs.select("text_hash", "place", word_grams(F.coalesce("paragraph", F.lit(""))).alias("grams"))
-    hashed = grams.select("text_hash", "place", F.explode_outer(F.transform("grams", lambda g: F.xxhash64(g))).alias("gram_hash"))
+    grams = paragraphs.select("row_no", "text_hash", "place", word_grams(F.coalesce("paragraph", F.lit(""))).alias("grams"))
+    hashed = grams.select("row_no", "text_hash", "place", F.explode_outer(F.transform("grams", lambda g: F.xxhash64(g))).alias("gram_hash"))
     met = hashed.join(F.broadcast(weights), "gram_hash")
     sums = [F.sum(F.get("weights", F.lit(i))).alias(f"s{i}") for i in range(len(FAMILIES))]
-    scores = met.groupBy("text_hash", "place").agg(*sums)
+    scores = met.groupBy("row_no", "text_hash", "place").agg(*sums)
     scores = scores.select("text_hash", "place", F.array(*[F.col(f"s{i}") + F.lit(b) for i, b in enumerate(bias)]).alias("scores"))
     odds = scores.withColumn("odds", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))))
     best = odds.select(
@@ -114,7 +120,7 @@ def _classified(paragraphs: DataFrame, model: tuple[DataFrame, list[float], floa
     names = F.array(*[F.lit(f) for f in FAMILIES])
     return best.where((F.col("index") > 0) & (F.col("probability") > least)).select(
         "text_hash", "place", F.get(names, F.col("index")).alias("family"), "probability"
-    )
+    ).dropDuplicates(["text_hash", "place"])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:

@@ -20,6 +20,16 @@ def test_notices_are_found(spark):
     assert {i: found for i, found in got.items() if found} == want and len(got) == len(rows)
 
 
+def test_copies_do_not_change_the_verdict(spark):
+    rows = [(i, prose(i, 120)) for i in range(100)]
+    rows += [(1000, f"{prose(500, 60)}\n{NOTICES['MIT'][0]}")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    copies = spark.createDataFrame(rows[:3] * 40 + rows[-1:] * 40, docs.schema)
+    found = [{(r.doc_id, n.place, n.family, round(n.probability, 9)) for r in licences.find_licences(d).collect() for n in r.notices or []}
+             for d in (docs, docs.unionByName(copies))]
+    assert found[0] == found[1] and len(found[0]) == 1
+
+
 def test_odd_and_empty_tables(odd_docs, odd_rows, no_docs):
     got = licences.find_licences(odd_docs).collect()
     assert len(got) == len(odd_rows) and not any(r.licences for r in got)
