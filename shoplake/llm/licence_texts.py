@@ -63,3 +63,35 @@ NOTICES = {
         "the publisher. All rights reserved.",
     ),
 }
+
+#: Identifiers of the SPDX licence list by family.
+SPDX = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache-2.0",),
+    "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "GPL": ("GPL-2.0", "GPL-3.0"),
+    "LGPL": ("LGPL-2.0", "LGPL-2.1", "LGPL-3.0"),
+    "AGPL": ("AGPL-3.0",),
+    "MPL-2.0": ("MPL-2.0",),
+    "CC-BY": ("CC-BY-3.0", "CC-BY-4.0"),
+    "CC-BY-SA": ("CC-BY-SA-3.0", "CC-BY-SA-4.0"),
+    "CC-BY-NC": ("CC-BY-NC-3.0", "CC-BY-NC-4.0"),
+    "public-domain": ("CC0-1.0", "Unlicense"),
+    "proprietary": (),
+}
+_NAMES = {
+    "MIT": ("MIT License",),
+    "Apache-2.0": ("Apache License", "Apache License, Version 2.0"),
+    "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License"),
+    "GPL": ("GNU General Public License",),
+    "LGPL": ("GNU Lesser General Public License",),
+    "AGPL": ("GNU Affero General Public License",),
+    "MPL-2.0": ("Mozilla Public License",),
+    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-SA": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
+    "CC-BY-NC": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+    "public-domain": ("CC0 1.0 Universal", "The Unlicense"),
+    "proprietary": ("All rights reserved",),
+}
+#: Titles and SPDX tags that name a licence in a line of their own.
+TITLES = {family: (*names, *(f"SPDX-License-Identifier: {i}" for i in SPDX[family])) for family, names in _NAMES.items()}

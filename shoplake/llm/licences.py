@@ -4,7 +4,8 @@ A logistic regression over sparse word n-grams (one and two words) classifies ev
 one of the families of ``licence_texts`` or as unknown. It is trained on the notices, on parts of them,
 and on a bounded sample of the corpus's own paragraphs as the unknown class. The probability that a
 family needs is calibrated on further such paragraphs, so that almost none of them is accepted. A
-prediction counts only if the paragraph also shares most of its n-grams with a notice of the family.
+prediction counts only if the paragraph also shares most of its n-grams with a notice of the family, or
+holds all those of a licence's title or SPDX tag; for the latter, any family more likely than unknown will do.
 
 Copies of a text are scored each for itself, so their number does not change the verdict.
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import lower_ascii, sized_broadcast, stored, whole_text
-from shoplake.llm.licence_texts import NOTICES
+from shoplake.llm.licence_texts import NOTICES, TITLES
 
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
@@ -68,6 +69,7 @@ def _examples(docs: DataFrame) -> DataFrame:
             words = notice.split()
             parts = [words[i:i + EXCERPT] for i in range(0, max(1, len(words) - EXCERPT // 2), STRIDE)] if len(words) > EXCERPT else []
             rows += [(float(index), notice)] * 5 + [(float(index), " ".join(p)) for p in parts]
+        rows += [(float(index), title) for title in TITLES[family]] * 20
     known = docs.sparkSession.createDataFrame(rows, "label double, paragraph string")
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where("length(text) > 0")
     lowest = stored(texts.select("text_hash").distinct().orderBy("text_hash").limit(UNKNOWN_PARAGRAPHS // 4), "ordinary-texts")
@@ -100,7 +102,7 @@ def train(docs: DataFrame) -> tuple[DataFrame, list[float], float]:
 
 
 def _classified(paragraphs: DataFrame, model: tuple[DataFrame, list[float], float]) -> DataFrame:
-    """Paragraphs (text_hash, place) predicted as a licence, with family and probability.
+    """Paragraphs (text_hash, place) predicted as a licence, with family, probability and whether it is sure.
 
     A paragraph without any of the model's features has the intercepts' class, unknown.
     """
@@ -118,23 +120,24 @@ def _classified(paragraphs: DataFrame, model: tuple[DataFrame, list[float], floa
         (1 - F.get("odds", F.lit(0)) / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)).alias("probability"),
     )
     names = F.array(*[F.lit(f) for f in FAMILIES])
-    return best.where((F.col("index") > 0) & (F.col("probability") > least)).select(
-        "text_hash", "place", F.get(names, F.col("index")).alias("family"), "probability"
+    return best.where("index > 0").select(
+        "text_hash", "place", F.get(names, F.col("index")).alias("family"), "probability", (F.col("probability") > least).alias("sure")
     ).dropDuplicates(["text_hash", "place"])
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """One row per input row: doc_id, licences (sorted families), notices (place, family, probability, match)."""
     predicted = stored(_classified(_paragraphs(docs), train(docs)), "licence-paragraphs")
-    notices = docs.sparkSession.createDataFrame([(f, n) for f, texts in NOTICES.items() for n in texts], "family string, notice string")
-    notices = notices.select("family", word_grams(F.col("notice")).alias("notice"))
+    known = [(f, n, kind is TITLES) for kind in (NOTICES, TITLES) for f, texts in kind.items() for n in texts]
+    notices = docs.sparkSession.createDataFrame(known, "family string, notice string, title boolean")
+    notices = notices.select("family", word_grams(F.col("notice")).alias("notice"), "title")
     hashes = stored(predicted.select("text_hash").distinct(), "licensed-texts")
     texts = docs.withColumn("text_hash", F.xxhash64(whole_text())).select("text", "text_hash")
     texts = texts.join(sized_broadcast(hashes), "text_hash", "left_semi")
     paragraphs = _paragraphs(texts).dropDuplicates(["text_hash", "place"]).join(predicted, ["text_hash", "place"])
     compared = paragraphs.withColumn("grams", word_grams(F.col("paragraph"))).join(F.broadcast(notices), "family")
     shared = F.size(F.array_intersect("grams", "notice"))
-    match = F.when(shared >= LEAST_COMMON, shared / F.least(F.size("grams"), F.size("notice"))).otherwise(0.0)
+    match = F.when(F.col("title"), (shared == F.size("notice")).cast("double")).when(F.col("sure") & (shared >= LEAST_COMMON), shared / F.least(F.size("grams"), F.size("notice"))).otherwise(0.0)
     confirmed = (
         compared.groupBy("text_hash", "place", "family", "probability").agg(F.max(match).alias("match")).where(F.col("match") >= COMMON)
         .groupBy("text_hash")

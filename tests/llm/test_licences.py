@@ -5,7 +5,7 @@ from __future__ import annotations
 from corpus_rows import prose
 
 from shoplake.llm import licences
-from shoplake.llm.licence_texts import NOTICES
+from shoplake.llm.licence_texts import NOTICES, TITLES
 
 
 def test_notices_are_found(spark):
@@ -20,6 +20,15 @@ def test_notices_are_found(spark):
     assert {i: found for i, found in got.items() if found} == want and len(got) == len(rows)
 
 
+def test_titles_and_tags_are_found(spark):
+    rows = [(i, prose(i, 120)) for i in range(100)]
+    want = {1000 + n: (family, title) for n, (family, title) in enumerate((f, t) for f, titles in TITLES.items() for t in titles)}
+    rows += [(i, f"# {title}\n{prose(i, 40)}") for i, (_, title) in want.items()]
+    rows += [(2000, "// SPDX-License-Identifier: GPL-2.0-or-later"), (2001, "the licence of a driver from mit")]
+    got = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i: found for i, found in got.items() if found} == {i: [family] for i, (family, _) in want.items()} | {2000: ["GPL"]}
+
+
 def test_copies_do_not_change_the_verdict(spark):
     rows = [(i, prose(i, 120)) for i in range(100)]
     rows += [(1000, f"{prose(500, 60)}\n{NOTICES['MIT'][0]}")]
