@@ -1,15 +1,16 @@
 """Similarity join on word shingles: groups of documents linked by a high Jaccard similarity.
 
-A document's set holds its distinct three-word shingles (A to Z in lower case). With fewer words the
-whole sequence is one shingle; a text without words has an empty set and links with nothing. Two
-documents link when 100 * intersection >= SIMILARITY * union. The result is exact up to collisions of
-64-bit hashes; no list, group or partner is capped.
+A document's set holds its distinct shingles of ``size`` words (A to Z in lower case). With fewer words
+the whole sequence is one shingle; a text without words has an empty set and links with nothing. Two
+documents link when 100 * intersection >= percent * union. For 80 percent and more the result is exact up
+to chances like those of colliding 64-bit hashes; no list, group or partner is capped.
 
 How links are found without comparing all pairs:
 
 1. Documents with equal sets become one node.
 2. Each set is cut into parts by hash. The number of parts exceeds the most shingles in which two
-   linked sets can differ, so linked sets have a part in common. The parts key short inverted lists.
+   linked sets can differ, so linked sets have a part in common. The parts key short inverted lists. Empty parts would key long ones,
+   so a set with several of them is cut again in another way instead.
 3. The best-connected node of each list is searched against the list's other nodes by T-occurrence search
    (DivideSkip): the query's inverted lists over a block of candidates are split into short ones,
    merged with a heap, and long ones, probed by binary search. Blocks are bounded.
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,11 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import hash_arrays, hashed_words, mixed, sized_broadcast, stored, whole_text
 from shoplake.llm.components import connected_components
 
-SHINGLE_WORDS = 3
-SIMILARITY = 90
+#: Words of a shingle, and the least similarity of linked documents in percent, unless others are given.
+SHINGLE_WORDS, SIMILARITY = 3, 90
+#: Shingles that are dealt to parts before empty parts in common cannot hide a link any more: a set of n
+#: shingles is cut in PLACED / n ways at most.
+PLACED = 320
 #: Candidates of one query that a task takes at once.
 BLOCK = 256
 #: Shingles (8 bytes each) in a block of lists that are searched whole; a task takes two blocks at once.
@@ -45,15 +49,16 @@ PROBE_COST = 0.0085
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
-def shingle_set(words: np.ndarray) -> np.ndarray:
-    """The sorted distinct shingle hashes of a document's word hashes."""
-    size = min(SHINGLE_WORDS, len(words))
+def shingle_set(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """The sorted distinct hashes of a document's shingles of ``size`` words, from its word hashes."""
+    size = min(size, len(words))
     if not size:
         return np.empty(0, np.uint64)
     count = len(words) - size + 1
     total = np.full(count, size, np.uint64)
+    factors = mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     for place in range(size):
-        total += mixed(words[place:place + count] + np.uint64(place)) * np.uint64(FACTORS[place])
+        total += mixed(words[place:place + count] + np.uint64(place)) * factors[place]
     return np.unique(mixed(total))
 
 
@@ -62,70 +67,82 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def size_classes(most: int) -> list[int]:
+def size_classes(most: int, percent: int = SIMILARITY) -> list[int]:
     """Starts of size classes, such that linked sets lie in the same or in neighbouring classes.
 
     Two classes start beyond the size ``most``: the next one, and the one that ends it.
     """
     starts = [1]
     while len(starts) < 3 or starts[-2] <= most:
-        starts.append(-(-starts[-1] * 100 // SIMILARITY) + 1)
+        starts.append(-(-starts[-1] * 100 // percent) + 1)
     return starts
 
 
-def part_keys(shingles: np.ndarray, starts: list[int]) -> np.ndarray:
+def part_keys(shingles: np.ndarray, starts: list[int], percent: int = SIMILARITY) -> np.ndarray:
     """Keys of the set's parts, for its own size class and the next one.
 
-    There are two parts more than linked sets can differ in, so two parts are equal. A key for an
-    empty part is needed only where a set has two of them.
+    There are two parts more than linked sets can differ in, so two parts are equal. If one of them is not
+    empty, its key is common. Both can be empty only where each set has two empty parts; such sets are
+    cut again by another hash, until the chance that this happens every time is negligible.
     """
     own = int(np.searchsorted(starts, len(shingles), side="right")) - 1
-    scrambled, keys = mixed(shingles ^ np.uint64(FACTORS[1])), []
-    high, low = (scrambled >> np.uint64(32)).astype(float), (scrambled & np.uint64(0xFFFFFFFF)).astype(float)
+    keys = []
     for level in (own, own + 1):
         largest = starts[level + 1] - 1
-        differ = 2 * largest * (100 - SIMILARITY) // (100 + SIMILARITY)
+        differ = 2 * largest * (100 - percent) // (100 + percent)
         if not differ:
             continue
         parts = differ + 2
-        where = (shingles % np.uint64(parts)).astype(np.int64)
-        filled = np.bincount(where, minlength=parts) > 0
-        total = np.bincount(where, high, parts).astype(np.uint64) * np.uint64(FACTORS[0])
-        total += np.bincount(where, low, parts).astype(np.uint64)
-        key = mixed(total + np.arange(parts, dtype=np.uint64) * np.uint64(FACTORS[2]) + np.uint64(level))
-        keys.append(key if parts - filled.sum() > 1 else key[filled])
+        for cut in range(-(-PLACED // starts[max(0, level - 1)])):
+            scrambled = mixed(shingles ^ np.uint64(FACTORS[1] + cut))
+            high, low = (scrambled >> np.uint64(32)).astype(float), (scrambled & np.uint64(0xFFFFFFFF)).astype(float)
+            where = (scrambled % np.uint64(parts)).astype(np.int64)
+            filled = np.bincount(where, minlength=parts) > 0
+            total = np.bincount(where, high, parts).astype(np.uint64) * np.uint64(FACTORS[0])
+            total += np.bincount(where, low, parts).astype(np.uint64)
+            key = mixed(total + np.arange(parts, dtype=np.uint64) * np.uint64(FACTORS[2]) + np.uint64(level))
+            keys.append(key[filled])
+            if parts - filled.sum() < 2:
+                break
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(w) for w in hash_arrays(batch.column("words"))]
-        starts = size_classes(max(map(len, sets), default=1))
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                batch.column("text_hash"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_key(s) for s in sets], pa.int64()),
-                pa.array([part_keys(s, starts) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-            ],
-            ["doc_id", "text_hash", "n_shingles", "node", "parts"],
-        )
+def _described(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(w, size) for w in hash_arrays(batch.column("words"))]
+            starts = size_classes(max(map(len, sets), default=1), percent)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    batch.column("text_hash"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([set_key(s) for s in sets], pa.int64()),
+                    pa.array([part_keys(s, starts, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                ],
+                ["doc_id", "text_hash", "n_shingles", "node", "parts"],
+            )
 
+    return run
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(w) for w in hash_arrays(batch.column("words"))]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["node", "shingles"],
-        )
+
+def _with_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(w, size) for w in hash_arrays(batch.column("words"))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                ["node", "shingles"],
+            )
+
+    return run
 
 
 class InvertedLists:
     """For each shingle, which of the candidate sets contain it."""
 
-    def __init__(self, candidates: list[np.ndarray]) -> None:
+    def __init__(self, candidates: list[np.ndarray], percent: int = SIMILARITY) -> None:
+        self.percent = percent
         self.sizes = np.array([len(c) for c in candidates])
         shingles, owner = np.concatenate(candidates), np.repeat(np.arange(len(candidates)), self.sizes)
         order = np.argsort(shingles, kind="stable")
@@ -141,8 +158,8 @@ class InvertedLists:
         If the query is one of the candidates (``itself``), lists that hold nothing else are left out. Where
         the others are too few for a link, the search ends there; the query's own index may be missing.
         """
-        needed = -(-SIMILARITY * (len(query) + self.sizes) // (100 + SIMILARITY))
-        near = needed[100 * self.sizes >= SIMILARITY * len(query)]  # smaller sets cannot link
+        needed = -(-self.percent * (len(query) + self.sizes) // (100 + self.percent))
+        near = needed[100 * self.sizes >= self.percent * len(query)]  # smaller sets cannot link
         if not len(near):
             return []
         least = int(near.min())
@@ -167,24 +184,24 @@ class InvertedLists:
         return [int(i) for i in kept if counts[i] >= needed[i]]
 
 
-def occurrence_search(query: np.ndarray, candidates: list[np.ndarray]) -> list[int]:
+def occurrence_search(query: np.ndarray, candidates: list[np.ndarray], percent: int = SIMILARITY) -> list[int]:
     """Indexes of the candidate sets that link with the query set."""
-    return InvertedLists(candidates).search(query)
+    return InvertedLists(candidates, percent).search(query)
 
 
-def _search(key: tuple, rows: pa.Table) -> pa.Table:
+def _search(key: tuple, rows: pa.Table, percent: int) -> pa.Table:
     query, nodes = key[0].as_py(), rows.column("node").to_pylist()
     sets = [np.frombuffer(b, np.uint64) for b in rows.column("shingles").to_pylist()]
     own = nodes.index(query)
     others = [i for i in range(len(nodes)) if i != own]
-    linked = occurrence_search(sets[own], [sets[i] for i in others]) if others else []
+    linked = occurrence_search(sets[own], [sets[i] for i in others], percent) if others else []
     return pa.table({"u": pa.array([query] * len(linked), pa.int64()), "v": pa.array([nodes[others[i]] for i in linked], pa.int64())})
 
 
-def _search_list(key: tuple, rows: pa.Table) -> pa.Table:
+def _search_list(key: tuple, rows: pa.Table, percent: int) -> pa.Table:
     """Links between components of some lists (or of two blocks of them), one for each two that they join."""
     nodes, roots = rows.column("node").to_pylist(), rows.column("root").to_pylist()
-    lists = InvertedLists([np.frombuffer(b, np.uint64) for b in rows.column("shingles").to_pylist()])
+    lists = InvertedLists([np.frombuffer(b, np.uint64) for b in rows.column("shingles").to_pylist()], percent)
     above = {root: root for root in roots}
 
     def top(root: int) -> int:
@@ -204,7 +221,7 @@ def _search_list(key: tuple, rows: pa.Table) -> pa.Table:
     return pa.table({name: pa.array([link[i] for link in links], pa.int64()) for i, name in enumerate("uv")})
 
 
-def _shingle_sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> DataFrame:
+def _shingle_sets(docs: DataFrame, described: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """(node, shingles): the set of each node, rebuilt from one of its texts."""
     texts = stored(
         described.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash")), "node-texts"
@@ -212,21 +229,21 @@ def _shingle_sets(docs: DataFrame, described: DataFrame, nodes: DataFrame) -> Da
     chosen = docs.select("text", F.xxhash64(whole_text()).alias("text_hash")).join(
         sized_broadcast(texts.select("text_hash")), "text_hash", "left_semi"
     )
-    sets = hashed_words(chosen.dropDuplicates(["text_hash"])).mapInArrow(_with_sets, "node bigint, shingles binary")
+    sets = hashed_words(chosen.dropDuplicates(["text_hash"])).mapInArrow(_with_sets(size), "node bigint, shingles binary")
     return stored(sets, "shingle-sets")
 
 
-def _star_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) of each best-connected node with the other nodes of its lists."""
     pairs = members.where("first != node").select(F.col("first").alias("query"), "node")
     blocks = pairs.groupBy("query").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = pairs.join(blocks, "query").select("query", "node", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     queries = blocks.select("query", F.col("query").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     rows = placed.unionByName(queries).join(sets, "node")
-    return rows.groupBy("query", "block").applyInArrow(_search, "u bigint, v bigint")
+    return rows.groupBy("query", "block").applyInArrow(lambda key, rows: _search(key, rows, percent), "u bigint, v bigint")
 
 
-def _remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) that join components which share a list."""
     rooted = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-lists")
     open_lists = (
@@ -242,7 +259,7 @@ def _remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame) -> D
         "first", "node", "root", (F.col("root") != F.col("home")).alias("outside"), own.alias("own"), other.alias("other")
     )
     rows = placed.select("first", "node", "root", "outside", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    return rows.join(sets, "node").groupBy("first", "a", "b").applyInArrow(_search_list, "u bigint, v bigint")
+    return rows.join(sets, "node").groupBy("first", "a", "b").applyInArrow(lambda key, rows: _search_list(key, rows, percent), "u bigint, v bigint")
 
 
 def _inverted_lists(listed: DataFrame) -> DataFrame:
@@ -258,7 +275,7 @@ def _inverted_lists(listed: DataFrame) -> DataFrame:
     return shared.join(first, "part").select("first", "node", "n_shingles").distinct()
 
 
-def link_groups(docs: DataFrame) -> DataFrame:
+def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
     """One row per input row: doc_id, text_hash, n_shingles, group (equal for linked documents).
 
     A missing text counts as empty. Rows that repeat a doc_id are rows of their own. A document without
@@ -266,14 +283,14 @@ def link_groups(docs: DataFrame) -> DataFrame:
     """
     words = hashed_words(docs, "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
     described = stored(
-        words.mapInArrow(_described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, n_shingles bigint, node bigint, parts array<bigint>"),
+        words.mapInArrow(_described(size, percent), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, n_shingles bigint, node bigint, parts array<bigint>"),
         "shingle-parts",
     )
     members = stored(_inverted_lists(described.select(F.explode("parts").alias("part"), "node", "n_shingles")), "inverted-lists")
-    sets = _shingle_sets(docs, described, members.select("node"))
-    edges = stored(_star_links(members, sets), "links")
+    sets = _shingle_sets(docs, described, members.select("node"), size)
+    edges = stored(_star_links(members, sets, percent), "links")
     roots = connected_components(edges)
-    more = stored(_remaining_links(members, sets, roots), "links")
+    more = stored(_remaining_links(members, sets, roots, percent), "links")
     if not more.isEmpty():
         roots = connected_components(edges.unionByName(more))
 
@@ -281,22 +298,22 @@ def link_groups(docs: DataFrame) -> DataFrame:
     return described.drop("parts").join(roots, "node", "left").select("doc_id", "text_hash", "n_shingles", group.alias("group"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id (the smallest doc_id of its group)."""
-    grouped = stored(link_groups(docs), "groups")
+    grouped = stored(link_groups(docs, size, percent), "groups")
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
+def keep_one(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without those that link with a kept row; all columns stay.
 
     Of each group the row with the smallest doc_id stays (a missing id comes last, then the smallest
     text hash decides). Rows without words all stay.
     """
-    grouped = stored(link_groups(docs), "groups")
+    grouped = stored(link_groups(docs, size, percent), "groups")
     row = F.struct(F.col("doc_id").isNull().alias("m"), F.col("doc_id").alias("d"), F.col("text_hash").alias("t"))
     winners = grouped.where("group is not null").groupBy("group").agg(F.min(row).alias("winner"))
     marked = grouped.join(winners, "group").withColumn("row", row)

@@ -35,7 +35,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the smallest id of the group that shares nearly all its word shingles."""
-    return jaccard.near_duplicates(read_table(spark, root, "documents"))
+    return jaccard.near_duplicates(read_table(spark, root, "documents"), size=3, percent=90)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,10 @@ def test_stages_act_on_what_the_stage_before_kept(spark, tmp_path):
     assert 122 not in ids[0] and len(ids[0]) >= 114
     assert not {0, 120} <= set(ids[1]) and not {1, 121} <= set(ids[2])
     assert set(ids[3]) <= set(ids[2]) and len(ids[3]) > len(set(ids[3])) and sorted(ids[4]) == sorted(ids[3])
+
+
+def test_copy_with_a_longer_addition_goes(spark):
+    text = prose(1, 150)
+    rows = [(1, text), (2, f"{text} {prose(2, 24)}"), (3, f"{text} {prose(3, 60)}")]  # 0.86 and 0.71 of the shingles in common
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]

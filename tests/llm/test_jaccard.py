@@ -49,6 +49,20 @@ def test_groups_equal_all_pairs(spark, odd_rows):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(rows)
 
 
+def test_linked_sets_share_a_key_at_any_size():
+    pick = np.random.default_rng(5)
+    for percent in (80, 90):
+        for size in (4, 5, 8, 9, 12, 19, 30, 60, 150, 400):
+            for _ in range(200):
+                whole = np.unique(pick.integers(0, 1 << 60, size).astype(np.uint64))
+                differ = len(whole) * (100 - percent) // 100
+                edge = int(pick.integers(0, differ + 1))
+                one, other = whole[edge:], whole[:len(whole) - (differ - edge)]
+                starts = jaccard.size_classes(len(whole), percent)
+                keys = [set(jaccard.part_keys(s, starts, percent).tolist()) for s in (one, other)]
+                assert keys[0] & keys[1] or len(one) == len(other) == len(whole)
+
+
 def test_table_of_very_short_texts(spark):
     rows = list(enumerate(["one", "two words", "Two  words", "now three words", "", "one"]))
     got = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)).collect()
