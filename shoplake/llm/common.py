@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +78,18 @@ def hash_arrays(column) -> list:
     return [flat[a - ends[0]:b - ends[0]] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
+def finite_vector(vector: Column) -> Column:
+    """Whether a vector is there and all its components are finite numbers."""
+    return F.coalesce(F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))), F.lit(False))
+
+
+def vector_rows(column, width: int) -> np.ndarray:
+    """The vectors of an Arrow list column as numpy rows of ``width`` components, filled up with zeros."""
+    lengths, rows = np.diff(column.offsets.to_numpy()), np.zeros((len(column), width))
+    rows[np.arange(width) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    return rows
+
+
 def mixed(x):
     """Scramble unsigned 64-bit numpy values (a bijection), so that their sums and parts are random."""
     x = (x ^ (x >> 30)) * 0xBF58476D1CE4E5B9

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, exact_dedup, html_text, jaccard, language_model, licences, mixing, quality, token_store
+from shoplake.llm import (
+    bpe, embedding_dedup, exact_dedup, html_text, jaccard, language_model, licences, merkle, mixing, quality, token_store, vector_codes,
+)
 from shoplake.llm import secret_scan as secrets
 from shoplake.llm.common import read_table, stored
 from shoplake.session import scratch_path
@@ -98,3 +100,27 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """For every page, the text of its article."""
     return html_text.extract_texts(read_table(spark, root, "pages"))
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """For every vector, its close neighbours of the same label and whether it stands for its group."""
+    return embedding_dedup.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digest every document into one root, then check documents of which half have lost their line breaks."""
+    docs = read_table(spark, root, "documents")
+    row = lambda text: merkle.row_digest(*[F.col(name) for name in ("doc_id", "source", "lang", "n_chars")], text)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    found = F.when(altered, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    proofs = merkle.prove(docs.select("doc_id", "source", row(F.col("text")).alias("leaf"), row(found).alias("claimed")))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """For every usable vector, one byte of code for each quarter and what the codes lose."""
+    codes, codebooks = vector_codes.compress(read_table(spark, root, "embeddings"))
+    text = F.concat_ws("", F.transform("codes", lambda code: F.lower(F.lpad(F.hex(code), 2, "0"))))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", text.alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
