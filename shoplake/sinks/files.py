@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,7 @@ CSV_OPTIONS = {
 #: Text with line breaks cannot be split by readers, so one task reads a whole file.
 CSV_FILE_ROWS = 1_000_000
 PARTITION_COLUMNS = ("year", "month")
+MONTHS = T.StructType([T.StructField(c, T.IntegerType(), True) for c in PARTITION_COLUMNS])
 ROW_GROUP_ROWS = 1_000_000
 
 
@@ -127,26 +128,30 @@ def with_partitions(df: DataFrame, time_column: str = "timestamp") -> DataFrame:
     return df.withColumns({"year": F.year(t), "month": F.month(t)})
 
 
-def _partitioned_writer(df: DataFrame):
+def partitioned_writer(df: DataFrame, partitions: T.StructType = MONTHS) -> DataFrameWriter:
+    """A writer that replaces exactly the partitions present in ``df``."""
     return (
-        df.hint("rebalance", *PARTITION_COLUMNS)
+        df.hint("rebalance", *partitions.names)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .option("parquet.block.row.count.limit", str(ROW_GROUP_ROWS))
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*partitions.names)
     )
 
 
 def write_partitioned(df: DataFrame, path: str, time_column: str = "timestamp") -> None:
     """Write ``df`` under ``path/year=Y/month=M``, replacing exactly the months present in it."""
-    _partitioned_writer(with_partitions(df, time_column)).parquet(path)
+    partitioned_writer(with_partitions(df, time_column)).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a month-partitioned store; ``schema`` lists the data columns, ``year`` and ``month`` follow."""
-    full = T.StructType(list(schema.fields) + [T.StructField(c, T.IntegerType(), True) for c in PARTITION_COLUMNS])
-    return spark.read.schema(full).parquet(path)
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, partitions: T.StructType = MONTHS) -> DataFrame:
+    """Read a partitioned store; ``schema`` lists the data columns, the partition columns follow.
+
+    Finer partitions, such as those of a stream's batches, do not show.
+    """
+    data = T.StructType([f for f in schema.fields if f.name not in partitions.names] + partitions.fields)
+    return spark.read.schema(data).parquet(path).select(*[f"`{name}`" for name in data.names])
 
 
 def months_in_window(start: dt.datetime, end: dt.datetime, inclusive_end: bool = False) -> list[tuple[int, int]]:
@@ -180,17 +185,19 @@ def _record_replacement(spark: SparkSession, path: str, staged: str, emptied: st
     row.withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{path}/{REPLACEMENTS}")
 
 
-def _take_over(spark: SparkSession, path: str, staged: str, emptied: str, data_schema) -> None:
-    """Overwrite the store's months from a staged copy; ``emptied`` lists months left without rows."""
-    rows = read_partitioned(spark, staged, data_schema)
-    _partitioned_writer(rows).parquet(path)
+def _take_over(
+    spark: SparkSession, path: str, staged: str, emptied: str, data_schema, partitions: T.StructType = MONTHS
+) -> None:
+    """Overwrite the store's partitions from a staged copy; ``emptied`` lists those left without rows."""
+    rows = read_partitioned(spark, staged, data_schema, partitions)
+    partitioned_writer(rows, partitions).parquet(path)
     for month in filter(None, emptied.split(",")):
         if path_exists(spark, f"{path}/{month}"):
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{month}")
     _record_replacement(spark, path, staged, emptied, True)
 
 
-def finish_replacements(spark: SparkSession, path: str, data_schema) -> None:
+def finish_replacements(spark: SparkSession, path: str, data_schema, partitions: T.StructType = MONTHS) -> None:
     """Complete a replacement that stopped after staging, so that no kept row is lost."""
     if not path_exists(spark, f"{path}/{REPLACEMENTS}"):
         return
@@ -198,7 +205,19 @@ def finish_replacements(spark: SparkSession, path: str, data_schema) -> None:
     states = records.groupBy("staged", "emptied").agg(F.bool_or("finished").alias("finished"), F.min("at").alias("at"))
     for r in states.where("not finished").orderBy("at").collect():
         log.info("Finishing an interrupted replacement in %s", path)
-        _take_over(spark, path, r.staged, r.emptied, data_schema)
+        _take_over(spark, path, r.staged, r.emptied, data_schema, partitions)
+
+
+def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, partitions: T.StructType) -> None:
+    """Replace the partitions present in ``rows``, which may be computed from the store at ``path`` itself.
+
+    The rows are staged first, so a replacement that stops halfway is completed by ``finish_replacements``.
+    """
+    staged = scratch_path(spark, "replace-partitions")
+    rows.write.parquet(staged)
+    _record_replacement(spark, path, staged, "", False)
+    _take_over(spark, path, staged, "", rows.schema, partitions)
+    remove_scratch(spark, staged)
 
 
 def replace_range(

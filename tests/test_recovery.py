@@ -28,16 +28,16 @@ def test_an_interrupted_replacement_is_finished_before_the_next(spark, tmp_path,
     path = f"{tmp_path}/store"
     first = times(spark, "2024-03-01", "2024-03-10", "2024-03-20")
     files.replace_range(spark, path, first, "2024-03-01", "2024-04-01")
-    writer = files._partitioned_writer
+    writer = files.partitioned_writer
 
-    def stop(df):
+    def stop(*_):
         shutil.rmtree(f"{path}/year=2024/month=3")
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(files, "_partitioned_writer", stop)
+    monkeypatch.setattr(files, "partitioned_writer", stop)
     with pytest.raises(RuntimeError, match="stopped"):
         files.replace_range(spark, path, times(spark, "2024-03-11"), "2024-03-10", "2024-03-12")
-    monkeypatch.setattr(files, "_partitioned_writer", writer)
+    monkeypatch.setattr(files, "partitioned_writer", writer)
     for _ in range(2):
         files.replace_range(spark, path, times(spark, "2024-03-11"), "2024-03-10", "2024-03-12")
         assert stored_days(spark, path, first.schema) == [1, 11, 20]
