@@ -15,7 +15,7 @@ What each kind accepts (NULL always passes unless the field is declared non-null
 - ``datetime``: timestamps and dates; finite numbers (epoch seconds); ISO-8601 text such as
   ``2024-01-07``, ``2024-01-07 23:00:00`` or ``2024-01-07T23:00:00.5+02:00``; numeric text.
 - ``bool``: booleans; the numbers 0 and 1; the words ``0 1 true false t f yes no y n on off``
-  in any case.
+  in any case, without blanks around them.
 
 A required column that is absent fails every row. Inside a non-NULL struct every declared field
 must be present; a struct type lacking a field fails every row where that struct is non-NULL, and
@@ -40,6 +40,15 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
 _TIMES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
+#: Column types whose every value is acceptable, so that nothing needs to be checked.
+SETTLED = {
+    "int": (*_INTEGRAL, T.BooleanType),
+    "float": (*_INTEGRAL, *_FRACTIONAL, T.DecimalType, T.BooleanType),
+    "str": (T.StringType,),
+    "datetime": (*_TIMES, *_INTEGRAL, T.DecimalType),
+    "bool": (T.BooleanType,),
+}
+
 # Text accepted for each kind (matched case-insensitively against the trimmed value).
 INT_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 FLOAT_TEXT = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)$"
@@ -58,43 +67,32 @@ def _finite(c: Column) -> Column:
 
 def accepts(kind: str, dtype: T.DataType, c: Column) -> Column:
     """True where the non-NULL value ``c`` (of Spark type ``dtype``) is acceptable as ``kind``."""
+    if kind not in SETTLED:
+        raise ValueError(f"Unknown field kind: {kind!r}")
+    if isinstance(dtype, SETTLED[kind]):
+        return F.lit(True)
     text = F.lower(F.trim(c)) if isinstance(dtype, T.StringType) else None
     if kind == "int":
-        if isinstance(dtype, _INTEGRAL + (T.BooleanType,)):
-            return F.lit(True)
         if isinstance(dtype, _FRACTIONAL):
             return _finite(c) & (c == F.rint(c))
         if isinstance(dtype, T.DecimalType):
             return c == F.floor(c)
         if text is not None:
             return text.rlike(INT_TEXT)
-        return F.lit(False)
-    if kind == "float":
-        if isinstance(dtype, _INTEGRAL + _FRACTIONAL + (T.DecimalType, T.BooleanType)):
-            return F.lit(True)
-        if text is not None:
-            return text.rlike(FLOAT_TEXT)
-        return F.lit(False)
-    if kind == "str":
-        return F.lit(isinstance(dtype, T.StringType))
+    if kind == "float" and text is not None:
+        return text.rlike(FLOAT_TEXT)
     if kind == "datetime":
-        if isinstance(dtype, _TIMES + _INTEGRAL + (T.DecimalType,)):
-            return F.lit(True)
         if isinstance(dtype, _FRACTIONAL):
             return _finite(c)
         if text is not None:
             iso = F.trim(c).rlike(ISO_DATETIME_TEXT) & F.try_to_timestamp(F.trim(c)).isNotNull()
             return iso | text.rlike(NUMBER_TEXT)
-        return F.lit(False)
     if kind == "bool":
-        if isinstance(dtype, T.BooleanType):
-            return F.lit(True)
         if isinstance(dtype, _INTEGRAL + _FRACTIONAL + (T.DecimalType,)):
             return c.isin(0, 1)
         if text is not None:
-            return text.isin(*BOOL_WORDS)
-        return F.lit(False)
-    raise ValueError(f"Unknown field kind: {kind!r}")
+            return F.lower(c).isin(*BOOL_WORDS)
+    return F.lit(False)
 
 
 def _failure(path: str, bad: Column, message: Column) -> Column:
@@ -124,6 +122,8 @@ def _field_failures(ref: Column, path: str, dtype: "T.DataType | None", spec: Fi
             sub_ref = ref.getField(sub.name) if sub.name in present else None
             out.extend(_field_failures(sub_ref, f"{path}.{sub.name}", present.get(sub.name), sub, inner_guard))
         return out
+    if isinstance(dtype, SETTLED[kind]):
+        return out
     return out + [_failure(path, ref.isNotNull() & ~accepts(kind, dtype, ref), _message(kind, ref))]
 
 
@@ -139,6 +139,15 @@ def failures(df: DataFrame, contract: Contract) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def split_by_contract(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
+    """The rows without failures, and the failing rows with ``failing_paths`` and ``errors``, both as delivered."""
+    checked = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), failures(df, contract).alias("found"))
+    failing = checked.where(F.size("found") > 0).select(
+        "row.*", F.col("found.field").alias("failing_paths"), F.col("found.error").alias("errors")
+    )
+    return df.where(F.size(failures(df, contract)) == 0), failing
+
+
 def _row_key(df: DataFrame, key_column: "str | None") -> Column:
     if key_column is None:
         key_column = df.columns[0] if df.columns else None

@@ -16,6 +16,9 @@ year/month partitions, and a range-replaced table.
 window in a ledger so that a restart skips finished windows and redoes the unfinished one; window
 loads replace their rows, so nothing is lost or doubled.
 
+``merge_download_logs`` adds another log, whose columns may have drifted, to the main one and sets aside the
+rows that break the contract.
+
 Validation, counts and writes are Spark jobs over the whole tables; only counts, a bounded
 sample of failures and the ledger's few rows reach the Spark driver.
 """
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions.flatten import flatten_structs
-from shoplake.operators.validation import failing_row_count, validation_gate
+from shoplake.operators.validation import failing_row_count, split_by_contract, validation_gate
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, shop_contract
 from shoplake.session import configure, path_exists, remove_scratch, scratch_path
@@ -301,3 +304,17 @@ def read_range_table(spark: SparkSession, path: str) -> DataFrame:
     """A range-replaced download store, read back with structs flattened (no partition columns)."""
     store = read_partitioned(spark, path, DOWNLOAD_SCHEMA).drop("year", "month")
     return flatten_structs(store)
+
+
+def merge_download_logs(downloads: DataFrame, others: DataFrame, merged_path: str, aside_path: str) -> None:
+    """Store all ``downloads`` and the valid rows of ``others`` as one log in the declared columns and types.
+
+    Rows of ``others`` that break the contract are stored under ``aside_path`` as delivered, with
+    ``failing_paths`` and ``errors``. Together the two outputs have the rows of both inputs.
+    """
+    valid, failing = split_by_contract(others, FILE_DOWNLOADS)
+    merged = with_declared_columns(downloads).unionByName(with_declared_columns(valid))
+    run_all({
+        "merged": lambda: merged.write.mode("overwrite").parquet(merged_path),
+        "aside": lambda: failing.write.mode("overwrite").parquet(aside_path),
+    })

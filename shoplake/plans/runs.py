@@ -9,6 +9,7 @@ never collide with an earlier run.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,6 +168,29 @@ def stream_downloads(spark: SparkSession, root: str) -> DataFrame:
     return flatten_structs(files.read_partitioned(spark, f"{base}/store", DOWNLOAD_SCHEMA))
 
 
+def stream_quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the mirror's download log through validation; read back the rows that failed, with their paths."""
+    configure(spark)
+    base = scratch_path(spark, "stream-quarantine")
+    streaming.stream_ingest_downloads(
+        spark, root, f"{base}/store", f"{base}/quarantine", f"{base}/checkpoint", "mirror_downloads*.parquet"
+    )
+    unchecked = read_parquet_source(spark, root, "mirror_downloads").limit(0)
+    none = unchecked.withColumns({c: F.array().cast("array<string>") for c in ("failing_paths", "errors")})
+    failing = reduce(DataFrame.unionByName, streaming.quarantined(spark, f"{base}/quarantine") or [none])
+    paths = F.concat_ws(",", F.array_sort("failing_paths")).alias("failing_paths")
+    return flatten_structs(failing.withColumn("failing_paths", paths).drop("errors"))
+
+
+def merged_download_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the mirror's download log into the main one, setting failing rows aside; read the merged log."""
+    configure(spark)
+    base = scratch_path(spark, "merged-downloads")
+    logs = [read_parquet_source(spark, root, name) for name in ("file_downloads", "mirror_downloads")]
+    ingest.merge_download_logs(*logs, f"{base}/merged", f"{base}/set-aside")
+    return flatten_structs(spark.read.schema(DOWNLOAD_SCHEMA).parquet(f"{base}/merged"))
+
+
 def stream_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Stream order lines into running per-day revenue and read the published totals."""
     configure(spark)

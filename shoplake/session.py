@@ -77,6 +77,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``, in order; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    jpath, fs = _file_system(spark, path)
+    return sorted(f"{path.rstrip('/')}/{s.getPath().getName()}" for s in fs.listStatus(jpath) if s.isDirectory())
+
+
 def remove_scratch(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that the caller created under ``scratch_path`` in the same run."""
     if "/shoplake/" not in path:

@@ -7,8 +7,9 @@ under a folder of the shared checkpoint location, so a stopped job restarts wher
 - ``stream_ingest_events`` stages each web event exactly as the batch staging does and appends it
   to a Parquet table through the file sink, whose commit log makes every file visible exactly once.
 - ``stream_ingest_downloads`` validates each download row against the nested contract; passing
-  rows are appended under year/month partitions, failing rows go to a quarantine table with their
-  failing paths. There is no watermark: a late row lands in its own month however late it is.
+  rows are appended under year/month partitions, failing rows go to a quarantine, unchanged and with their
+  failing paths. Each file is read with its own types, so a log whose columns have drifted is checked as it was
+  delivered. There is no watermark: a late row lands in its own month however late it is.
 - ``stream_revenue_over_time`` joins each micro-batch of order lines with the orders and products
   and stores the batch's revenue per day under its number, so a batch redone after a restart
   replaces its own sums. ``streamed_revenue`` adds the batches up.
@@ -20,15 +21,21 @@ long-running query with a fixed micro-batch interval.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoplake.operators.staging import stg_events, stg_order_items
-from shoplake.operators.validation import failures
-from shoplake.schemas import DOWNLOAD_SCHEMA, EVENTS, FILE_DOWNLOADS, ORDER_ITEMS
-from shoplake.sinks.files import PARTITION_COLUMNS, with_partitions
+from shoplake.operators.validation import failing_row_count, split_by_contract
+from shoplake.plans.concurrent import run_all
+from shoplake.schemas import EVENTS, FILE_DOWNLOADS, ORDER_ITEMS
+from shoplake.session import folders_in
+from shoplake.sinks.files import MONTHS, partitioned_writer, with_partitions
+from shoplake.sources.downloads import with_declared_columns
 
 
 def read_stream(
@@ -84,32 +91,52 @@ def stream_ingest_events(
     return run_until_caught_up(events_writer(events, table_path, checkpoint))
 
 
-def download_writers(
-    downloads: DataFrame, store_path: str, quarantine_path: str, checkpoint_root: str, time_column: str = "timestamp"
-) -> tuple[DataStreamWriter, DataStreamWriter]:
-    """Writers for passing rows (year/month partitions) and failing rows (quarantine, with paths)."""
-    checked = downloads.withColumn("_failures", failures(downloads, FILE_DOWNLOADS))
-    passing = with_partitions(checked.where(F.size("_failures") == 0).drop("_failures"), time_column)
-    failing = checked.where(F.size("_failures") > 0).select(
-        *[F.col(f"`{c}`") for c in downloads.columns],
-        F.col("_failures.field").alias("failing_paths"),
-        F.col("_failures.error").alias("errors"),
-    )
-    store = (
-        passing.writeStream.format("parquet")
-        .partitionBy(*PARTITION_COLUMNS)
-        .option("path", store_path)
-        .option("checkpointLocation", f"{checkpoint_root}/store")
-        .option("compression", "zstd")
-        .outputMode("append")
-    )
-    quarantine = (
-        failing.writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .outputMode("append")
-    )
-    return store, quarantine
+#: Each batch writes partitions of its own, so a batch that is redone after a restart replaces them.
+STORE_PARTITIONS = T.StructType([*MONTHS.fields, T.StructField("batch", T.LongType(), True)])
+ARRIVALS = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arriving_files(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int = 64) -> DataFrame:
+    """An unbounded stream of the paths of the files in ``folder``, in arrival order; their content is not read."""
+    stream = spark.readStream.format("binaryFile").schema(ARRIVALS).option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream.load(f"{folder.rstrip('/')}/{file_glob}").select("path")
+
+
+def tables_by_type(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:
+    """Parquet files as one table for each set of column names and types, by a digest of that set."""
+    kinds = run_all({path: (lambda path=path: spark.read.parquet(path).schema) for path in sorted(paths)})
+    groups: dict[str, list[str]] = {}
+    for path, schema in kinds.items():
+        groups.setdefault(schema.json(), []).append(path)
+    return {
+        hashlib.sha256(kind.encode()).hexdigest()[:16]: spark.read.schema(kinds[group[0]]).parquet(*group)
+        for kind, group in groups.items()
+    }
+
+
+def downloads_writer(files: DataFrame, store_path: str, quarantine_path: str, checkpoint: str) -> DataStreamWriter:
+    """Validate the downloads in arriving ``files``; one stream fills the store and the quarantine.
+
+    The quarantine is written only for batches in which rows failed, in a folder for each set of types.
+    """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark, passing, counts = batch.sparkSession, [], {}
+        tables = tables_by_type(spark, [row.path for row in batch.collect()])
+        for kind, rows in tables.items():
+            counts[kind] = Observation()
+            counted = rows.observe(counts[kind], failing_row_count(rows, FILE_DOWNLOADS).alias("failing"))
+            passing.append(with_declared_columns(split_by_contract(counted, FILE_DOWNLOADS)[0]))
+        if not passing:
+            return
+        stored = with_partitions(reduce(DataFrame.unionByName, passing)).withColumn("batch", F.lit(batch_id).cast("long"))
+        partitioned_writer(stored, STORE_PARTITIONS).parquet(store_path)
+        for kind, rows in tables.items():
+            if counts[kind].get["failing"]:
+                failing = split_by_contract(rows, FILE_DOWNLOADS)[1]
+                failing.write.mode("overwrite").parquet(f"{quarantine_path}/{kind}/batch={batch_id}")
+
+    return files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
 
 
 def stream_ingest_downloads(
@@ -117,13 +144,19 @@ def stream_ingest_downloads(
     folder: str,
     store_path: str,
     quarantine_path: str,
-    checkpoint_root: str,
+    checkpoint: str,
     file_glob: str = "file_downloads*.parquet",
-) -> list[StreamingQuery]:
-    """Validate streamed downloads; append passing rows by month and quarantine the rest."""
-    downloads = read_stream(spark, folder, file_glob, DOWNLOAD_SCHEMA)
-    store, quarantine = download_writers(downloads, store_path, quarantine_path, checkpoint_root)
-    return run_until_caught_up(store, quarantine)
+) -> StreamingQuery:
+    """Validate streamed downloads; append passing rows by month and quarantine the rest.
+
+    ``files.read_partitioned`` reads the store, ``quarantined`` the failing rows.
+    """
+    return run_until_caught_up(downloads_writer(arriving_files(spark, folder, file_glob), store_path, quarantine_path, checkpoint))
+
+
+def quarantined(spark: SparkSession, quarantine_path: str) -> list[DataFrame]:
+    """The failing rows as delivered, with ``failing_paths`` and ``errors``: one table for each set of types."""
+    return [spark.read.parquet(folder).drop("batch") for folder in folders_in(spark, quarantine_path)]
 
 
 def daily_sums(lines: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
