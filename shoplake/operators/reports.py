@@ -244,6 +244,8 @@ FROM fact_order_items f JOIN dim_users u ON f.user_id = u.user_id
 GROUP BY u.state ORDER BY total_sales DESC NULLS LAST, u.state ASC NULLS LAST
 """
 
+US_SALES_BY_STATE_SQL = SALES_BY_STATE_SQL.replace("GROUP BY", "WHERE u.country = 'United States' GROUP BY")
+
 CUSTOMERS_BY_COUNTRY_SQL = STAR_SCHEMA_SQL + """
 SELECT u.country, CAST(COUNT(DISTINCT u.user_id) AS BIGINT) AS customers_count,
   CAST(COUNT(*) FILTER (WHERE u.gender = 'F') AS BIGINT) AS female,

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import dates
 from shoplake.functions.flatten import flatten_structs
-from shoplake.operators import analytics, quality, reports, staging, star, validation
+from shoplake.operators import (
+    analytics, attribution, monthly, quality, reconcile, reports, segments, sessions, staging, star, validation,
+)
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, SHOP_TABLES, shop_contract
 from shoplake.session import configure
@@ -211,6 +213,11 @@ def sales_by_state(spark: SparkSession, root: str, country: "str | None" = None)
     return reports.sales_by_state(s.fact_order_items, s.dim_users, country)
 
 
+def sales_by_state_in_us(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per buyer state within the United States."""
+    return sales_by_state(spark, root, "United States")
+
+
 def customers_by_country(spark: SparkSession, root: str) -> DataFrame:
     s = star_schema(spark, root)
     return reports.customers_by_country(s.stg_order_items, s.stg_users)
@@ -387,6 +394,42 @@ def status_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.share_of_total(order_status_distribution(spark, root), "order_count")
 
 
+# Customer and stock analyses over the raw tables.
+def _raw(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    configure(spark)
+    return [read_raw(spark, root, name) for name in names]
+
+
+def last_touch_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and revenue credited to the traffic source of the buyer's last web event before them."""
+    return attribution.last_touch_revenue(*_raw(spark, root, "order_items", "web_events"))
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Web sessions that view, fill the cart and purchase, per traffic source."""
+    return sessions.session_funnel(*_raw(spark, root, "web_events"))
+
+
+def reconcile_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines lost or repeated on their way into the sales fact, with their amounts."""
+    return reconcile.reconcile_revenue(*_raw(spark, root, "order_items", "products", "shop_orders"))
+
+
+def stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Units received, sold and on hand per distribution centre and month."""
+    return monthly.stock_ledger(*_raw(spark, root, "inventory_items"))
+
+
+def monthly_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads per project and month, with the change from the month before."""
+    return monthly.monthly_downloads(*_raw(spark, root, "file_downloads"))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Five segments of buyers with similar recency, order count and spending."""
+    return segments.customer_segments(*_raw(spark, root, "order_items"))
+
+
 # Check SQL (DuckDB dialect) of the source and cleaning queries over the raw tables. Stored
 # timestamps are instants; they are compared as UTC wall-clock times. NaN is recognised through its
 # text form, because a statistics-based rewrite can make isnan() miss NaN read from Parquet.

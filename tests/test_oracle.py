@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare, duck_connection
 from shoplake.functions import dates
-from shoplake.operators import analytics, quality, reports, staging, star
+from shoplake.operators import analytics, attribution, monthly, quality, reconcile, reports, sessions, staging, star
 from shoplake.plans import queries as q
 from shoplake.plans import runs, warehouse
 from shoplake.sources import downloads
@@ -36,6 +36,7 @@ CASES = [
     (q.order_status_distribution, reports.ORDER_STATUS_DISTRIBUTION_SQL),
     (q.average_time_to_ship, reports.AVERAGE_TIME_TO_SHIP_SQL),
     (q.sales_by_state, reports.SALES_BY_STATE_SQL),
+    (q.sales_by_state_in_us, reports.US_SALES_BY_STATE_SQL),
     (q.customers_by_country, reports.CUSTOMERS_BY_COUNTRY_SQL),
     (q.revenue_in_range, analytics.REVENUE_IN_RANGE_SQL),
     (q.total_revenue, analytics.TOTAL_REVENUE_SQL),
@@ -57,6 +58,11 @@ CASES = [
     (q.extract_tables, q.EXTRACT_TABLES_SQL),
     (q.read_shop_orders, q.SHOP_ORDERS_SQL),
     (q.clean_users, q.CLEAN_USERS_SQL),
+    (q.last_touch_revenue, attribution.LAST_TOUCH_REVENUE_SQL),
+    (q.session_funnel, sessions.SESSION_FUNNEL_SQL),
+    (q.reconcile_revenue, reconcile.RECONCILE_REVENUE_SQL),
+    (q.stock_ledger, monthly.STOCK_LEDGER_SQL),
+    (q.monthly_downloads, monthly.MONTHLY_DOWNLOADS_SQL),
     (runs.write_shop_parquet, runs.WRITTEN_ORDERS_SQL),
     (runs.register_shop_tables, runs.REGISTERED_TABLES_SQL),
     (runs.materialize_orders, runs.MATERIALIZED_ORDERS_SQL),
@@ -76,7 +82,7 @@ CASES = [
 ORDERED = {
     runs.stream_revenue, runs.materialize_revenue_view, runs.read_revenue_model,
     q.revenue_over_time, q.sales_by_category, q.sales_by_country, q.top_customers,
-    q.top_selling_products, q.sales_by_state, q.revenue_in_range, q.monthly_revenue, q.weekday_revenue,
+    q.top_selling_products, q.sales_by_state, q.sales_by_state_in_us, q.revenue_in_range, q.monthly_revenue, q.weekday_revenue,
 }
 
 
