@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.session import scratch_path
+from shoplake.session import remove_scratch, scratch_path
 
 #: The characters that separate words: the space and U+0009 to U+000D.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -47,13 +49,32 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+#: Copies written since each ``copies_removed`` that has not ended.
+_OPEN: list[list[str]] = []
+
+
+@contextmanager
+def copies_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what ``stored`` wrote inside; results must have been written elsewhere by then."""
+    copies: list[str] = []
+    _OPEN.append(copies)
+    try:
+        yield
+    finally:
+        _OPEN.remove(copies)
+        for path in copies:
+            remove_scratch(spark, path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and return it as read from there.
 
-    The copy survives lost executors and cuts the lineage. It stays until the folder's own clean-up,
-    because the returned DataFrame reads it lazily.
+    The copy survives lost executors and cuts the lineage. It stays until the folder's own clean-up, because the
+    returned DataFrame reads it lazily, or until the end of ``copies_removed``.
     """
     path = scratch_path(df.sparkSession, label)
+    for copies in _OPEN:
+        copies.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

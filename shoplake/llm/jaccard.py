@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,12 @@ BLOCK = 256
 BLOCK_SHINGLES = 1_000_000
 #: Weight of the long lists' cost in DivideSkip's choice of their number.
 PROBE_COST = 0.0085
+#: Documents whose part keys meet in one bucket, on average.
+BUCKET_DOCUMENTS = 2_000
+#: Documents of a batch, and the mark of a key that several of them hold.
+SHARED = 1 << 15
+DESCRIBED = ["doc_id", "text_hash", "n_shingles", "node"]
+SHARED_KEYS = "part bigint, batch bigint, holder int"
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -107,25 +114,84 @@ def part_keys(shingles: np.ndarray, starts: list[int], percent: int = SIMILARITY
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
-def _described(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _described(size: int, percent: int, bucket_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Per batch one row with its documents, and one row with the part keys of each bucket.
+
+    ``keys`` has each key of the batch once, with a document that holds it and a mark if others of the batch do
+    too; ``more_keys`` has those others. So a part that very many documents hold is one entry per batch where
+    batches meet. Copies of a set send their keys once.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(w, size) for w in hash_arrays(batch.column("words"))]
-            starts = size_classes(max(map(len, sets), default=1), percent)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("text_hash"),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([set_key(s) for s in sets], pa.int64()),
-                    pa.array([part_keys(s, starts, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                ],
-                ["doc_id", "text_hash", "n_shingles", "node", "parts"],
-            )
+        number = TaskContext.get().partitionId() << 33
+        for whole in batches:
+            for start in range(0, whole.num_rows, SHARED):
+                batch = whole.slice(start, SHARED)
+                sets = [shingle_set(w, size) for w in hash_arrays(batch.column("words"))]
+                classes = size_classes(max(map(len, sets), default=1), percent)
+                nodes = np.array([set_key(s) for s in sets])
+                firsts = [i for i in np.unique(nodes, return_index=True)[1] if len(sets[i])]
+                parts = [part_keys(sets[i], classes, percent).view(np.uint64) for i in firsts]
+                described = pa.StructArray.from_arrays(
+                    [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes)], DESCRIBED
+                )
+                yield _rows([number], [-1], pa.ListArray.from_arrays([0, len(sets)], described))
+                keys = np.concatenate([*parts, np.empty(0, np.uint64)])
+                order = np.argsort(keys, kind="stable")
+                holders = np.repeat(np.array(firsts, np.uint16), [len(p) for p in parts])[order]
+                keys = keys[order]
+                again = np.concatenate([[False], keys[1:] == keys[:-1]])[:len(keys)]
+                marked = np.where(np.append(again[1:], False)[:len(keys)], holders | SHARED, holders)
+                packed = [_by_bucket(keys[rows], held[rows], bucket_bits) for rows, held in ((~again, marked), (again, holders))]
+                buckets = sorted({*packed[0], *packed[1]})
+                none = (b"", b"")
+                columns = [[which.get(b, none)[i] for b in buckets] for which in packed for i in (0, 1)]
+                yield _rows([number] * len(buckets), buckets, pa.nulls(len(buckets), pa.list_(described.type)), *columns)
+                number += 1
 
     return run
 
 
+def _rows(numbers: list[int], buckets: list[int], documents: pa.Array, *packed: list[bytes]) -> pa.RecordBatch:
+    columns = packed or [[b""] * len(buckets)] * 4
+    return pa.RecordBatch.from_arrays(
+        [pa.array(numbers, pa.int64()), pa.array(buckets, pa.int64()), documents, *(pa.array(c, pa.binary()) for c in columns)],
+        ["batch", "bucket", "documents", "keys", "holders", "more_keys", "more_holders"],
+    )
+
+
+def _by_bucket(keys: np.ndarray, holders: np.ndarray, bucket_bits: int) -> dict[int, tuple[bytes, bytes]]:
+    """Sorted keys and their holders per bucket (the first bits of a key), with 32 more bits of each key.
+
+    Keys that agree in these bits only make a list longer; links are found from the sets themselves.
+    """
+    buckets, short = keys >> np.uint64(64 - bucket_bits), (keys >> np.uint64(32 - bucket_bits)).astype(np.uint32)
+    edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]])) if len(keys) else np.zeros(1, int)
+    return {int(buckets[a]): (short[a:b].tobytes(), holders[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)}
+
+
+def _shared_keys(bucket: int, batches: np.ndarray, keys: np.ndarray, holders: np.ndarray) -> pa.Table:
+    return pa.table({"part": (np.int64(bucket) << 32) | keys.astype(np.int64), "batch": batches, "holder": (holders & (SHARED - 1)).astype(np.int32)})
+
+
+def _meet(key: tuple, group: pa.Table) -> pa.Table:
+    """The keys of one bucket that several batches hold, or several documents of one batch."""
+    found = [np.frombuffer(b"".join(group.column(name).to_pylist()), kind) for name, kind in (("keys", np.uint32), ("holders", np.uint16))]
+    batches = np.repeat(group.column("batch").to_numpy(), [len(k) // 4 for k in group.column("keys").to_pylist()])
+    order = np.argsort(found[0], kind="stable")
+    keys, holders, batches = found[0][order], found[1][order], batches[order]
+    same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+    shared = same[1:] | same[:-1] | (holders >= SHARED) if len(keys) else np.zeros(0, bool)
+    return _shared_keys(key[0].as_py(), batches[shared], keys[shared], holders[shared])
+
+
+def _others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            keys, holders = np.frombuffer(row["more_keys"], np.uint32), np.frombuffer(row["more_holders"], np.uint16)
+            yield from _shared_keys(row["bucket"], np.full(len(keys), row["batch"]), keys, holders).to_batches()
+
+
 def _with_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,11 +348,17 @@ def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMIL
     shingles has a NULL group.
     """
     words = hashed_words(docs, "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-    described = stored(
-        words.mapInArrow(_described(size, percent), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash bigint, n_shingles bigint, node bigint, parts array<bigint>"),
-        "shingle-parts",
-    )
-    members = stored(_inverted_lists(described.select(F.explode("parts").alias("part"), "node", "n_shingles")), "inverted-lists")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    bucket_bits = max(1, (docs.count() // BUCKET_DOCUMENTS).bit_length())
+    schema = f"batch bigint, bucket bigint, documents array<struct<doc_id {kind}, text_hash bigint, n_shingles bigint, node bigint>>, keys binary, holders binary, more_keys binary, more_holders binary"
+    packed = stored(words.mapInArrow(_described(size, percent, bucket_bits), schema), "shingle-parts")
+    placed = packed.where("bucket = -1").select("batch", F.posexplode("documents").alias("holder", "document")).select("batch", "holder", "document.*")
+    described = placed.select(*DESCRIBED)
+    keys = packed.where("bucket >= 0")
+    found = keys.select("bucket", "batch", "keys", "holders").groupBy("bucket").applyInArrow(_meet, SHARED_KEYS)
+    others = keys.where("length(more_keys) > 0").select("bucket", "batch", "more_keys", "more_holders").mapInArrow(_others, SHARED_KEYS)
+    listed = found.unionByName(others).join(placed, ["batch", "holder"]).select("part", "node", "n_shingles")
+    members = stored(_inverted_lists(stored(listed, "shared-keys")), "inverted-lists")
     sets = _shingle_sets(docs, described, members.select("node"), size)
     edges = stored(_star_links(members, sets, percent), "links")
     roots = connected_components(edges)
@@ -295,7 +367,7 @@ def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMIL
         roots = connected_components(edges.unionByName(more))
 
     group = F.when(F.col("n_shingles") > 0, F.coalesce("root", "node"))
-    return described.drop("parts").join(roots, "node", "left").select("doc_id", "text_hash", "n_shingles", group.alias("group"))
+    return described.join(roots, "node", "left").select("doc_id", "text_hash", "n_shingles", group.alias("group"))
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -308,8 +380,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = S
 
 
 def keep_one(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
-    """The rows of ``docs`` without those that link with a kept row; all columns stay.
+    """One row of each group of ``docs`` and all rows outside groups; all columns stay.
 
+    A group holds all rows that links connect, so a row can go that links with the kept one only through others.
     Of each group the row with the smallest doc_id stays (a missing id comes last, then the smallest
     text hash decides). Rows without words all stay.
     """

@@ -47,7 +47,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """For every document, digests of its token ids and of the text decoded from them.
+    """For every document, its token ids, with digests of them and of the text decoded from them.
 
     The ids are stored in between, so that one Python process per task holds either the encoder or the decoder at work.
     """
@@ -58,12 +58,12 @@ def encode_and_decode(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         "ids",
     )
-    return bpe.decode(stored(encoded, "token-ids"), path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.decode(stored(encoded, "token-ids"), path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document to byte-pair tokens and decode it again."""
-    return encode_and_decode(read_table(spark, root, "documents"))
+    return encode_and_decode(read_table(spark, root, "documents")).drop("ids")
 
 
 def licence_scan(spark: SparkSession, root: str) -> DataFrame:

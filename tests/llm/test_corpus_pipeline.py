@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
 from corpus_rows import SCHEMA, prose
 
@@ -28,3 +30,15 @@ def test_copy_with_a_longer_addition_goes(spark):
     rows = [(1, text), (2, f"{text} {prose(2, 24)}"), (3, f"{text} {prose(3, 60)}")]  # 0.86 and 0.71 of the shingles in common
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
+def test_run_returns_token_ids_and_leaves_no_other_copies(spark, tmp_path, monkeypatch):
+    for name, count in (("some", 60), ("none", 0)):
+        made, root = [], f"{tmp_path}/{name}"
+        monkeypatch.setattr(corpus_pipeline, "scratch_path", lambda spark, label, made=made, root=root: made.append(f"{root}/shoplake/{label}") or made[-1])
+        rows = [(i, prose(i, 80), "en", f"s{i % 2}", 400) for i in range(count)]
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{root}/documents.parquet")
+        spark.createDataFrame([(i, 1, 0) for i in range(0, count, 3)], "doc_id bigint, quality int, toxic int").write.parquet(f"{root}/labels.parquet")
+        tokens = corpus_pipeline.run(spark, root).collect()
+        assert all(len(r.ids) == r.n_tokens > 80 for r in tokens) and bool(tokens) == bool(count)
+        assert [os.path.exists(path) for path in made] == [False] * 4 + [True]
