@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.llm import exact_dedup, jaccard, mixing, quality
-from shoplake.llm.common import read_table, stored
+from shoplake.llm.common import copies_removed, read_table
 from shoplake.llm.queries import encode_and_decode
+from shoplake.session import remove_scratch, scratch_path
 
 
 def reject_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row to tokens and check the way back: digests of the ids and of the decoded text."""
+    """Encode every row to tokens and check the way back: the ids, with digests of them and of the decoded text."""
     return encode_and_decode(docs)
 
 
@@ -48,8 +49,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each result is stored as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``: one row of token ids for each time that the mix takes a document.
+
+    Each stage's result is stored as Parquet and read by the next one, then removed with the stage's scratch data.
+    The last result stays under the shared checkpoint folder.
+    """
+    docs, last = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-").lower())
+        path = scratch_path(spark, name.replace(" ", "-").lower())
+        with copies_removed(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if last:
+            remove_scratch(spark, last)
+        docs, last = spark.read.parquet(path), path
     return docs
