@@ -1,12 +1,14 @@
-"""Byte-pair encoding and decoding of whole texts through tables of distinct words.
+"""Byte-pair encoding and decoding of whole texts through one table of distinct words.
 
-Texts are split before white space, where no token of the supported tokenizers crosses. Each slice of a
-batch is turned into a table of its distinct words and the positions where they stand. Words that the
-task has not met are encoded once; their ids are joined back by position. Decoding joins every id with
-its piece of text and concatenates the pieces.
+Texts are split before white space, where no token of the supported tokenizers crosses. Spark gathers the
+distinct words of all texts, and each is encoded once. The table of words and ids, up to ``TABLE_WORDS`` of those
+that the most batches of texts hold, goes to every executor; there the ids are joined back to the words by
+position. A word beyond the table is encoded where it stands. Decoding joins every id with its piece of text and
+concatenates the pieces.
 
-Results equal the tokenizers library's, special tokens in a text included. A missing text counts as
-empty and has no ids. Ids outside the vocabulary decode to nothing.
+Results equal the tokenizers library's, special tokens in a text included, up to the chance that two words have
+the same 64-bit hash. A missing text counts as empty and has no ids. Ids outside the vocabulary decode to nothing.
+An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,37 +20,48 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shoplake.llm.common import stored
+
 #: Code points with the Unicode property White_Space.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
-#: Characters of text that are split (or ids that are decoded) at once, words that the tokenizer takes at once (its results are
-#: large objects), and words that a process remembers (about 200 bytes each).
-SLICE = 500_000
+#: A text in which blanks stand singly between words can be cut at its blanks; MARK does the cutting.
+MARK = "\x01"
+UNEVEN = f"{MARK}| [{SPACES}]|[{SPACES}] "
+#: Characters of text that are split (or ids that are decoded) at once, and words that the tokenizer takes at once (its
+#: results are large objects).
+SLICE = 4_000_000
+IDS_AT_ONCE = 500_000
 WORDS_AT_ONCE = 1_000
-REMEMBERED = 500_000
+#: Words of the table that is sent to every executor, at about 30 bytes each.
+TABLE_WORDS = 4_000_000
 
 
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str):
+    """The tokenizer, and whether it drops white space and lower-cases."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {}
+    bare, spaced = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("ab", " \t\n\x0b\x0c\rAB\n "))
+    return tokenizer, bare == spaced
 
 
-def slices(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with SLICE characters or ids at most; a longer row stands alone."""
+def slices(lengths: np.ndarray, most: int = SLICE) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with ``most`` characters or ids at most; a longer row stands alone."""
     start, size = 0, 0
     for i, length in enumerate(lengths.tolist()):
-        if i > start and size + length > SLICE:
+        if i > start and size + length > most:
             yield start, i
             start, size = i, 0
         size += length
@@ -56,35 +69,100 @@ def slices(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
         yield start, len(lengths)
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
-    """The doc_ids and texts of a batch, a slice at a time."""
+def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """A batch a slice at a time, with its texts; a missing one is empty."""
     lengths = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
     for start, end in slices(lengths):
         part = batch.slice(start, end - start)
-        yield part.column("doc_id"), [t or "" for t in part.column("text").to_pylist()]
-
-
-def encode_texts(definition: str, texts: list[str]) -> pa.ListArray:
-    """The ids of each text."""
-    tokenizer, known = _encoder(definition)
-    split = [WORD.findall(text) for text in texts]
-    ends = np.cumsum([0, *map(len, split)])
-    table = pa.array([w for words in split for w in words], pa.string()).dictionary_encode()
-    distinct = table.dictionary.to_pylist()
-    missing = [w for w in distinct if w not in known]
-    fresh = {}
-    for start in range(0, len(missing), WORDS_AT_ONCE):
-        some = missing[start:start + WORDS_AT_ONCE]
-        encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        fresh |= {w: np.array(e.ids, np.int32).tobytes() for w, e in zip(some, encoded, strict=True)}
-    entries = [known[w] if w in known else fresh[w] for w in distinct]
-    if len(known) + len(fresh) <= REMEMBERED:
-        known.update(fresh)
-    offsets = np.cumsum([0, *(len(e) // 4 for e in entries)]).astype(np.int32)
-    by_word = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(entries), np.int32)))
-    joined = by_word.take(table.indices)
-    starts = joined.offsets.to_numpy()[ends] if len(joined) else np.zeros(len(ends), np.int32)
-    return pa.ListArray.from_arrays(pa.array(starts - starts[0], pa.int32()), joined.flatten())
+        yield part, pc.fill_null(part.column("text"), "")
+
+
+def split_words(definition: str, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts as one column, and where each text's words start and end in it."""
+    if _encoder(definition)[1]:
+        words = pc.ascii_split_whitespace(texts)
+        return words.flatten().dictionary_encode(), words.offsets.to_numpy() - words.offsets[0].as_py()
+    uneven = pc.match_substring_regex(texts, UNEVEN).to_numpy(zero_copy_only=False)
+    even = pc.split_pattern(pc.replace_substring(texts.filter(pa.array(~uneven)), " ", f"{MARK} "), MARK)
+    rest = [WORD.findall(text) for text in texts.filter(pa.array(uneven)).to_pylist()]
+    lists = pa.concat_arrays([even, pa.array(rest, pa.list_(pa.string()))])
+    place = np.empty(len(texts), np.int64)
+    place[np.concatenate([np.flatnonzero(~uneven), np.flatnonzero(uneven)])] = np.arange(len(texts))
+    words = lists.take(pa.array(place))
+    return words.flatten().dictionary_encode(), words.offsets.to_numpy() - words.offsets[0].as_py()
+
+
+def plain_words(definition: str, words: pa.Array) -> pa.Array:
+    """Words in the form in which the table holds them: A to Z in lower case where that gives the same ids.
+
+    A special token in capitals is none, so words that could hold one stay as they are.
+    """
+    if not _encoder(definition)[1]:
+        return words
+    return pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
+
+
+def encode_words(definition: str, words: list[str]) -> pa.ListArray:
+    """The ids of each word, from the tokenizer."""
+    tokenizer, found = _encoder(definition)[0], [pa.array([], pa.list_(pa.int32()))]
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        encoded = tokenizer.encode_batch_fast(words[start:start + WORDS_AT_ONCE], add_special_tokens=False)
+        found.append(pa.array([e.ids for e in encoded], pa.list_(pa.int32())))
+    return pa.concat_arrays(found)
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False) if len(words) else np.empty(0, np.uint64)
+
+
+class WordTable:
+    """Ids by the hash of their word, in the order of the hashes."""
+
+    def __init__(self, encoded: pa.Table) -> None:
+        order = np.argsort(encoded.column("hash").to_numpy().view(np.uint64))
+        ids = encoded.column("ids").combine_chunks().take(pa.array(order))
+        self.hashes = encoded.column("hash").to_numpy().view(np.uint64)[order]
+        self.ends, self.ids = ids.offsets.to_numpy().copy(), ids.flatten().to_numpy().copy()
+
+    def look_up(self, definition: str, words: pa.Array) -> pa.ListArray:
+        """The ids of each word; those that the table lacks come from the tokenizer."""
+        hashes, lists = word_hashes(words), pa.ListArray.from_arrays(pa.array(self.ends), pa.array(self.ids))
+        place = np.searchsorted(self.hashes, hashes)
+        known = place < len(self.hashes)
+        known[known] = self.hashes[place[known]] == hashes[known]
+        found = lists.take(pa.array(place[known]))
+        fresh = encode_words(definition, words.filter(pa.array(~known)).to_pylist())
+        place[known], place[~known] = np.arange(len(found)), len(found) + np.arange(len(fresh))
+        return pa.concat_arrays([found, fresh]).take(pa.array(place))
+
+    def encode(self, definition: str, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, joined from those of its words by position."""
+        words, ends = split_words(definition, texts)
+        joined = self.look_up(definition, plain_words(definition, words.dictionary)).take(words.indices)
+        starts = joined.offsets.to_numpy()[ends] if len(joined) else np.zeros(len(ends), np.int32)
+        return pa.ListArray.from_arrays(pa.array(starts - starts[0], pa.int32()), joined.flatten())
+
+
+def word_table(docs: DataFrame, definition: str, most: int = TABLE_WORDS):
+    """A broadcast ``WordTable`` of the distinct words of all texts, at most ``most``."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                words = plain_words(definition, split_words(definition, texts)[0].dictionary).unique()
+                yield pa.RecordBatch.from_arrays([words], ["word"])
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word")
+            ids = encode_words(definition, words.to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array(word_hashes(words).view(np.int64)), ids, batch.column("slices")], ["hash", "ids", "slices"])
+
+    words = docs.select("text").mapInArrow(distinct, "word string").groupBy("word").agg(F.count("*").alias("slices"))
+    table = stored(words.mapInArrow(encoded, "hash bigint, ids array<int>, slices bigint"), "word-table")
+    if table.count() > most:
+        table = table.orderBy(F.desc("slices"), "hash").limit(most)
+    return docs.sparkSession.sparkContext.broadcast(WordTable(table.select("hash", "ids").toArrow()))
 
 
 def read_definition(path: str) -> str:
@@ -96,11 +174,12 @@ def read_definition(path: str) -> str:
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per input row: doc_id and ids (array of int)."""
     definition = read_definition(tokenizer_path)
+    table = word_table(docs, definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, texts in text_slices(batch):
-                yield pa.RecordBatch.from_arrays([keys, encode_texts(definition, texts)], ["doc_id", "ids"])
+            for part, texts in text_slices(batch):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), table.value.encode(definition, texts)], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")
@@ -129,10 +208,9 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _encoder.cache_clear()  # the process may have encoded before and still remember its words
         pieces = id_pieces(definition)
         for batch in batches:
-            for start, end in slices(np.diff(batch.column("ids").offsets.to_numpy())):
+            for start, end in slices(np.diff(batch.column("ids").offsets.to_numpy()), IDS_AT_ONCE):
                 part = batch.slice(start, end - start)
                 ids = part.column("ids")
                 values = ids.flatten()

@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import encode_texts, read_definition, text_slices
+from shoplake.llm.bpe import read_definition, text_slices, word_table
+from shoplake.llm.common import sized_broadcast
 
 RANK_BITS = 512
 MAGIC = b"DAC1"
@@ -93,12 +94,13 @@ class Block:
 def write(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
     """Encode every text, append ``end_id`` and store the ids under ``path``, which must be new."""
     definition = read_definition(tokenizer_path)
+    table = word_table(docs, definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for keys, texts in text_slices(batch):
-                ids = encode_texts(definition, texts)
+            for rows, texts in text_slices(batch):
+                keys, ids = rows.column("doc_id"), table.value.encode(definition, texts)
                 ends = ids.offsets.to_numpy()[1:]
                 tokens = np.insert(ids.flatten().to_numpy(), ends, end_id)
                 starts = np.concatenate([[0], ends[:-1] + np.arange(1, len(ends))])
@@ -124,7 +126,7 @@ def open_store(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     places = blocks.select("part", "block", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("inside"))
     places = places.join(parts, F.col("part") == F.col("of_part")).select("part", "block", (F.col("before") + F.col("inside")).alias("first_token"))
-    return blocks.join(places, ["part", "block"])
+    return blocks.join(sized_broadcast(places), ["part", "block"])
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
+import zlib
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -27,6 +32,18 @@ def test_encoding_and_decoding_equal_the_library(odd_docs, odd_rows):
     assert sorted(((r.doc_id, r.ids, r.decoded) for r in got), key=key) == sorted(zip([r[0] for r in odd_rows], want, decoded, strict=True), key=key)
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_any_mix_of_blanks_and_signs_is_encoded_like_the_library(name):
+    pick = random.Random(9)
+    signs = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1f", "\x01", "a", "Word", "word", "'s", "'", "12", "é", "e\u0301", "Σ", "İ", "<|endoftext|>", "<|ENDOFTEXT|>", ",", "\U0001f375"]
+    texts = ["".join(pick.choices(signs, k=pick.randrange(12))) for _ in range(3000)]
+    _, want = whole_ids(name, list(enumerate(texts)))
+    definition = bpe.read_definition(tokenizer_file(name))
+    words = bpe.plain_words(definition, bpe.split_words(definition, pa.array(texts))[0].dictionary).unique()[::2]
+    table = bpe.WordTable(pa.table({"hash": bpe.word_hashes(words).view("int64"), "ids": bpe.encode_words(definition, words.to_pylist())}))
+    assert table.encode(definition, pa.array(texts)).to_pylist() == want
+
+
 def test_ids_outside_the_vocabulary_decode_to_nothing(spark):
     encoded = spark.createDataFrame([(1, [64, -5, 10**8, 65]), (2, []), (3, [447])], "doc_id bigint, ids array<int>")
     got = {r.doc_id: r.decoded for r in bpe.decode(encoded, tokenizer_file(BYTE_TOKENIZER)).collect()}
@@ -45,13 +62,12 @@ def test_stored_tokens_come_back_in_order(spark, tmp_path, odd_docs, odd_rows):
     for r in got:
         assert r.start == place
         place += len(r.ids)
-    sums = token_store.checksums(token_store.read(spark, path))
-    assert sums.agg(F.sum("n_tokens")).first()[0] == place
+    sums = token_store.checksums(token_store.read(spark, path)).collect()
+    crc = lambda ids: zlib.crc32(np.array(ids, "<u4").tobytes())
+    assert sorted(tuple(r)[1:] for r in sums) == [(r.start, len(r.ids), crc(r.ids)) for r in got]
 
 
 def test_any_token_can_be_read_alone():
-    import numpy as np
-
     ids = np.array([0, 255, 256, 49407, 70_000, 2] * 400, np.int64)
     block = token_store.Block(token_store.pack(ids, np.array([7]), np.array([False]), np.array([0])))
     assert [block.token(i) for i in range(len(ids))] == ids.tolist() == block.tokens().tolist()
