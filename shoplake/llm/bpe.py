@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding of whole texts through one table of distinct words.
 
 Texts are split before white space, where no token of the supported tokenizers crosses. Spark gathers the
-distinct words of all texts, and each is encoded once. The table of words and ids, up to ``TABLE_WORDS`` of those
-that the most batches of texts hold, goes to every executor; there the ids are joined back to the words by
-position. A word beyond the table is encoded where it stands. Decoding joins every id with its piece of text and
-concatenates the pieces.
+distinct words of all slices of text, and those found in several slices are encoded once into a table of words and
+ids. It goes to every executor, where the ids are joined back to the words by position; a word of one slice only is
+encoded there. The table holds ``TABLE_WORDS`` at most, those of the most slices; words beyond it are encoded in each
+of their slices. Decoding joins every id with its piece of text and concatenates the pieces.
 
 Results equal the tokenizers library's, special tokens in a text included, up to the chance that two words have
 the same 64-bit hash. A missing text counts as empty and has no ids. Ids outside the vocabulary decode to nothing.
@@ -37,11 +37,11 @@ MARK = "\x01"
 UNEVEN = f"{MARK}| [{SPACES}]|[{SPACES}] "
 #: Characters of text that are split (or ids that are decoded) at once, and words that the tokenizer takes at once (its
 #: results are large objects).
-SLICE = 4_000_000
+SLICE = 2_000_000
 IDS_AT_ONCE = 500_000
 WORDS_AT_ONCE = 1_000
 #: Words of the table that is sent to every executor, at about 30 bytes each.
-TABLE_WORDS = 4_000_000
+TABLE_WORDS = 3_000_000
 
 
 @functools.lru_cache(maxsize=2)
@@ -144,7 +144,7 @@ class WordTable:
 
 
 def word_table(docs: DataFrame, definition: str, most: int = TABLE_WORDS):
-    """A broadcast ``WordTable`` of the distinct words of all texts, at most ``most``."""
+    """A broadcast ``WordTable`` of the words that several slices of text hold, at most ``most``."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +158,7 @@ def word_table(docs: DataFrame, definition: str, most: int = TABLE_WORDS):
             ids = encode_words(definition, words.to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(word_hashes(words).view(np.int64)), ids, batch.column("slices")], ["hash", "ids", "slices"])
 
-    words = docs.select("text").mapInArrow(distinct, "word string").groupBy("word").agg(F.count("*").alias("slices"))
+    words = docs.select("text").mapInArrow(distinct, "word string").groupBy("word").agg(F.count("*").alias("slices")).where("slices > 1")
     table = stored(words.mapInArrow(encoded, "hash bigint, ids array<int>, slices bigint"), "word-table")
     if table.count() > most:
         table = table.orderBy(F.desc("slices"), "hash").limit(most)

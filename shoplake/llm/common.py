@@ -79,6 +79,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``df`` as read from a copy like that of ``stored``, which is removed at the end."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    yield df.sparkSession.read.schema(df.schema).parquet(path)
+    remove_scratch(df.sparkSession, path)
+
+
 def sized_broadcast(ids: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table of ids for broadcasting if it has at most ``limit`` rows.
 

@@ -33,7 +33,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import hash_arrays, hashed_words, mixed, sized_broadcast, stored, whole_text
+from shoplake.llm.common import (
+    BROADCAST_ROWS, hash_arrays, hashed_words, mixed, sized_broadcast, stored, stored_meanwhile, whole_text,
+)
 from shoplake.llm.components import connected_components
 
 #: Words of a shingle, and the least similarity of linked documents in percent, unless others are given.
@@ -193,13 +195,13 @@ def _others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row for each place that a text's set is sent to; few rows at a time, because sets can be large."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(w, size) for w in hash_arrays(batch.column("words"))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_key(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["node", "shingles"],
-            )
+            for row, words in enumerate(hash_arrays(batch.column("words"))):
+                places, shingles = batch.column("places")[row].values, shingle_set(words, size).tobytes()
+                yield pa.RecordBatch.from_arrays([*places.flatten(), pa.array([shingles] * len(places), pa.binary())], [*places.type.names, "shingles"])
 
     return run
 
@@ -287,29 +289,30 @@ def _search_list(key: tuple, rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({name: pa.array([link[i] for link in links], pa.int64()) for i, name in enumerate("uv")})
 
 
-def _shingle_sets(docs: DataFrame, described: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """(node, shingles): the set of each node, rebuilt from one of its texts."""
-    texts = stored(
-        described.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash")), "node-texts"
-    )
-    chosen = docs.select("text", F.xxhash64(whole_text()).alias("text_hash")).join(
-        sized_broadcast(texts.select("text_hash")), "text_hash", "left_semi"
-    )
-    sets = hashed_words(chosen.dropDuplicates(["text_hash"])).mapInArrow(_with_sets(size), "node bigint, shingles binary")
-    return stored(sets, "shingle-sets")
+def _sent_sets(docs: DataFrame, texts: DataFrame, rows: DataFrame, size: int) -> DataFrame:
+    """``rows`` (node and other columns) with the node's ``shingles``, built from one of its texts (node, row_hash).
+
+    The texts meet a small table of the places that need them, so each set is sent straight to its places.
+    """
+    places = stored(rows.join(texts, "node").groupBy("row_hash").agg(F.collect_list(F.struct(*rows.columns)).alias("places")), "set-places")
+    row_hash = F.xxhash64("doc_id", F.xxhash64(whole_text())).alias("row_hash")
+    chosen = docs.select("text", row_hash).join(sized_broadcast(places, BROADCAST_ROWS // 16), "row_hash")
+    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    return hashed_words(chosen, "places").mapInArrow(_with_sets(size), f"{schema}, shingles binary")
 
 
-def _star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _star_links(members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (u, v) of each best-connected node with the other nodes of its lists."""
     pairs = members.where("first != node").select(F.col("first").alias("query"), "node")
     blocks = pairs.groupBy("query").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = pairs.join(blocks, "query").select("query", "node", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     queries = blocks.select("query", F.col("query").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    rows = placed.unionByName(queries).join(sets, "node")
-    return rows.groupBy("query", "block").applyInArrow(lambda key, rows: _search(key, rows, percent), "u bigint, v bigint")
+    return with_sets(placed.unionByName(queries)).groupBy("query", "block").applyInArrow(lambda key, rows: _search(key, rows, percent), "u bigint, v bigint")
 
 
-def _remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _remaining_links(
+    members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], roots: DataFrame, percent: int
+) -> DataFrame:
     """Links (u, v) that join components which share a list."""
     rooted = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-lists")
     open_lists = (
@@ -325,7 +328,7 @@ def _remaining_links(members: DataFrame, sets: DataFrame, roots: DataFrame, perc
         "first", "node", "root", (F.col("root") != F.col("home")).alias("outside"), own.alias("own"), other.alias("other")
     )
     rows = placed.select("first", "node", "root", "outside", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    return rows.join(sets, "node").groupBy("first", "a", "b").applyInArrow(lambda key, rows: _search_list(key, rows, percent), "u bigint, v bigint")
+    return with_sets(rows).groupBy("first", "a", "b").applyInArrow(lambda key, rows: _search_list(key, rows, percent), "u bigint, v bigint")
 
 
 def _inverted_lists(listed: DataFrame) -> DataFrame:
@@ -351,15 +354,18 @@ def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMIL
     kind = docs.schema["doc_id"].dataType.simpleString()
     bucket_bits = max(1, (docs.count() // BUCKET_DOCUMENTS).bit_length())
     schema = f"batch bigint, bucket bigint, documents array<struct<doc_id {kind}, text_hash bigint, n_shingles bigint, node bigint>>, keys binary, holders binary, more_keys binary, more_holders binary"
-    packed = stored(words.mapInArrow(_described(size, percent, bucket_bits), schema), "shingle-parts")
-    placed = packed.where("bucket = -1").select("batch", F.posexplode("documents").alias("holder", "document")).select("batch", "holder", "document.*")
+    with stored_meanwhile(words.mapInArrow(_described(size, percent, bucket_bits), schema), "shingle-parts") as packed:
+        placed = packed.where("bucket = -1").select("batch", F.posexplode("documents").alias("holder", "document")).select("batch", "holder", "document.*")
+        placed = stored(placed, "described")
+        keys = packed.where("bucket >= 0")
+        found = keys.select("bucket", "batch", "keys", "holders").groupBy("bucket").applyInArrow(_meet, SHARED_KEYS)
+        others = keys.where("length(more_keys) > 0").select("bucket", "batch", "more_keys", "more_holders").mapInArrow(_others, SHARED_KEYS)
+        listed = stored(found.unionByName(others).join(placed, ["batch", "holder"]).select("part", "node", "n_shingles"), "shared-keys")
     described = placed.select(*DESCRIBED)
-    keys = packed.where("bucket >= 0")
-    found = keys.select("bucket", "batch", "keys", "holders").groupBy("bucket").applyInArrow(_meet, SHARED_KEYS)
-    others = keys.where("length(more_keys) > 0").select("bucket", "batch", "more_keys", "more_holders").mapInArrow(_others, SHARED_KEYS)
-    listed = found.unionByName(others).join(placed, ["batch", "holder"]).select("part", "node", "n_shingles")
-    members = stored(_inverted_lists(stored(listed, "shared-keys")), "inverted-lists")
-    sets = _shingle_sets(docs, described, members.select("node"), size)
+    members = stored(_inverted_lists(listed), "inverted-lists")
+    texts = described.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min(F.xxhash64("doc_id", "text_hash")).alias("row_hash"))
+    texts = stored(texts, "node-texts")
+    sets = lambda rows: _sent_sets(docs, texts, rows, size)
     edges = stored(_star_links(members, sets, percent), "links")
     roots = connected_components(edges)
     more = stored(_remaining_links(members, sets, roots, percent), "links")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import sized_broadcast, stored
+from shoplake.llm.common import BROADCAST_ROWS, sized_broadcast, stored
 
 #: Neighbours that become one node, levels that a task reduces at once, and the places that these take.
 RUN, LEVELS = 3, 6
@@ -70,7 +70,7 @@ def rank_directory(ids: DataFrame) -> DataFrame:
 def placed(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """Add ``place``, the rank of the row's id in its tree, and ``total``, the tree's number of places."""
     smaller = F.expr("bit_count(bits & ~shiftleft(-1L, cast(id & 63 as int)))")
-    found = rows.withColumn("key", F.shiftright("id", 6)).join(sized_broadcast(directory.drop("n")), ["tree", "key"])
+    found = rows.withColumn("key", F.shiftright("id", 6)).join(sized_broadcast(directory.drop("n"), BROADCAST_ROWS // 8), ["tree", "key"])
     return found.withColumn("place", F.col("before") + smaller).drop("id", "key", "bits", "before")
 
 
