@@ -3,19 +3,21 @@
 Every node of the page's tree gets the number of characters per tag, adjusted for characters in links.
 The node whose children have the largest sum of densities holds the article. The lowest density on its
 path to the body is the threshold: parts beside the path belong to the article if they are as dense and
-not mostly links; a heading goes with what follows it. Parts that are no article text by their element or
+not mostly links; a heading goes with what follows it. Sections, paragraphs and lists in the same wrapper as
+the article need not be as dense, and an ``<article>`` element around that node counts whole. Parts that are no article text by their element or
 by words in their class, id or role (menus, adverts, notices, comments, ...) are left out before, unless
 they hold most of the page's text, as a layout wrapper named "has-sidebar" does.
 
 White space inside a block becomes one space; blocks are joined by one space in page order. A missing or
-empty page, or one without text, gives an empty text. Broken markup never fails: open elements end with
-their parent.
+empty page, or one without text, gives an empty text; an empty table gives an empty result. Broken markup
+never fails: open elements end with their parent, and the head ends where the body's content begins.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,6 +41,12 @@ OUTSIDE = re.compile(
 #: Elements that hold one paragraph, and not an article.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = INLINE | HEADINGS | frozenset("p li dt dd pre figcaption".split())
+#: Elements that hold parts of a text rather than of the page's layout.
+TEXT_PARTS = PARAGRAPHS | frozenset("blockquote dl figure ol section table ul".split())
+#: Elements that may stand in the head; any other one begins the body.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Elements that hold other markup than HTML, in which ``<x/>`` is a whole element.
+FOREIGN = frozenset("math svg".split())
 #: Elements that a new element of the same set closes.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table body article section div main blockquote".split())
@@ -53,17 +61,30 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.outside, self.marked = ["body"], [-1], [False], [False]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
+        #: The places in ``open`` of the elements of each name, and of all containers.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.containers = [0]
+
+    def end_from(self, place: int) -> None:
+        """End the open elements from a place in ``open`` on."""
+        while len(self.open) > place:
+            self.places[self.tags[self.open.pop()]].pop()
+        while self.containers[-1] >= place:
+            self.containers.pop()
+
+    def end_head(self) -> None:
+        if self.places["head"]:
+            self.end_from(self.places["head"][0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.tags[self.open[-1]] == "head" and tag not in IN_HEAD:
+            self.end_head()
         if tag in ("html", "body"):
             return
         ended = ENDS.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.tags[self.open[depth]]
-            if name in ended:
-                del self.open[depth:]
-            elif name in CONTAINERS:
-                break
+        for name in ended:
+            while self.places[name] and self.places[name][-1] > self.containers[-1]:
+                self.end_from(self.places[name][-1])
         parent = self.open[-1]
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
@@ -74,20 +95,25 @@ class _Page(HTMLParser):
         if tag not in INLINE:
             self.pieces.append((parent, " "))
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
+            if tag in CONTAINERS:
+                self.containers.append(len(self.open))
             self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(self.places[name] for name in FOREIGN):
+            self.end_from(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[depth]] == tag:
-                del self.open[depth:]
-                if tag not in INLINE:
-                    self.pieces.append((self.open[-1], " "))
-                return
+        if self.places[tag]:
+            self.end_from(self.places[tag][-1])
+            if tag not in INLINE:
+                self.pieces.append((self.open[-1], " "))
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self.end_head()
         if not self.outside[self.open[-1]]:
             self.pieces.append((self.open[-1], data))
 
@@ -148,6 +174,11 @@ def article_node(page: _Page, density: list[float]) -> int:
         return 0
     while best and page.tags[best] in PARAGRAPHS:
         best = page.parents[best]
+    node = best
+    while node:
+        node = page.parents[node]
+        if page.tags[node] == "article":
+            best = node
     return best
 
 
@@ -172,7 +203,8 @@ def article_parts(page: _Page) -> tuple[set[int], set[int]]:
         follows = False
         for node in reversed(children):
             if node not in on_path and chars[node]:
-                dense = density[node] >= least and 2 * linked[node] <= chars[node]
+                beside = parent and page.tags[node] in TEXT_PARTS
+                dense = (beside or density[node] >= least) and 2 * linked[node] <= chars[node]
                 follows = follows if page.tags[node] in HEADINGS else dense
                 if follows:
                     whole.add(node)

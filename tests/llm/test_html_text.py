@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from shoplake.llm.html_text import extract_texts, main_text
 
 BODY = "The harbour was quiet that morning, and nobody had expected the long ship to return so early in the year."
@@ -32,6 +34,35 @@ def test_marked_wrapper_of_the_article_stays():
         assert main_text(page) == f"Harbour {BODY} {BODY}"
 
 
+def test_valid_pages_with_left_out_tags():
+    assert main_text(f"<html><head><title>T</title><meta charset=utf-8><body><p>{BODY}</p></body></html>") == BODY
+    assert main_text(f"<head><title>T</title><p>{BODY}</p>") == BODY
+    assert main_text(f"<head><title>T</title>{BODY}") == BODY
+    assert main_text(f"<body><div><svg/><p>{BODY}</p><svg><path d=x /><g><path/></g></svg><p>{BODY}</p></div>") == f"{BODY} {BODY}"
+
+
+def test_short_parts_of_the_article_stay():
+    long = f"<p>{BODY}</p>" * 4
+    want = " ".join([BODY] * 4)
+    for start, end in (("<article>", "</article>"), ("<div id=page>", "</div>")):
+        page = f"<body><nav><a href=/>Home</a></nav>{start}<section>{long}</section><section><h2>Later</h2><p>It rained.</p></section>{end}</body>"
+        assert main_text(page) == f"{want} Later It rained."
+        assert main_text(f"<body>{start}<div>{long}</div><p>The end.</p>{end}<footer>About</footer></body>") == f"{want} The end."
+
+
+def test_very_many_open_elements_take_linear_time():
+    page = "<body><ul><li>" + "<i>a" * 100_000 + "<li>b</li></b>" * 50_000
+    begin = time.process_time()
+    text = main_text(page)
+    assert len("".join(text.split())) == 150_000 and time.process_time() - begin < 30
+
+
+def test_empty_table_and_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "u", f"<p>{BODY}</p>", "extra", 7)], "page_id bigint, url string, html string, text string, n_chars int")
+    assert [tuple(r) for r in extract_texts(pages).collect()] == [(1, "u", BODY, len(BODY))]
+    assert extract_texts(pages.limit(0)).count() == 0
+
+
 def test_odd_pages(spark):
     pages = [None, "", "plain text", "<p>open <b>tags", "</div></p>", "<" * 1000, "<div>" * 3000 + "deep", f"<p>{'word ' * 40_000}</p>"]
     rows = [(i, None, h) for i, h in enumerate(pages)]
