@@ -10,11 +10,14 @@ candidate is reported if a window's Shannon entropy reaches the limit of the can
 and nothing on the allow list explains it. Strings that overlap a pattern's span are not reported again.
 
 Spans are ``kind:start:end`` in code points, end exclusive, by start and then by kind in the order
-above. All work is column expressions. A missing text counts as empty and has no spans.
+above. All work is column expressions, whose time grows with the length of the text and not with its
+square. A missing text counts as empty and has no spans; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,10 +39,18 @@ ENTROPY = {"^[0-9A-Fa-f]+$": 3.0, "^[A-Za-z0-9]+$": 3.6, "": 3.7}
 ALLOWED = (
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
-    r"^/?([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*/?$",
+    r"^/?([A-Za-z]+|[0-9]{1,4})([/_=-]+([A-Za-z]+|[0-9]{1,4}))*+/?$",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^(iVBORw0KGgo|/9j/|R0lGOD)",
 )
+#: Matches whose positions are added up together, so that no long list is copied at every match.
+BLOCK = 128
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _spans(text: Column, pattern: str, kind: int, values: Column | None = None) -> Column:
@@ -48,37 +59,57 @@ def _spans(text: Column, pattern: str, kind: int, values: Column | None = None)
     The pieces between matches and the matches themselves add up to the text, which gives positions.
     """
     pieces, matches = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), 0)
-    lengths = F.arrays_zip(
-        F.transform(pieces, lambda p: F.char_length(p)).alias("gap"),
-        matches.alias("match"),
-        (matches if values is None else values).alias("value"),
-    )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>").alias("spans"))
+    parts = F.arrays_zip(pieces.alias("gap"), matches.alias("match"), (matches if values is None else values).alias("value"))
+    parts = F.transform(parts, lambda x: F.struct(
+        F.char_length(x["gap"]).alias("gap"), F.coalesce(F.char_length(x["match"]), F.lit(0)).alias("length"), x["value"].alias("value")
+    ))
 
-    def step(state: Column, x: Column) -> Column:
+    def place(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
-        end = begin + F.char_length(x["match"])
+        end = begin + x["length"]
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(
-            F.coalesce(end, begin).alias("at"),
-            F.when(x["match"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"),
-        )
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    def place_block(state: Column, block: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return _once(F.aggregate(block, begin, place), lambda placed: F.struct(
+            placed["at"].alias("at"), F.concat(state["blocks"], F.array(placed["spans"])).alias("blocks")
+        ))
+
+    blocks = _once(parts, lambda p: F.transform(
+        F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda i: F.slice(p, i, F.lit(BLOCK))
+    ))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    found = F.aggregate(blocks, start, place_block, lambda state: F.flatten(state["blocks"]))
+    found = F.filter(found, lambda s: s["value"].isNotNull())
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(SPANS))
 
-    found = F.aggregate(lengths, start, step, lambda state: state["spans"])
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
+
+def _overlaps(spans: Column, other: Column) -> Column:
+    """Whether a span shares characters with one of ``spans``, which are in order and apart from each other.
+
+    A binary search counts the spans that begin before the other's end; the last of them reaches furthest.
+    """
+    steps = F.array(*[F.lit(2**i) for i in range(30, -1, -1)])
+    before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (step <= F.size(spans) - n) & (F.get(spans, n + step - 1)["start"] < other["end"]), n + step
+    ).otherwise(n))
+    return F.when(F.size(spans) == 0, False).otherwise(F.coalesce(F.get(spans, before - 1)["end"] > other["start"], F.lit(False)))
 
 
 def _count_term(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
 
-def window_entropy(value: Column) -> Column:
-    """The highest Shannon entropy, in bits, of WINDOW neighbouring characters of a string."""
+def window_entropy(value: Column, enough: Column | None = None) -> Column:
+    """The highest Shannon entropy, in bits, of WINDOW neighbouring characters of a string.
 
-    def step(state: Column, i: Column) -> Column:
-        window, new = state["window"], F.substring(value, i, F.lit(1))
-        full = i > WINDOW
+    Reading stops to count once a window has ``enough``.
+    """
+
+    def step(state: Column, new: Column) -> Column:
+        window = state["window"]
+        full = F.char_length(window) == WINDOW
         old = F.when(full, F.substring(window, 1, 1)).otherwise("")
         count = lambda text, c: (F.char_length(text) - F.char_length(F.replace(text, c))).cast("double")
         leaving = F.when(full, count(window, old)).otherwise(0.0)
@@ -88,13 +119,14 @@ def window_entropy(value: Column) -> Column:
             state["total"] - _count_term(leaving) + _count_term(leaving - 1)
             - _count_term(entering) + _count_term(entering + 1)
         )
-        entropy = F.when(i >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(
+        entropy = F.when(F.char_length(rest) == WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
+        moved = F.struct(
             F.concat(rest, new).alias("window"), total.alias("total"), F.greatest(state["most"], entropy).alias("most")
         )
+        return moved if enough is None else F.when(state["most"] >= enough, state).otherwise(moved)
 
     start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(value)), start, step, lambda state: state["most"])
+    return F.aggregate(F.split(value, ""), start, step, lambda state: state["most"])
 
 
 def looks_random(value: Column) -> Column:
@@ -105,7 +137,7 @@ def looks_random(value: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | F.regexp_like(value, F.lit(pattern))
-    return F.when(allowed, False).otherwise(window_entropy(value) >= limit)
+    return F.when(allowed, False).otherwise(_once(limit, lambda bits: window_entropy(value, bits) >= bits))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -120,12 +152,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         _spans(text, CANDIDATE, 3).alias("candidates"),
     )
     base = found.withColumn("base", F.concat("assign", "access", "hex"))
-    fresh = F.filter(
-        "candidates",
-        lambda c: F.when(F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])), False).otherwise(
-            looks_random(c["value"])
-        ),
-    )
+    # Key ids and hex digits consist of candidate characters, so they lie whole within a candidate.
+    holds = lambda c: F.regexp_like(c["value"], F.lit(f"{ACCESS}|{HEX}"))
+    fresh = F.filter("candidates", lambda c: F.when(holds(c) | _overlaps(F.col("assign"), c), False).otherwise(looks_random(c["value"])))
     plain = lambda spans: F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
     return base.select("doc_id", plain(F.col("base")).alias("base"), plain(F.concat("base", fresh)).alias("spans"))
 
