@@ -9,6 +9,11 @@ NOTICES = {
         "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
         "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.",
     ),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with "
@@ -67,6 +72,7 @@ NOTICES = {
 #: Identifiers of the SPDX licence list by family.
 SPDX = {
     "MIT": ("MIT",),
+    "ISC": ("ISC",),
     "Apache-2.0": ("Apache-2.0",),
     "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
     "GPL": ("GPL-2.0", "GPL-3.0"),
@@ -81,6 +87,7 @@ SPDX = {
 }
 _NAMES = {
     "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
     "Apache-2.0": ("Apache License", "Apache License, Version 2.0"),
     "BSD": ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License"),
     "GPL": ("GNU General Public License",),
@@ -95,3 +102,13 @@ _NAMES = {
 }
 #: Titles and SPDX tags that name a licence in a line of their own.
 TITLES = {family: (*names, *(f"SPDX-License-Identifier: {i}" for i in SPDX[family])) for family, names in _NAMES.items()}
+
+#: Sentences that speak of licences without granting one: examples of the unknown class.
+MENTIONS = (
+    "We do not accept code under the GNU Affero General Public License in this product.",
+    "Ask the legal team before you copy anything that is under the GNU Lesser General Public License.",
+    "The committee compared the MIT License with the Apache License and chose neither of them.",
+    "Many projects moved from the BSD License to the Mozilla Public License in those years.",
+    "Her talk explained how a Creative Commons licence differs from the public domain.",
+    "The last page of the old book said all rights reserved in very small letters.",
+)

@@ -2,15 +2,18 @@
 
 A logistic regression over sparse word n-grams (one and two words) classifies every paragraph (line) as
 one of the families of ``licence_texts`` or as unknown. It is trained on the notices, on parts of them,
-and on a bounded sample of the corpus's own paragraphs as the unknown class. The probability that a
-family needs is calibrated on further such paragraphs, so that almost none of them is accepted. A
-prediction counts only if the paragraph also shares most of its n-grams with a notice of the family, or
-holds all those of a licence's title or SPDX tag; for the latter, any family more likely than unknown will do.
+and on a bounded sample of the corpus's own paragraphs as the unknown class, those that mention licences
+without wording of a notice included. The probability that a family needs is calibrated on further such
+paragraphs, so that almost none of them is accepted. A prediction counts only if the paragraph also shares
+most of its n-grams with a notice of the family, one that no other family has among them, or if it is a line
+with little more than a licence's title or SPDX tag; for the latter, any family more likely than unknown will
+do. Reserved rights mean a proprietary text only where no licence is granted beside them.
 
 Copies of a text are scored each for itself, so their number does not change the verdict.
 
 Scoring is column expressions and one broadcast join with the model's non-zero weights, which number
-FEATURES at most. A missing or empty text has no paragraphs and no licence.
+FEATURES at most. A missing or empty text has no paragraphs and no licence; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -19,11 +22,11 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import lower_ascii, sized_broadcast, stored, whole_text
-from shoplake.llm.licence_texts import NOTICES, TITLES
+from shoplake.llm.licence_texts import MENTIONS, NOTICES, TITLES
 
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *NOTICES)
@@ -37,8 +40,12 @@ FALSE_ALARMS = 0.001
 EXCERPT, STRIDE = 12, 4
 #: The share of the shorter side's n-grams that a paragraph and a notice must have in common.
 COMMON = 0.6
+#: The same where the notice is the shorter side, as it is a small part of the paragraph.
+CONTAINED = 0.8
 #: N-grams that they share at least: those of three words in a row.
 LEAST_COMMON = 5
+#: N-grams that a line may hold beside those of a title: two more words, as in "GPL-2.0-or-later".
+BESIDE_TITLE = 4
 
 
 def word_grams(text: Column) -> Column:
@@ -61,6 +68,17 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return text.select("row_no", "text_hash", F.posexplode_outer("lines").alias("place", "paragraph"))
 
 
+def _worded(paragraphs: DataFrame) -> DataFrame:
+    """The paragraphs (text_hash, place) that may be notices: they speak of licences and share most n-grams with a notice."""
+    lines = [(text,) for kind in (NOTICES, TITLES) for texts in kind.values() for text in texts]
+    known = paragraphs.sparkSession.createDataFrame(lines, "notice string").withColumn("grams", word_grams(F.col("notice")))
+    named = paragraphs.where(F.regexp_like("paragraph", F.lit("(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut")))
+    split = lambda rows, *columns: rows.select(*columns, F.size("grams").alias(f"{columns[0]}_size"), F.explode("grams").alias("gram"))
+    met = split(named.withColumn("grams", word_grams(F.col("paragraph"))), "place", "text_hash").join(F.broadcast(split(known, "notice")), "gram")
+    shared = met.groupBy("text_hash", "place", "notice", "place_size", "notice_size").count()
+    return shared.where((F.col("count") >= LEAST_COMMON) & (F.col("count") >= COMMON * F.least("place_size", "notice_size"))).select("text_hash", "place")
+
+
 def _examples(docs: DataFrame) -> DataFrame:
     """Labelled training rows (family index, grams) and calibration rows (NULL index)."""
     rows = []
@@ -70,13 +88,13 @@ def _examples(docs: DataFrame) -> DataFrame:
             parts = [words[i:i + EXCERPT] for i in range(0, max(1, len(words) - EXCERPT // 2), STRIDE)] if len(words) > EXCERPT else []
             rows += [(float(index), notice)] * 5 + [(float(index), " ".join(p)) for p in parts]
         rows += [(float(index), title) for title in TITLES[family]] * 20
+    rows += [(0.0, mention) for mention in MENTIONS] * 5
     known = docs.sparkSession.createDataFrame(rows, "label double, paragraph string")
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).where("length(text) > 0")
     lowest = stored(texts.select("text_hash").distinct().orderBy("text_hash").limit(UNKNOWN_PARAGRAPHS // 4), "ordinary-texts")
     first = texts.join(F.broadcast(lowest), "text_hash", "left_semi").dropDuplicates(["text_hash"])
     ordinary = stored(_paragraphs(first), "ordinary-paragraphs")
-    names = F.lit("(?i)licen[cs]|copyright|rights reserved|public domain")
-    ordinary = ordinary.where(~F.regexp_like("paragraph", names)).orderBy(F.xxhash64("text_hash", "place")).limit(UNKNOWN_PARAGRAPHS)
+    ordinary = ordinary.join(_worded(ordinary), ["text_hash", "place"], "left_anti").orderBy(F.xxhash64("text_hash", "place")).limit(UNKNOWN_PARAGRAPHS)
     split = F.when(F.pmod(F.xxhash64("place", "text_hash"), F.lit(2)) == 0, 0.0)
     return known.unionByName(ordinary.select(split.alias("label"), "paragraph")).select("label", word_grams(F.col("paragraph")).alias("grams"))
 
@@ -131,15 +149,24 @@ def find_licences(docs: DataFrame) -> DataFrame:
     known = [(f, n, kind is TITLES) for kind in (NOTICES, TITLES) for f, texts in kind.items() for n in texts]
     notices = docs.sparkSession.createDataFrame(known, "family string, notice string, title boolean")
     notices = notices.select("family", word_grams(F.col("notice")).alias("notice"), "title")
+    families = F.size(F.collect_set("family").over(Window.partitionBy("gram")))
+    own = notices.select("family", F.explode("notice").alias("gram")).withColumn("families", families).where("families = 1")
+    notices = notices.join(own.groupBy("family").agg(F.collect_set("gram").alias("own")), "family")
     hashes = stored(predicted.select("text_hash").distinct(), "licensed-texts")
     texts = docs.withColumn("text_hash", F.xxhash64(whole_text())).select("text", "text_hash")
     texts = texts.join(sized_broadcast(hashes), "text_hash", "left_semi")
     paragraphs = _paragraphs(texts).dropDuplicates(["text_hash", "place"]).join(predicted, ["text_hash", "place"])
     compared = paragraphs.withColumn("grams", word_grams(F.col("paragraph"))).join(F.broadcast(notices), "family")
     shared = F.size(F.array_intersect("grams", "notice"))
-    match = F.when(F.col("title"), (shared == F.size("notice")).cast("double")).when(F.col("sure") & (shared >= LEAST_COMMON), shared / F.least(F.size("grams"), F.size("notice"))).otherwise(0.0)
+    size, whole = F.size("grams"), F.size("notice")
+    titled = (shared == whole) & (size <= whole + BESIDE_TITLE)
+    share = shared / F.least(size, whole)
+    worded = F.col("sure") & (shared >= LEAST_COMMON) & F.arrays_overlap("grams", "own") & ((size <= whole) | (share >= CONTAINED))
+    match = F.when(F.col("title"), titled.cast("double")).when(worded, share).otherwise(0.0)
     confirmed = (
         compared.groupBy("text_hash", "place", "family", "probability").agg(F.max(match).alias("match")).where(F.col("match") >= COMMON)
+        .withColumn("granted", F.max(F.col("family") != "proprietary").over(Window.partitionBy("text_hash")))
+        .where("family != 'proprietary' or not granted")
         .groupBy("text_hash")
         .agg(F.sort_array(F.collect_set("family")).alias("licences"), F.sort_array(F.collect_list(F.struct("place", "family", "probability", "match"))).alias("notices"))
     )

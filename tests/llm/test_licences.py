@@ -29,6 +29,24 @@ def test_titles_and_tags_are_found(spark):
     assert {i: found for i, found in got.items() if found} == {i: [family] for i, (family, _) in want.items()} | {2000: ["GPL"]}
 
 
+def test_mentions_are_no_notices(spark):
+    gpl = "\n".join([
+        "This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+        "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version.",
+    ])
+    bsd = f"Copyright (c) 2020, The Authors. All rights reserved.\n{NOTICES['BSD'][-1]}"
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose\nwith or without fee is hereby granted, "
+           "provided that the above copyright notice\nand this permission notice appear in all copies.")
+    cases = [
+        ("We do not use code under the GNU General Public License", []), ("The sign said \"all rights reserved\", which nobody had read.", []),
+        (bsd, ["BSD"]), (gpl, ["GPL"]), (isc, ["ISC"]), ("Copyright 2020 The Authors. All rights reserved.", ["proprietary"]),
+    ]
+    rows = [(i, prose(i, 120)) for i in range(100)] + [(1000 + i, text) for i, (text, _) in enumerate(cases)]
+    got = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [got[1000 + i] for i in range(len(cases))] == [want for _, want in cases]
+    assert not any(got[i] for i in range(100))
+
+
 def test_copies_do_not_change_the_verdict(spark):
     rows = [(i, prose(i, 120)) for i in range(100)]
     rows += [(1000, f"{prose(500, 60)}\n{NOTICES['MIT'][0]}")]
