@@ -1,20 +1,24 @@
 """Score texts with a hashed maximum-entropy language model over word classes.
 
-A token's probability is factored: first its class given the words before it, then the token within its
-class. Classes and history buckets are parts of a word's 64-bit hash. The class is predicted by a log-linear
-model with hashed features: the previous word (bigram), the two previous words (trigram), and the word
-two places back (skip). Within a class, tokens share the probability by their counts plus one, with one
-share left for unseen words.
-
-Learning reads every training document once. Tasks count tokens, and classes by history; Spark adds the
-counts up. Gradient updates then run over the history counts, spread over the cluster; one row of
-gradients per feature reaches the Spark driver. Scoring reads the documents again in numpy batches. The
-counts of frequent words are sent to every task; other words take a shuffle, so the vocabulary may grow
-without bound.
+A token's probability is factored: its class given the words before it, its subclass, its group within the
+subclass, then the token within its group. Each of the first three steps is a softmax over 16 branches with
+hashed features of the history: the previous word (bigram), the two previous words (trigram), and the word two
+places back (skip). Each feature has weights of its own at every node of the class tree. Within a group, tokens
+share the probability by their counts plus one, with one share left for unseen words. There are 4,096 groups, so
+a frequent word has most of its group to itself.
+
+All training documents take part in every count and every update. An update learns one kind of feature on top of
+those before it: tasks add up how often each feature saw each branch, and how often the model so far expects it;
+Spark sums these by feature, and the difference on the log scale sets the weights.
+The number of weight rows grows with the training tokens, up to MOST_SLOTS, which bounds what each task holds
+(64 bytes a row). Beyond that, features share rows more often; raise it where Python workers have more memory.
+
+Scoring reads the words again in numpy batches. The counts of frequent words are sent to every task; other
+words take a shuffle, so the vocabulary may grow without bound.
 
 Tokens are the text's words (A to Z in lower case) and one end token. Documents whose CRC-32 of the id's
 text, modulo FOLDS, equals HELD_OUT are scored but not learned from. A missing text counts as empty and
-has just the end token.
+has just the end token. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,105 +31,114 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import hash_arrays, hashed_words, mixed, stored
+from shoplake.llm.common import hashed_words, mixed, stored
 
 FOLDS, HELD_OUT = 7, 2
-CLASSES, BUCKETS = 64, 32
-FEATURES = 1024
-UPDATES, STEP, PRIOR = 12, 0.6, 30.0
+#: The class tree: three steps of 16 branches lead to a group. NODES holds the number of each step's first node.
+BRANCHES, GROUPS, NODES = 16, 4096, (0, 1, 17)
+#: Rows of weights: one for TOKENS_PER_SLOT training tokens, within these limits (powers of two).
+TOKENS_PER_SLOT, LEAST_SLOTS, MOST_SLOTS = 1024, 1 << 16, 1 << 19
+#: Tokens without evidence that each weight starts with.
+PRIOR = 30.0
+#: Tokens that are worked on at a time.
+BLOCK = 1 << 17
 #: Words whose counts every task holds, at most (16 bytes each).
 FREQUENT_WORDS = 500_000
 END = 0x51ED270B9F2A6D37
-TOKEN, HISTORY = 0, 1
 
 
 def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT, F.lit(False))
 
 
-def word_class(words: np.ndarray) -> np.ndarray:
-    return ((words >> np.uint64(40)) % np.uint64(CLASSES)).astype(np.int64)
+def word_group(words: np.ndarray) -> np.ndarray:
+    return ((words >> np.uint64(40)) % np.uint64(GROUPS)).astype(np.int64)
 
 
-def history(words: np.ndarray) -> np.ndarray:
-    """The history of each token of one document: the buckets of the two words before it."""
-    bucket = np.concatenate([[0, 0], (words >> np.uint64(20)) % np.uint64(BUCKETS)]).astype(np.int64)
-    return bucket[:-2] * BUCKETS + bucket[1:-1]
+def histories(words: np.ndarray) -> list[np.ndarray]:
+    """Bigram, trigram and skip features of each token's history, for whole documents that each end in END."""
+    last = np.concatenate([[np.uint64(END)], words[:-1]])
+    back = np.concatenate([[np.uint64(END)], last[:-1]])
+    back[last == END] = END
+    return [mixed(last), mixed(last + mixed(back + np.uint64(2))), mixed(back + np.uint64(1))]
 
 
-def features() -> np.ndarray:
-    """The three hashed features of every history."""
-    both = np.arange(BUCKETS * BUCKETS, dtype=np.uint64)
-    back, last = both // np.uint64(BUCKETS), both % np.uint64(BUCKETS)
-    kinds = (last, both + np.uint64(1 << 20), back + np.uint64(1 << 30))
-    return np.stack([mixed(k + np.uint64(1)) % np.uint64(FEATURES) for k in kinds], 1).astype(np.int64)
+def tree_bias(sizes: np.ndarray) -> np.ndarray:
+    """Log share of every branch in its node, from the sizes of the groups."""
+    levels = [sizes.reshape(-1, BRANCHES, GROUPS // BRANCHES ** (step + 1)).sum(2) for step in range(len(NODES))]
+    nodes = np.concatenate(levels)
+    return np.log(nodes / nodes.sum(1, keepdims=True)).astype(np.float32)
 
 
-def class_log_probabilities(weights: np.ndarray, bias: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class for each row of active features."""
-    scores = weights[active].sum(1) + bias
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def steps(words: np.ndarray, bias: np.ndarray, weights: np.ndarray, learned: int = 3) -> Iterator[tuple]:
+    """Each step down the class tree, by blocks: (block, groups, weight rows by feature, branch taken, log probabilities).
 
+    Only the first ``learned`` kinds of features have a say.
+    """
+    features, shift = histories(words), np.uint64(65 - len(weights).bit_length())
+    for start in range(0, len(words), BLOCK):
+        block = slice(start, start + BLOCK)
+        groups = word_group(words[block])
+        for step, first in enumerate(NODES):
+            node, branch = first + (groups >> (12 - 4 * step)), (groups >> (8 - 4 * step)) % BRANCHES
+            place = mixed(node.astype(np.uint64) + np.uint64(1))
+            slots = [(mixed(f[block] ^ place) >> shift).astype(np.int64) for f in features]
+            scores = bias.take(node, 0)
+            for rows in slots[:learned]:
+                scores += weights.take(rows, 0)
+            scores -= np.log(np.exp(scores) @ np.ones(BRANCHES, np.float32))[:, None]
+            yield block, groups, slots, branch, scores
+
+
+def flat_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a batch in a row, and where each document starts."""
+    column = batch.column("words")
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), column.offsets.to_numpy()[:-1] - column.offsets[0].as_py()
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = np.zeros(BUCKETS * BUCKETS * CLASSES, np.int64)
-
-    def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys), pa.array(counts)], ["kind", "key", "n"])
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [np.append(w, np.uint64(END)) for w in hash_arrays(batch.column("words"))]
-        if texts:
-            words = np.concatenate(texts)
-            cells += np.bincount(np.concatenate([history(t) for t in texts]) * CLASSES + word_class(words), minlength=len(cells))
-            keys, counts = np.unique(words, return_counts=True)
-            yield rows(TOKEN, keys.view(np.int64), counts.astype(np.int64))
-    used = np.flatnonzero(cells)
-    yield rows(HISTORY, used, cells[used])
-
-
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each token occurs, and each class after each history."""
-    counted = hashed_words(docs).mapInArrow(_counted, "kind int, key bigint, n bigint")
-    return stored(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")), "token-counts")
+        keys, counts = np.unique(flat_words(batch)[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
 
 
-def fit_classes(counts: DataFrame, sizes: np.ndarray) -> np.ndarray:
-    """Log-10 probability of each class after each history, by distributed gradient updates.
+def fit_weights(training: DataFrame, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Weights of every hashed feature for the 16 branches of a node, by distributed gradient updates.
 
-    ``sizes`` holds each class's tokens, plus one for each of its words and one for unseen words. The
-    counts are raised to these sizes, so that a class has room for words not met yet.
+    ``sizes`` holds each group's tokens (``counts``), plus one for each of its words and one for unseen words.
+    Tokens weigh as much more as their group was enlarged, so that it keeps room for words not met yet.
     """
-    split = counts.where(F.col("kind") == HISTORY).select(F.floor(F.col("key") / CLASSES).alias("history"), (F.col("key") % CLASSES).alias("class"), "n")
-    observed = stored(split.groupBy("history").agg(F.collect_list(F.struct("class", "n")).alias("classes")).repartition(8), "class-histories")
-    active, weights = features(), np.zeros((FEATURES, CLASSES))
-    totals = {r["class"]: r.n for r in split.groupBy("class").agg(F.sum("n").alias("n")).collect()}
-    bias, raised = np.log(sizes / sizes.sum()), sizes / np.array([totals.get(c, 0) or 1 for c in range(CLASSES)])
+    context = training.sparkSession.sparkContext
+    slots = min(max(LEAST_SLOTS, 1 << (int(counts.sum()) // TOKENS_PER_SLOT).bit_length()), MOST_SLOTS)
+    weights, bias, raised = np.zeros((slots, BRANCHES), np.float32), tree_bias(sizes), sizes / np.maximum(counts, 1)
+    seen, expected = [f"seen{b}" for b in range(BRANCHES)], [f"expected{b}" for b in range(BRANCHES)]
 
-    def gradients(now: np.ndarray):
+    def gradients(shared, kind: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, seen = np.zeros((FEATURES, CLASSES)), np.zeros(FEATURES)
+            now = shared.value
+            found, guessed = np.zeros(BRANCHES * slots), np.zeros((BRANCHES, slots))
             for batch in batches:
-                for row in batch.to_pylist():
-                    found, on = np.zeros(CLASSES), active[row["history"]]
-                    for cell in row["classes"]:
-                        found[cell["class"]] = cell["n"] * raised[cell["class"]]
-                    expected = found.sum() * np.exp(class_log_probabilities(now, bias, on[None, :])[0])
-                    np.add.at(total, on, found - expected)
-                    np.add.at(seen, on, found.sum())
-            used = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used]), pa.array(list(total[used]), pa.list_(pa.float64()))], ["feature", "seen", "gradient"])
+                for _, groups, rows, branch, scores in steps(flat_words(batch)[0], bias, now, kind):
+                    weight = raised.take(groups)
+                    np.add.at(found, branch * slots + rows[kind], weight)
+                    for b, chance in enumerate(np.exp(scores.T, order="C") * weight):
+                        guessed[b] += np.bincount(rows[kind], chance, slots)
+            found = found.reshape(BRANCHES, slots)
+            used = np.flatnonzero(found.any(0))
+            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used].astype(np.float32)) for x in (*found, *guessed))], ["slot", *seen, *expected])
 
         return run
 
-    for _ in range(UPDATES):
-        parts = observed.mapInArrow(gradients(weights), "feature bigint, seen double, gradient array<double>")
-        added = parts.groupBy("feature").agg(F.sum("seen").alias("seen"), *[F.sum(F.get("gradient", F.lit(c))).alias(f"g{c}") for c in range(CLASSES)])
-        share = np.exp(bias)
-        for row in added.collect():
-            weights[row.feature] += STEP * np.clip((np.array(row[2:]) - PRIOR * weights[row.feature]) / (share * row.seen + PRIOR), -2, 2)
-    return class_log_probabilities(weights, bias, active) / np.log(10)
+    moves = F.array(*[F.ln((F.col(s) + PRIOR) / (F.col(e) + PRIOR)).cast("float") for s, e in zip(seen, expected, strict=True)])
+    # One task for each core, because each sends sums for nearly all rows of weights.
+    training = training.coalesce(context.defaultParallelism)
+    for kind in range(3):
+        shared = context.broadcast(weights)
+        parts = training.mapInArrow(gradients(shared, kind), "slot bigint, " + ", ".join(f"{c} float" for c in seen + expected))
+        moved = parts.groupBy("slot").agg(*[F.sum(c).alias(c) for c in seen + expected]).select("slot", moves.alias("move")).toArrow()
+        weights[moved["slot"].to_numpy()] += moved["move"].combine_chunks().flatten().to_numpy().reshape(-1, BRANCHES)
+        shared.destroy()
+    return weights
 
 
 def frequent_words(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -151,41 +164,48 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``base_score`` is the log-10 probability under counts plus one without any history, ``score`` that of
     the model.
     """
-    spark = docs.sparkSession
-    counts = count_corpus(docs.where(~held_out()))
-    tokens = counts.where(F.col("kind") == TOKEN).select("key", "n")
-    of_class = F.pmod(F.shiftrightunsigned("key", 40), F.lit(CLASSES)).alias("class")
-    sizes = np.ones(CLASSES)
-    train_tokens = vocabulary = 0
-    for row in tokens.groupBy(of_class).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        sizes[row["class"]] += row.n + row.words
-        train_tokens, vocabulary = train_tokens + row.n, vocabulary + row.words
-    shared = spark.sparkContext.broadcast((*frequent_words(tokens), fit_classes(counts, sizes), np.log10(sizes)))
+    with_end = F.concat("words", F.array(F.lit(END)))
+    words = stored(hashed_words(docs, "doc_id", held_out().alias("held_out")).withColumn("words", with_end), "hashed-words")
+    training = words.where("NOT held_out").select("words")
+    tokens = stored(training.mapInArrow(_counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")), "token-counts")
+    of_group = F.pmod(F.shiftrightunsigned("key", 40), F.lit(GROUPS)).alias("group")
+    sizes, counts, vocabulary = np.ones(GROUPS), np.zeros(GROUPS), 0
+    for row in tokens.groupBy(of_group).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        sizes[row.group] += row.n + row.words
+        counts[row.group], vocabulary = row.n, vocabulary + row.words
+    train_tokens = int(counts.sum())
+    model = (*frequent_words(tokens), fit_weights(training, sizes, counts), tree_bias(sizes), np.log10(sizes))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times, by_history, class_size = shared.value
+        known, times, weights, bias, group_size = shared.value
         log_times, number = np.log10(times + 1.0), TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows = []
-            for words in hash_arrays(batch.column("words")):
-                words = np.append(words, np.uint64(END))
-                classes = word_class(words)
-                model = by_history[history(words), classes].sum() - class_size[classes].sum()
-                place = np.searchsorted(known, words)
-                place[place == len(known)] = 0
-                hit = known[place] == words if len(known) else np.zeros(len(words), bool)
-                rare, repeats = np.unique(words[~hit], return_counts=True)
-                rows.append((number, len(words), int(hit.sum()), log_times[place[hit]].sum(), model, rare.view(np.int64), repeats))
-                number += 1
-            columns = list(zip(*rows, strict=True)) or [[]] * 7
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            flat, starts = flat_words(batch)
+            if not len(starts):
+                continue
+            chance = -group_size[word_group(flat)]
+            for block, _, _, branch, scores in steps(flat, bias, weights):
+                chance[block] += scores[np.arange(len(branch)), branch] / np.log(10)
+            place = np.searchsorted(known, flat)
+            place[place == len(known)] = 0
+            hit = known[place] == flat if len(known) else np.zeros(len(flat), bool)
+            frequent = np.where(hit, log_times[place], 0.0) if len(known) else np.zeros(len(flat))
+            lengths = np.diff(np.append(starts, len(flat)))
+            rare = [np.unique(flat[a:a + n][~hit[a:a + n]], return_counts=True) for a, n in zip(starts, lengths, strict=True)]
+            lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                [
+                    batch.column("doc_id"), batch.column("held_out"), pa.array(number + np.arange(len(starts))), pa.array(lengths.astype(np.int64)),
+                    pa.array(np.add.reduceat(hit.astype(np.int64), starts)), pa.array(np.add.reduceat(frequent, starts)), pa.array(np.add.reduceat(chance, starts)),
+                    pa.array([r[0].view(np.int64) for r in rare], lists), pa.array([r[1] for r in rare], lists),
+                ],
                 ["doc_id", "held_out", "row_no", "n_tokens", "n_frequent", "frequent_score", "model", "rare", "times"],
             )
+            number += len(starts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = stored(hashed_words(docs, "doc_id", held_out().alias("held_out")).mapInArrow(
+    scored = stored(words.mapInArrow(
         run, f"doc_id {kind}, held_out boolean, row_no bigint, n_tokens bigint, n_frequent bigint, frequent_score double, "
         "model double, rare array<bigint>, times array<bigint>"), "text-scores")
     rare = scored.select("row_no", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row_no", F.col("x.rare").alias("key"), "x.times")

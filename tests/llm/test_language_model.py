@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shoplake.llm import language_model
@@ -49,5 +50,22 @@ def test_held_out_documents_score_better_than_without_history(spark, sf001):
     assert base < model < 0
 
 
+def test_chances_of_all_groups_add_up_to_one():
+    pick = np.random.default_rng(3)
+    bias, weights = language_model.tree_bias(pick.integers(1, 99, language_model.GROUPS).astype(float)), pick.normal(size=(1 << 10, 16)).astype(np.float32)
+    total = 0.0
+    for group in range(language_model.GROUPS):
+        words = np.array([5 << 40, 9 << 40, group << 40], np.uint64)
+        total += np.exp(sum(scores[2, branch[2]] for _, _, _, branch, scores in language_model.steps(words, bias, weights)))
+    assert total == pytest.approx(1, abs=1e-4)
+
+
+def test_known_word_pairs_gain_most(spark):
+    """Made-up texts in which each word decides the next one, while all words are equally frequent."""
+    docs = spark.createDataFrame([(i, " ".join(f"w{(i + k) % 50}" for k in range(200))) for i in range(200)], "doc_id bigint, text string")
+    base, model, tokens = language_model.score_texts(docs).where("held_out").selectExpr("sum(base_score)", "sum(score)", "sum(n_tokens)").first()
+    assert base / tokens < -1.5 and model / tokens > -0.4
+
+
 def test_empty_table(no_docs):
     assert language_model.score_texts(no_docs).count() == 0
