@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import dates
 from shoplake.functions.flatten import flatten_structs
 from shoplake.operators import (
-    analytics, attribution, monthly, quality, reconcile, reports, segments, sessions, staging, star, validation,
+    analytics, attribution, margins, monthly, quality, reconcile, reports, segments, sessions, staging, star, validation,
 )
 from shoplake.plans.concurrent import run_all
 from shoplake.schemas import DOWNLOAD_SCHEMA, FILE_DOWNLOADS, SHOP_TABLES, shop_contract
@@ -425,6 +425,11 @@ def monthly_downloads(spark: SparkSession, root: str) -> DataFrame:
     return monthly.monthly_downloads(*_raw(spark, root, "file_downloads"))
 
 
+def gross_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Earnings after the cost of goods, per department, category and brand, with subtotals."""
+    return margins.gross_margin(*_raw(spark, root, "order_items", "inventory_items"))
+
+
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Five segments of buyers with similar recency, order count and spending."""
     return segments.customer_segments(*_raw(spark, root, "order_items"))

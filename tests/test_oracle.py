@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare, duck_connection
 from shoplake.functions import dates
-from shoplake.operators import analytics, attribution, monthly, quality, reconcile, reports, sessions, staging, star
+from shoplake.operators import analytics, attribution, margins, monthly, quality, reconcile, reports, sessions, staging, star
 from shoplake.plans import queries as q
 from shoplake.plans import runs, warehouse
 from shoplake.sources import downloads
@@ -61,6 +61,7 @@ CASES = [
     (q.last_touch_revenue, attribution.LAST_TOUCH_REVENUE_SQL),
     (q.session_funnel, sessions.SESSION_FUNNEL_SQL),
     (q.reconcile_revenue, reconcile.RECONCILE_REVENUE_SQL),
+    (q.gross_margin, margins.GROSS_MARGIN_SQL),
     (q.stock_ledger, monthly.STOCK_LEDGER_SQL),
     (q.monthly_downloads, monthly.MONTHLY_DOWNLOADS_SQL),
     (runs.write_shop_parquet, runs.WRITTEN_ORDERS_SQL),
