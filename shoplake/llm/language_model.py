@@ -41,7 +41,7 @@ TOKENS_PER_SLOT, LEAST_SLOTS, MOST_SLOTS = 1024, 1 << 16, 1 << 19
 #: Tokens without evidence that each weight starts with.
 PRIOR = 30.0
 #: Tokens that are worked on at a time.
-BLOCK = 1 << 17
+BLOCK = 1 << 15
 #: Words whose counts every task holds, at most (16 bytes each).
 FREQUENT_WORDS = 500_000
 END = 0x51ED270B9F2A6D37
@@ -55,12 +55,16 @@ def word_group(words: np.ndarray) -> np.ndarray:
     return ((words >> np.uint64(40)) % np.uint64(GROUPS)).astype(np.int64)
 
 
-def histories(words: np.ndarray) -> list[np.ndarray]:
-    """Bigram, trigram and skip features of each token's history, for whole documents that each end in END."""
-    last = np.concatenate([[np.uint64(END)], words[:-1]])
-    back = np.concatenate([[np.uint64(END)], last[:-1]])
+def histories(words: np.ndarray, start: int, kinds: int) -> list[np.ndarray]:
+    """The first ``kinds`` of bigram, trigram and skip features of the tokens in the block at ``start``.
+
+    ``words`` holds whole documents that each end in END.
+    """
+    before = np.concatenate([np.full(2, END, np.uint64), words[max(start - 2, 0):start + BLOCK]])[-len(words[start:start + BLOCK]) - 2:]
+    last, back = before[1:-1], before[:-2].copy()
     back[last == END] = END
-    return [mixed(last), mixed(last + mixed(back + np.uint64(2))), mixed(back + np.uint64(1))]
+    features = [lambda: mixed(last), lambda: mixed(last + mixed(back + np.uint64(2))), lambda: mixed(back + np.uint64(1))]
+    return [feature() for feature in features[:kinds]]
 
 
 def tree_bias(sizes: np.ndarray) -> np.ndarray:
@@ -73,20 +77,20 @@ def tree_bias(sizes: np.ndarray) -> np.ndarray:
 def steps(words: np.ndarray, bias: np.ndarray, weights: np.ndarray, learned: int = 3) -> Iterator[tuple]:
     """Each step down the class tree, by blocks: (block, groups, weight rows by feature, branch taken, log probabilities).
 
-    Only the first ``learned`` kinds of features have a say.
+    Only the first ``learned`` kinds of features have a say; the weight rows of the next kind are there to be learned.
     """
-    features, shift = histories(words), np.uint64(65 - len(weights).bit_length())
+    shift, ones = np.uint64(65 - len(weights).bit_length()), np.ones(BRANCHES, np.float32)
     for start in range(0, len(words), BLOCK):
-        block = slice(start, start + BLOCK)
+        block, features = slice(start, start + BLOCK), histories(words, start, learned + 1)
         groups = word_group(words[block])
         for step, first in enumerate(NODES):
             node, branch = first + (groups >> (12 - 4 * step)), (groups >> (8 - 4 * step)) % BRANCHES
             place = mixed(node.astype(np.uint64) + np.uint64(1))
-            slots = [(mixed(f[block] ^ place) >> shift).astype(np.int64) for f in features]
+            slots = [(mixed(f ^ place) >> shift).astype(np.int64) for f in features]
             scores = bias.take(node, 0)
             for rows in slots[:learned]:
                 scores += weights.take(rows, 0)
-            scores -= np.log(np.exp(scores) @ np.ones(BRANCHES, np.float32))[:, None]
+            scores -= np.log(np.exp(scores) @ ones)[:, None]
             yield block, groups, slots, branch, scores
 
 
@@ -110,22 +114,25 @@ def fit_weights(training: DataFrame, sizes: np.ndarray, counts: np.ndarray) -> n
     """
     context = training.sparkSession.sparkContext
     slots = min(max(LEAST_SLOTS, 1 << (int(counts.sum()) // TOKENS_PER_SLOT).bit_length()), MOST_SLOTS)
-    weights, bias, raised = np.zeros((slots, BRANCHES), np.float32), tree_bias(sizes), sizes / np.maximum(counts, 1)
+    weights, bias, raised = np.zeros((slots, BRANCHES), np.float32), tree_bias(sizes), (sizes / np.maximum(counts, 1)).astype(np.float32)
     seen, expected = [f"seen{b}" for b in range(BRANCHES)], [f"expected{b}" for b in range(BRANCHES)]
 
     def gradients(shared, kind: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             now = shared.value
-            found, guessed = np.zeros(BRANCHES * slots), np.zeros((BRANCHES, slots))
+            found, guessed = np.zeros((BRANCHES, slots), np.float32), np.zeros((BRANCHES, slots), np.float32)
             for batch in batches:
+                # Summed by batch, because small shares added to a large 32-bit total would be lost.
+                new_found, new_guessed = np.zeros(BRANCHES * slots, np.float32), np.zeros((BRANCHES, slots), np.float32)
                 for _, groups, rows, branch, scores in steps(flat_words(batch)[0], bias, now, kind):
                     weight = raised.take(groups)
-                    np.add.at(found, branch * slots + rows[kind], weight)
+                    np.add.at(new_found, branch * slots + rows[kind], weight)
                     for b, chance in enumerate(np.exp(scores.T, order="C") * weight):
-                        guessed[b] += np.bincount(rows[kind], chance, slots)
-            found = found.reshape(BRANCHES, slots)
+                        np.add.at(new_guessed[b], rows[kind], chance)
+                found += new_found.reshape(BRANCHES, slots)
+                guessed += new_guessed
             used = np.flatnonzero(found.any(0))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used].astype(np.float32)) for x in (*found, *guessed))], ["slot", *seen, *expected])
+            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used]) for x in (*found, *guessed))], ["slot", *seen, *expected])
 
         return run
 
