@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from corpus_rows import prose
 
 from shoplake.llm import quality
@@ -43,6 +44,27 @@ def test_junk_is_rejected_and_prose_kept(spark):
     assert len(kept & set(range(240))) >= 237 and not kept & set(range(1000, 1060))
 
 
+def test_every_labelled_document_takes_part(spark):
+    """Labels of three million other documents do not push out those of the 300 documents at hand."""
+    pick = random.Random(6)
+    junk = [" ".join("".join(pick.choice("bcdfgx#$%&7") for _ in range(6)) for _ in range(120)) for _ in range(60)]
+    rows = [(i, prose(i, 120)) for i in range(240)] + [(1000 + i, t) for i, t in enumerate(junk)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    own = spark.createDataFrame([(i, int(i < 1000)) for i, _ in rows if i % 2 == 0], "doc_id bigint, quality int")
+    labels = own.union(spark.range(10_000, 3_010_000).selectExpr("id", "1"))
+    kept = {r.doc_id for r in quality.keep_good(docs, labels).collect()}
+    assert len(kept & set(range(240))) >= 237 and not kept & set(range(1000, 1060))
+
+
+def test_percentiles_are_exact(spark):
+    pick = random.Random(7)
+    values = [round(pick.gauss(0, 1), 4) for _ in range(997)] + [0.25] * 300
+    rows = spark.createDataFrame([(v,) for v in values], "ratio double")
+    for share in (0.0, 0.001, 0.37, 0.6, 0.9, 1.0):
+        assert quality.ratio_percentile(rows, share) == pytest.approx(rows.selectExpr(f"percentile(ratio, {share}D)").first()[0], abs=1e-12)
+    assert quality.ratio_percentile(rows.where("ratio > 99"), 0.5) is None
+
+
 def test_empty_table(spark, no_docs):
     labels = spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")
     assert quality.keep_good(no_docs, labels).count() == 0
