@@ -36,6 +36,7 @@ from shoplake.llm.common import hashed_words, mixed, stored
 FOLDS, HELD_OUT = 7, 2
 #: The class tree: three steps of 16 branches lead to a group. NODES holds the number of each step's first node.
 BRANCHES, GROUPS, NODES = 16, 4096, (0, 1, 17)
+NODE_KEYS = mixed(np.arange(1, 274, dtype=np.uint64))
 #: Rows of weights: one for TOKENS_PER_SLOT training tokens, within these limits (powers of two).
 TOKENS_PER_SLOT, LEAST_SLOTS, MOST_SLOTS = 1024, 1 << 16, 1 << 19
 #: Tokens without evidence that each weight starts with.
@@ -74,24 +75,30 @@ def tree_bias(sizes: np.ndarray) -> np.ndarray:
     return np.log(nodes / nodes.sum(1, keepdims=True)).astype(np.float32)
 
 
-def steps(words: np.ndarray, bias: np.ndarray, weights: np.ndarray, learned: int = 3) -> Iterator[tuple]:
-    """Each step down the class tree, by blocks: (block, groups, weight rows by feature, branch taken, log probabilities).
+def branch_odds(words: np.ndarray, shares: np.ndarray, factors: np.ndarray, learned: int) -> Iterator[tuple]:
+    """Each step down the class tree, by blocks: (block, groups, weight rows by feature, branch taken, odds, their sums).
 
-    Only the first ``learned`` kinds of features have a say; the weight rows of the next kind are there to be learned.
+    ``shares`` and ``factors`` are the exponentials of bias and weights, so that no token needs its own. Only the first
+    ``learned`` kinds of features have a say; the weight rows of the next kind are there to be learned.
     """
-    shift, ones = np.uint64(65 - len(weights).bit_length()), np.ones(BRANCHES, np.float32)
+    shift, ones = np.uint64(65 - len(factors).bit_length()), np.ones(BRANCHES, np.float32)
     for start in range(0, len(words), BLOCK):
         block, features = slice(start, start + BLOCK), histories(words, start, learned + 1)
         groups = word_group(words[block])
         for step, first in enumerate(NODES):
             node, branch = first + (groups >> (12 - 4 * step)), (groups >> (8 - 4 * step)) % BRANCHES
-            place = mixed(node.astype(np.uint64) + np.uint64(1))
+            place = NODE_KEYS.take(node)
             slots = [(mixed(f ^ place) >> shift).astype(np.int64) for f in features]
-            scores = bias.take(node, 0)
+            odds = shares.take(node, 0)
             for rows in slots[:learned]:
-                scores += weights.take(rows, 0)
-            scores -= np.log(np.exp(scores) @ ones)[:, None]
-            yield block, groups, slots, branch, scores
+                odds *= factors.take(rows, 0)
+            yield block, groups, slots, branch, odds, odds @ ones
+
+
+def steps(words: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+    """Each step down the class tree, by blocks: (block, groups, weight rows by feature, branch taken, log probabilities)."""
+    for *step, odds, total in branch_odds(words, np.exp(bias), np.exp(weights), 3):
+        yield *step, np.log(odds / total[:, None])
 
 
 def flat_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -114,25 +121,28 @@ def fit_weights(training: DataFrame, sizes: np.ndarray, counts: np.ndarray) -> n
     """
     context = training.sparkSession.sparkContext
     slots = min(max(LEAST_SLOTS, 1 << (int(counts.sum()) // TOKENS_PER_SLOT).bit_length()), MOST_SLOTS)
-    weights, bias, raised = np.zeros((slots, BRANCHES), np.float32), tree_bias(sizes), (sizes / np.maximum(counts, 1)).astype(np.float32)
+    weights, shares, raised = np.zeros((slots, BRANCHES), np.float32), np.exp(tree_bias(sizes)), (sizes / np.maximum(counts, 1)).astype(np.float32)
+    pairs = np.arange(BRANCHES // 2)
     seen, expected = [f"seen{b}" for b in range(BRANCHES)], [f"expected{b}" for b in range(BRANCHES)]
 
     def gradients(shared, kind: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            now = shared.value
-            found, guessed = np.zeros((BRANCHES, slots), np.float32), np.zeros((BRANCHES, slots), np.float32)
+            factors = shared.value
+            found, guessed = np.zeros((2, slots * BRANCHES), np.float32)
             for batch in batches:
                 # Summed by batch, because small shares added to a large 32-bit total would be lost.
-                new_found, new_guessed = np.zeros(BRANCHES * slots, np.float32), np.zeros((BRANCHES, slots), np.float32)
-                for _, groups, rows, branch, scores in steps(flat_words(batch)[0], bias, now, kind):
+                new_found, new_guessed = np.zeros((2, slots * BRANCHES), np.float32)
+                for _, groups, rows, branch, odds, total in branch_odds(flat_words(batch)[0], shares, factors, kind):
                     weight = raised.take(groups)
-                    np.add.at(new_found, branch * slots + rows[kind], weight)
-                    for b, chance in enumerate(np.exp(scores.T, order="C") * weight):
-                        np.add.at(new_guessed[b], rows[kind], chance)
-                found += new_found.reshape(BRANCHES, slots)
+                    np.add.at(new_found, rows[kind] * BRANCHES + branch, weight)
+                    # Read as complex numbers, the chances of two branches are added at once.
+                    chances, places = odds * (weight / total)[:, None], rows[kind][:, None] * len(pairs) + pairs
+                    np.add.at(new_guessed.view(np.complex64), places.reshape(-1), chances.view(np.complex64).reshape(-1))
+                found += new_found
                 guessed += new_guessed
-            used = np.flatnonzero(found.any(0))
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used]) for x in (*found, *guessed))], ["slot", *seen, *expected])
+            found, guessed = found.reshape(slots, BRANCHES), guessed.reshape(slots, BRANCHES)
+            used = np.flatnonzero(found.any(1))
+            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used]) for x in (*found.T, *guessed.T))], ["slot", *seen, *expected])
 
         return run
 
@@ -140,7 +150,7 @@ def fit_weights(training: DataFrame, sizes: np.ndarray, counts: np.ndarray) -> n
     # One task for each core, because each sends sums for nearly all rows of weights.
     training = training.coalesce(context.defaultParallelism)
     for kind in range(3):
-        shared = context.broadcast(weights)
+        shared = context.broadcast(np.exp(weights))
         parts = training.mapInArrow(gradients(shared, kind), "slot bigint, " + ", ".join(f"{c} float" for c in seen + expected))
         moved = parts.groupBy("slot").agg(*[F.sum(c).alias(c) for c in seen + expected]).select("slot", moves.alias("move")).toArrow()
         weights[moved["slot"].to_numpy()] += moved["move"].combine_chunks().flatten().to_numpy().reshape(-1, BRANCHES)

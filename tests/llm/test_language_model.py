@@ -60,6 +60,25 @@ def test_chances_of_all_groups_add_up_to_one():
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_weights_equal_plain_sums(spark):
+    pick = np.random.default_rng(4)
+    words = language_model.mixed(pick.integers(1, 20, 300).astype(np.uint64))
+    words[49::50] = language_model.END
+    training = spark.createDataFrame([(words.view(np.int64).tolist(),)], "words array<bigint>")
+    counts = np.bincount(language_model.word_group(words), minlength=language_model.GROUPS).astype(float)
+    sizes = counts + 2
+    got = language_model.fit_weights(training, sizes, counts)
+    want = np.zeros_like(got)
+    for kind in range(3):
+        seen, expected = np.zeros((2, *got.shape))
+        for _, groups, rows, branch, odds, total in language_model.branch_odds(words, np.exp(language_model.tree_bias(sizes)), np.exp(want), kind):
+            for group, row, taken, chances in zip(groups, rows[kind], branch, odds / total[:, None], strict=True):
+                seen[row, taken] += sizes[group] / counts[group]
+                expected[row] += sizes[group] / counts[group] * chances
+        want += np.log((seen + language_model.PRIOR) / (expected + language_model.PRIOR)).astype(np.float32)
+    assert np.abs(want).max() > 0.1 and np.allclose(got, want, atol=1e-4)
+
+
 def test_known_word_pairs_gain_most(spark):
     """Made-up texts in which each word decides the next one, while all words are equally frequent."""
     docs = spark.createDataFrame([(i, " ".join(f"w{(i + k) % 50}" for k in range(200))) for i in range(200)], "doc_id bigint, text string")
