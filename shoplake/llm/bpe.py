@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding of whole texts through one table of distinct words.
 
 Texts are split before white space, where no token of the supported tokenizers crosses. Spark gathers the
-distinct words of all slices of text, and those found in several slices are encoded once into a table of words and
-ids. It goes to every executor, where the ids are joined back to the words by position; a word of one slice only is
-encoded there. The table holds ``TABLE_WORDS`` at most, those of the most slices; words beyond it are encoded in each
-of their slices. Decoding joins every id with its piece of text and concatenates the pieces.
+distinct words that come up again and again in slices of text, and they are encoded once into a table of words and
+ids. It goes to every executor, where the ids are joined back to the words by position. Most distinct words of a large
+corpus are rare; they would fill the shuffle and the table but save little work, so they are encoded in each of their
+slices. The table holds ``TABLE_WORDS`` at most, those of the most slices. Decoding joins every id with its piece of
+text and concatenates the pieces.
 
 Results equal the tokenizers library's, special tokens in a text included, up to the chance that two words have
 the same 64-bit hash. A missing text counts as empty and has no ids. Ids outside the vocabulary decode to nothing.
@@ -14,6 +15,7 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -39,14 +41,17 @@ UNEVEN = f"{MARK}| [{SPACES}]|[{SPACES}] "
 #: results are large objects).
 SLICE = 2_000_000
 IDS_AT_ONCE = 500_000
-WORDS_AT_ONCE = 1_000
+WORDS_AT_ONCE = 5_000
+#: Slices whose words are compared before any is sent, and the part of them (one in so many) that must hold a frequent word.
+COMPARED = 16
+HELD_BY = 8
 #: Words of the table that is sent to every executor, at about 30 bytes each.
 TABLE_WORDS = 3_000_000
 
 
 @functools.lru_cache(maxsize=2)
 def _encoder(definition: str):
-    """The tokenizer, and whether it drops white space and lower-cases."""
+    """The tokenizer, whether it drops white space and lower-cases, and a special token that can stand between words."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -54,7 +59,9 @@ def _encoder(definition: str):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     bare, spaced = (tokenizer.encode(text, add_special_tokens=False).ids for text in ("ab", " \t\n\x0b\x0c\rAB\n "))
-    return tokenizer, bare == spaced
+    special = tokenizer.get_added_tokens_decoder().items()
+    marks = [(t.content, i) for i, t in special if t.special and not (t.normalized or t.lstrip or t.rstrip or t.single_word)]
+    return tokenizer, bare == spaced, min(marks, default=None)
 
 
 def slices(lengths: np.ndarray, most: int = SLICE) -> Iterator[tuple[int, int]]:
@@ -103,10 +110,23 @@ def plain_words(definition: str, words: pa.Array) -> pa.Array:
 
 
 def encode_words(definition: str, words: list[str]) -> pa.ListArray:
-    """The ids of each word, from the tokenizer."""
-    tokenizer, found = _encoder(definition)[0], [pa.array([], pa.list_(pa.int32()))]
+    """The ids of each word, from the tokenizer.
+
+    It encodes what stands between special tokens by itself, so words are joined by one of these: a single text takes it
+    less time than many short ones. Where a word holds that token, the words are encoded one by one.
+    """
+    tokenizer, _, mark = _encoder(definition)
+    found = [pa.array([], pa.list_(pa.int32()))]
     for start in range(0, len(words), WORDS_AT_ONCE):
-        encoded = tokenizer.encode_batch_fast(words[start:start + WORDS_AT_ONCE], add_special_tokens=False)
+        some = words[start:start + WORDS_AT_ONCE]
+        if mark:
+            ids = np.array(tokenizer.encode_batch_fast([mark[0].join([*some, ""])], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.flatnonzero(ids == mark[1])
+            if len(ends) == len(some):
+                offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                found.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[ids != mark[1]])))
+                continue
+        encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
         found.append(pa.array([e.ids for e in encoded], pa.list_(pa.int32())))
     return pa.concat_arrays(found)
 
@@ -143,14 +163,20 @@ class WordTable:
         return pa.ListArray.from_arrays(pa.array(starts - starts[0], pa.int32()), joined.flatten())
 
 
+def frequent_words(slices: list[pa.Array]) -> pa.RecordBatch:
+    """The words that more than one in HELD_BY of the slices hold, and how many do; all words of a few slices."""
+    words, counts = pa.chunked_array(slices, pa.string()).value_counts().flatten()
+    return pa.RecordBatch.from_arrays([words, counts], ["word", "slices"]).filter(pc.greater(pc.multiply(counts, HELD_BY), len(slices)))
+
+
 def word_table(docs: DataFrame, definition: str, most: int = TABLE_WORDS):
-    """A broadcast ``WordTable`` of the words that several slices of text hold, at most ``most``."""
+    """A broadcast ``WordTable`` of the frequent words that several slices of text hold, at most ``most``."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch):
-                words = plain_words(definition, split_words(definition, texts)[0].dictionary).unique()
-                yield pa.RecordBatch.from_arrays([words], ["word"])
+            for compared in itertools.batched(text_slices(batch), COMPARED):
+                words = [plain_words(definition, split_words(definition, texts)[0].dictionary).unique() for _, texts in compared]
+                yield frequent_words(words)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +184,8 @@ def word_table(docs: DataFrame, definition: str, most: int = TABLE_WORDS):
             ids = encode_words(definition, words.to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(word_hashes(words).view(np.int64)), ids, batch.column("slices")], ["hash", "ids", "slices"])
 
-    words = docs.select("text").mapInArrow(distinct, "word string").groupBy("word").agg(F.count("*").alias("slices")).where("slices > 1")
+    found = docs.select("text").mapInArrow(distinct, "word string, slices bigint")
+    words = found.groupBy("word").agg(F.sum("slices").alias("slices")).where("slices > 1")
     table = stored(words.mapInArrow(encoded, "hash bigint, ids array<int>, slices bigint"), "word-table")
     if table.count() > most:
         table = table.orderBy(F.desc("slices"), "hash").limit(most)

@@ -44,6 +44,12 @@ def test_any_mix_of_blanks_and_signs_is_encoded_like_the_library(name):
     assert table.encode(definition, pa.array(texts)).to_pylist() == want
 
 
+def test_table_leaves_out_words_that_few_slices_hold():
+    slices = [pa.array(["every", f"only{i}", *["twice"] * (i < 2)]) for i in range(10)]
+    assert sorted(bpe.frequent_words(slices).to_pylist(), key=str) == [{"word": "every", "slices": 10}, {"word": "twice", "slices": 2}]
+    assert bpe.frequent_words(slices[:1]).column("word").to_pylist() == ["every", "only0", "twice"]
+
+
 def test_ids_outside_the_vocabulary_decode_to_nothing(spark):
     encoded = spark.createDataFrame([(1, [64, -5, 10**8, 65]), (2, []), (3, [447])], "doc_id bigint, ids array<int>")
     got = {r.doc_id: r.decoded for r in bpe.decode(encoded, tokenizer_file(BYTE_TOKENIZER)).collect()}
