@@ -50,6 +50,14 @@ def test_table_leaves_out_words_that_few_slices_hold():
     assert bpe.frequent_words(slices[:1]).column("word").to_pylist() == ["every", "only0", "twice"]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_words_encoded_together_have_the_ids_they_have_alone(name):
+    definition = bpe.read_definition(tokenizer_file(name))
+    for words in (["", " a", "b's", "  ", "", "<|endof", "text|>"], ["a", "b<|endoftext|>c", "<|startoftext|>", ""], []):
+        _, want = whole_ids(name, list(enumerate(words)))
+        assert bpe.encode_words(definition, words).to_pylist() == want
+
+
 def test_ids_outside_the_vocabulary_decode_to_nothing(spark):
     encoded = spark.createDataFrame([(1, [64, -5, 10**8, 65]), (2, []), (3, [447])], "doc_id bigint, ids array<int>")
     got = {r.doc_id: r.decoded for r in bpe.decode(encoded, tokenizer_file(BYTE_TOKENIZER)).collect()}
