@@ -11,10 +11,12 @@ How links are found without comparing all pairs:
 2. Each set is cut into parts by hash. The number of parts exceeds the most shingles in which two
    linked sets can differ, so linked sets have a part in common. The parts key short inverted lists. Empty parts would key long ones,
    so a set with several of them is cut again in another way instead.
-3. The best-connected node of each list is searched against the list's other nodes by T-occurrence search
+3. Each set also has a short profile: how many of its shingles fall in each of BINS bins. Two sets differ in at
+   least as many shingles as their profiles do, so most unrelated texts of a list part before their sets are sent.
+4. The best-connected node of each list is searched against the list's other nodes by T-occurrence search
    (DivideSkip): the query's inverted lists over a block of candidates are split into short ones,
    merged with a heap, and long ones, probed by binary search. Blocks are bounded.
-4. Links join nodes into components. Lists with the same best-connected node are then taken together. Where
+5. Links join nodes into components. Lists with the same best-connected node are then taken together. Where
    their nodes lie in several components, each node outside that of the best-connected one is a query
    against all others. This happens inside the tasks, on blocks of bounded size, and a task returns only
    links that join two components. So many similar texts that just miss the limit never become a
@@ -53,7 +55,11 @@ PROBE_COST = 0.0085
 BUCKET_DOCUMENTS = 2_000
 #: Documents of a batch, and the mark of a key that several of them hold.
 SHARED = 1 << 15
-DESCRIBED = ["doc_id", "text_hash", "n_shingles", "node"]
+#: Bins of a profile, one byte each.
+BINS = 128
+#: Rows of a block up to which profiles are compared; beyond it the sets are short and are searched at once.
+PROFILED_ROWS = 10_000
+DESCRIBED = ["doc_id", "text_hash", "n_shingles", "node", "profile"]
 SHARED_KEYS = "part bigint, batch bigint, holder int"
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -76,6 +82,20 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each bin, 255 at most."""
+    return np.minimum(np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
+def profiles_of(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+
+
+def may_link(differences: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets can link, from the differences of their profiles and the sizes of both sets together."""
+    return (100 + percent) * np.abs(differences).sum(1, dtype=np.int64) <= (100 - percent) * sizes
+
+
 def size_classes(most: int, percent: int = SIMILARITY) -> list[int]:
     """Starts of size classes, such that linked sets lie in the same or in neighbouring classes.
 
@@ -135,7 +155,8 @@ def _described(size: int, percent: int, bucket_bits: int) -> Callable[[Iterator[
                 firsts = [i for i in np.unique(nodes, return_index=True)[1] if len(sets[i])]
                 parts = [part_keys(sets[i], classes, percent).view(np.uint64) for i in firsts]
                 described = pa.StructArray.from_arrays(
-                    [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes)], DESCRIBED
+                    [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes), pa.array(map(profile, sets), pa.binary())],
+                    DESCRIBED,
                 )
                 yield _rows([number], [-1], pa.ListArray.from_arrays([0, len(sets)], described))
                 keys = np.concatenate([*parts, np.empty(0, np.uint64)])
@@ -301,9 +322,36 @@ def _sent_sets(docs: DataFrame, texts: DataFrame, rows: DataFrame, size: int) ->
     return hashed_words(chosen, "places").mapInArrow(_with_sets(size), f"{schema}, shingles binary")
 
 
-def _star_links(members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _possible_pairs(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n_shingles").to_numpy() + batch.column("query_shingles").to_numpy()
+            near = may_link(profiles_of(batch.column("profile")) - profiles_of(batch.column("query_profile")), sizes, percent)
+            yield batch.select(["query", "node"]).filter(pa.array(near))
+
+    return run
+
+
+def _possible_rows(rows: pa.Table, percent: int) -> pa.Table:
+    """The rows of a block without the nodes that can link with none of another component."""
+    if rows.num_rows <= PROFILED_ROWS:
+        profiles, sizes, roots = profiles_of(rows.column("profile")), rows.column("n_shingles").to_numpy(), rows.column("root").to_numpy()
+        kept = np.zeros(len(roots), bool)
+        for own in np.flatnonzero(rows.column("outside").to_numpy()):
+            others = np.flatnonzero((roots != roots[own]) & (100 * np.minimum(sizes, sizes[own]) >= percent * np.maximum(sizes, sizes[own])))
+            near = others[may_link(profiles[others] - profiles[own], sizes[others] + sizes[own], percent)]
+            kept[near] = True
+            kept[own] |= len(near) > 0
+        rows = rows.filter(pa.array(kept))
+    return rows.drop_columns(["n_shingles", "profile"])
+
+
+def _star_links(members: DataFrame, texts: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (u, v) of each best-connected node with the other nodes of its lists."""
-    pairs = members.where("first != node").select(F.col("first").alias("query"), "node")
+    profiles = texts.select("node", "n_shingles", "profile")
+    of_query = profiles.toDF("query", "query_shingles", "query_profile")
+    listed = members.where("first != node").select(F.col("first").alias("query"), "node")
+    pairs = stored(listed.join(profiles, "node").join(of_query, "query").mapInArrow(_possible_pairs(percent), "query bigint, node bigint"), "possible-links")
     blocks = pairs.groupBy("query").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = pairs.join(blocks, "query").select("query", "node", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
     queries = blocks.select("query", F.col("query").alias("node"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
@@ -311,7 +359,7 @@ def _star_links(members: DataFrame, with_sets: Callable[[DataFrame], DataFrame],
 
 
 def _remaining_links(
-    members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], roots: DataFrame, percent: int
+    members: DataFrame, texts: DataFrame, with_sets: Callable[[DataFrame], DataFrame], roots: DataFrame, percent: int
 ) -> DataFrame:
     """Links (u, v) that join components which share a list."""
     rooted = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-lists")
@@ -328,7 +376,11 @@ def _remaining_links(
         "first", "node", "root", (F.col("root") != F.col("home")).alias("outside"), own.alias("own"), other.alias("other")
     )
     rows = placed.select("first", "node", "root", "outside", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-    return with_sets(rows).groupBy("first", "a", "b").applyInArrow(lambda key, rows: _search_list(key, rows, percent), "u bigint, v bigint")
+    profiled = rows.join(texts.select("node", "n_shingles", "profile"), "node")
+    possible = profiled.groupBy("first", "a", "b").applyInArrow(
+        lambda rows: _possible_rows(rows, percent), "first bigint, node bigint, root bigint, outside boolean, a bigint, b bigint"
+    )
+    return with_sets(stored(possible, "possible-links")).groupBy("first", "a", "b").applyInArrow(lambda key, rows: _search_list(key, rows, percent), "u bigint, v bigint")
 
 
 def _inverted_lists(listed: DataFrame) -> DataFrame:
@@ -353,7 +405,7 @@ def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMIL
     words = hashed_words(docs, "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     bucket_bits = max(1, (docs.count() // BUCKET_DOCUMENTS).bit_length())
-    schema = f"batch bigint, bucket bigint, documents array<struct<doc_id {kind}, text_hash bigint, n_shingles bigint, node bigint>>, keys binary, holders binary, more_keys binary, more_holders binary"
+    schema = f"batch bigint, bucket bigint, documents array<struct<doc_id {kind}, text_hash bigint, n_shingles bigint, node bigint, profile binary>>, keys binary, holders binary, more_keys binary, more_holders binary"
     with stored_meanwhile(words.mapInArrow(_described(size, percent, bucket_bits), schema), "shingle-parts") as packed:
         placed = packed.where("bucket = -1").select("batch", F.posexplode("documents").alias("holder", "document")).select("batch", "holder", "document.*")
         placed = stored(placed, "described")
@@ -363,12 +415,14 @@ def link_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMIL
         listed = stored(found.unionByName(others).join(placed, ["batch", "holder"]).select("part", "node", "n_shingles"), "shared-keys")
     described = placed.select(*DESCRIBED)
     members = stored(_inverted_lists(listed), "inverted-lists")
-    texts = described.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min(F.xxhash64("doc_id", "text_hash")).alias("row_hash"))
+    texts = described.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.min(F.xxhash64("doc_id", "text_hash")).alias("row_hash"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")
+    )
     texts = stored(texts, "node-texts")
-    sets = lambda rows: _sent_sets(docs, texts, rows, size)
-    edges = stored(_star_links(members, sets, percent), "links")
+    sets = lambda rows: _sent_sets(docs, texts.select("node", "row_hash"), rows, size)
+    edges = stored(_star_links(members, texts, sets, percent), "links")
     roots = connected_components(edges)
-    more = stored(_remaining_links(members, sets, roots, percent), "links")
+    more = stored(_remaining_links(members, texts, sets, roots, percent), "links")
     if not more.isEmpty():
         roots = connected_components(edges.unionByName(more))
 

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import WHITE_SPACE, sized_broadcast, stored, whole_text, words_of
+from shoplake.llm.common import WHITE_SPACE, sized_broadcast, stored, stored_meanwhile, whole_text, words_of
 
 BUCKETS = 16384
 #: Added to each bucket's count, as a share of the mean count.
@@ -190,11 +190,12 @@ def fit_threshold(scored: DataFrame, labelled: DataFrame) -> float | None:
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: the rules' figures, base_failed, ratio (the mean log ratio) and kept."""
-    ruled = stored(text_rules(docs), "quality-figures")
     labelled = stored(labelled_documents(labels), "labelled-documents")
-    ratios = fit_ratio(ruled, labelled.where("quality = 1 and fold > 0").select("doc_id", F.lit(1).alias("trusted")))
-    ratio = mean_ratio(ratios) if ratios else F.lit(0.0)
-    scored = stored(ruled.withColumns({"base_failed": base_failed(), "ratio": ratio}).drop("grams"), "quality-scores")
+    # The n-grams take about as much disk as the texts, so they go as soon as every document has its ratio.
+    with stored_meanwhile(text_rules(docs), "quality-figures") as ruled:
+        ratios = fit_ratio(ruled, labelled.where("quality = 1 and fold > 0").select("doc_id", F.lit(1).alias("trusted")))
+        ratio = mean_ratio(ratios) if ratios else F.lit(0.0)
+        scored = stored(ruled.withColumns({"base_failed": base_failed(), "ratio": ratio}).drop("grams"), "quality-scores")
     least = fit_threshold(scored, labelled)
     passes = F.lit(True) if least is None else F.col("ratio") >= F.lit(least)
     return scored.withColumn("kept", ~F.col("base_failed") & passes)

@@ -94,3 +94,31 @@ def test_one_row_of_each_group_stays(odd_docs, odd_rows):
 def test_empty_table(no_docs):
     assert jaccard.near_duplicates(no_docs).count() == 0
     assert jaccard.keep_one(no_docs).count() == 0
+
+
+def test_profiles_part_unrelated_sets_but_no_linked_ones():
+    pick = np.random.default_rng(8)
+    counts = lambda s: np.frombuffer(jaccard.profile(s), np.uint8).astype(np.int16)[None]
+    for percent in (80, 90):
+        for size in (1, 9, 10, 60, 400, 50_000):
+            whole = np.unique(pick.integers(0, 1 << 60, size).astype(np.uint64))
+            differ = len(whole) * (100 - percent) // 100
+            for edge in {0, differ // 2, differ}:
+                one, other = whole[edge:], whole[:len(whole) - (differ - edge)]
+                assert jaccard.may_link(counts(one) - counts(other), np.array([len(one) + len(other)]), percent).all()
+        one, other = (pick.integers(0, 1 << 60, 400).astype(np.uint64) for _ in range(2))
+        assert not jaccard.may_link(counts(one) - counts(other), np.array([800]), percent).any()
+
+
+def test_sets_of_unrelated_texts_that_share_a_passage_are_not_sent(spark, monkeypatch):
+    passage, sent, send = prose(70, 150), [], jaccard._sent_sets
+
+    def counted(docs, texts, rows, size):
+        sent.append(rows.count())
+        return send(docs, texts, rows, size)
+
+    monkeypatch.setattr(jaccard, "_sent_sets", counted)
+    texts = [f"{prose(100 + i, 150)} {passage}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, f"{texts[0]} more"])), "doc_id bigint, text string")
+    assert [r.doc_id for r in jaccard.near_duplicates(docs, size=5, percent=80).where("doc_id != component_id").collect()] == [60]
+    assert sum(sent) == 2

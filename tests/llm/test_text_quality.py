@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -68,3 +69,12 @@ def test_percentiles_are_exact(spark):
 def test_empty_table(spark, no_docs):
     labels = spark.createDataFrame([(1, 1)], "doc_id bigint, quality int")
     assert quality.keep_good(no_docs, labels).count() == 0
+
+
+def test_ngrams_leave_the_disk_once_documents_are_scored(spark, tmp_path, monkeypatch):
+    made = []
+    monkeypatch.setattr("shoplake.llm.common.scratch_path", lambda spark, label: made.append(f"{tmp_path}/shoplake/{label}") or made[-1])
+    docs = spark.createDataFrame([(i, prose(i, 80)) for i in range(9)], "doc_id bigint, text string")
+    scored = quality.score_quality(docs, spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int"))
+    assert scored.count() == 9
+    assert [path.rsplit("/")[-1] for path in made if not os.path.exists(path)] == ["quality-figures"]
