@@ -98,8 +98,9 @@ def sized_broadcast(ids: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 
 def hashed_words(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` and ``words``: the 64-bit hashes of each text's words, A to Z in lower case."""
-    split = docs.select(*columns, words_of(lower_ascii(whole_text())).alias("words"))
-    return split.withColumn("words", F.transform("words", lambda w: F.xxhash64(w)))
+    # Most words are plain ASCII, for which the much faster ``lower`` does the same.
+    lowered = lambda w: F.when(F.octet_length(w) == F.length(w), F.lower(w)).otherwise(lower_ascii(w))
+    return docs.select(*columns, words_of(whole_text()).alias("words")).withColumn("words", F.transform("words", lambda w: F.xxhash64(lowered(w))))
 
 
 def hash_arrays(column) -> list:

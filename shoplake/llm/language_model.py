@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,8 @@ TOKENS_PER_SLOT, LEAST_SLOTS, MOST_SLOTS = 1024, 1 << 16, 1 << 19
 PRIOR = 30.0
 #: Tokens that are worked on at a time.
 BLOCK = 1 << 15
+#: Texts that are scored at a time, which bounds the memory of a task.
+TEXTS = 2000
 #: Words whose counts every task holds, at most (16 bytes each).
 FREQUENT_WORDS = 500_000
 END = 0x51ED270B9F2A6D37
@@ -53,7 +56,7 @@ def held_out() -> Column:
 
 
 def word_group(words: np.ndarray) -> np.ndarray:
-    return ((words >> np.uint64(40)) % np.uint64(GROUPS)).astype(np.int64)
+    return ((words >> np.uint64(40)) & np.uint64(GROUPS - 1)).astype(np.int64)
 
 
 def histories(words: np.ndarray, start: int, kinds: int) -> list[np.ndarray]:
@@ -86,7 +89,7 @@ def branch_odds(words: np.ndarray, shares: np.ndarray, factors: np.ndarray, lear
         block, features = slice(start, start + BLOCK), histories(words, start, learned + 1)
         groups = word_group(words[block])
         for step, first in enumerate(NODES):
-            node, branch = first + (groups >> (12 - 4 * step)), (groups >> (8 - 4 * step)) % BRANCHES
+            node, branch = first + (groups >> (12 - 4 * step)), (groups >> (8 - 4 * step)) & (BRANCHES - 1)
             place = NODE_KEYS.take(node)
             slots = [(mixed(f ^ place) >> shift).astype(np.int64) for f in features]
             odds = shares.take(node, 0)
@@ -122,7 +125,7 @@ def fit_weights(training: DataFrame, sizes: np.ndarray, counts: np.ndarray) -> n
     context = training.sparkSession.sparkContext
     slots = min(max(LEAST_SLOTS, 1 << (int(counts.sum()) // TOKENS_PER_SLOT).bit_length()), MOST_SLOTS)
     weights, shares, raised = np.zeros((slots, BRANCHES), np.float32), np.exp(tree_bias(sizes)), (sizes / np.maximum(counts, 1)).astype(np.float32)
-    pairs = np.arange(BRANCHES // 2)
+    pairs = np.tile(np.arange(BRANCHES // 2), BLOCK)
     seen, expected = [f"seen{b}" for b in range(BRANCHES)], [f"expected{b}" for b in range(BRANCHES)]
 
     def gradients(shared, kind: int):
@@ -136,8 +139,8 @@ def fit_weights(training: DataFrame, sizes: np.ndarray, counts: np.ndarray) -> n
                     weight = raised.take(groups)
                     np.add.at(new_found, rows[kind] * BRANCHES + branch, weight)
                     # Read as complex numbers, the chances of two branches are added at once.
-                    chances, places = odds * (weight / total)[:, None], rows[kind][:, None] * len(pairs) + pairs
-                    np.add.at(new_guessed.view(np.complex64), places.reshape(-1), chances.view(np.complex64).reshape(-1))
+                    chances, places = odds.reshape(-1) * np.repeat(weight / total, BRANCHES), np.repeat(rows[kind] * (BRANCHES // 2), BRANCHES // 2)
+                    np.add.at(new_guessed.view(np.complex64), places + pairs[:len(places)], chances.view(np.complex64))
                 found += new_found
                 guessed += new_guessed
             found, guessed = found.reshape(slots, BRANCHES), guessed.reshape(slots, BRANCHES)
@@ -159,7 +162,7 @@ def fit_weights(training: DataFrame, sizes: np.ndarray, counts: np.ndarray) -> n
 
 
 def frequent_words(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes and counts of the words from the lowest power of two that leaves at most FREQUENT_WORDS."""
+    """Hashes and counts of the words from the lowest power of two that leaves at most FREQUENT_WORDS."""
     sizes = tokens.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("words")).orderBy(F.desc("power")).collect()
     total, least = 0, None
     for row in sizes:
@@ -168,11 +171,9 @@ def frequent_words(tokens: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             break
         least = 2 ** row.power
     if least is None:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     table = tokens.where(F.col("n") >= least).select("key", "n").toArrow()
-    keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+    return table["key"].to_numpy(), table["n"].to_numpy()
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -191,23 +192,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
         sizes[row.group] += row.n + row.words
         counts[row.group], vocabulary = row.n, vocabulary + row.words
     train_tokens = int(counts.sum())
-    model = (*frequent_words(tokens), fit_weights(training, sizes, counts), tree_bias(sizes), np.log10(sizes))
+    model = (*frequent_words(tokens), np.exp(fit_weights(training, sizes, counts)), np.exp(tree_bias(sizes)), np.log10(sizes))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times, weights, bias, group_size = shared.value
-        log_times, number = np.log10(times + 1.0), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        known, times, factors, shares, group_size = shared.value
+        # Words that are not among the frequent ones take the last place.
+        log_times, number = np.append(np.log10(times + 1.0), 0.0), TaskContext.get().partitionId() << 40
+        for batch in (whole.slice(first, TEXTS) for whole in batches for first in range(0, whole.num_rows, TEXTS)):
             flat, starts = flat_words(batch)
-            if not len(starts):
-                continue
             chance = -group_size[word_group(flat)]
-            for block, _, _, branch, scores in steps(flat, bias, weights):
-                chance[block] += scores[np.arange(len(branch)), branch] / np.log(10)
-            place = np.searchsorted(known, flat)
-            place[place == len(known)] = 0
-            hit = known[place] == flat if len(known) else np.zeros(len(flat), bool)
-            frequent = np.where(hit, log_times[place], 0.0) if len(known) else np.zeros(len(flat))
+            for block, _, _, branch, odds, total in branch_odds(flat, shares, factors, 3):
+                chance[block] += np.log(odds[np.arange(len(branch)), branch] / total) / np.log(10)
+            place = pc.index_in(pa.array(flat.view(np.int64)), value_set=pa.array(known)).fill_null(len(known)).to_numpy()
+            hit, frequent = place < len(known), log_times.take(place)
             lengths = np.diff(np.append(starts, len(flat)))
             rare = [np.unique(flat[a:a + n][~hit[a:a + n]], return_counts=True) for a, n in zip(starts, lengths, strict=True)]
             lists = pa.list_(pa.int64())

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from shoplake.llm import language_model
+from shoplake.llm.common import hashed_words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -44,6 +45,21 @@ def test_rare_words_take_the_shuffle(odd_docs, monkeypatch):
     assert few.keys() == every.keys() and all(few[k] == pytest.approx(every[k]) for k in few)
 
 
+def test_scores_do_not_depend_on_texts_at_a_time(odd_docs, monkeypatch):
+    scores = lambda: sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 2)) for r in language_model.score_texts(odd_docs).collect())
+    every = scores()
+    monkeypatch.setattr(language_model, "TEXTS", 3)
+    assert scores() == every
+
+
+def test_only_a_to_z_are_lowered_before_hashing(spark):
+    words = ["Plain", "ÄRGER", "Straße", "İZMİR", "ΣΟΦΟΣ", " X", "KK", "x1"]
+    docs = spark.createDataFrame([(" \t" + "\n ".join(words) + "\r",), (" \x0b",), (None,)], "text string")
+    plain = spark.createDataFrame([([w.translate(LOWER) for w in words],), ([],), ([],)], "words array<string>")
+    want = plain.selectExpr("transform(words, w -> xxhash64(w)) words").collect()
+    assert [r.words for r in hashed_words(docs).collect()] == [r.words for r in want]
+
+
 def test_held_out_documents_score_better_than_without_history(spark, sf001):
     scored = language_model.score_texts(spark.read.parquet(f"{sf001}/documents.parquet")).where("held_out")
     base, model = scored.selectExpr("sum(base_score)", "sum(score)").first()
